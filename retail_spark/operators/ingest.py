@@ -186,7 +186,7 @@ def first_per_pair(valid: DataFrame, order_col: str = "receipt_id") -> DataFrame
 
 
 def judge_receipts(receipts: DataFrame, suppliers: DataFrame, products: DataFrame, as_of,
-                   reasons: str = "receive") -> DataFrame:
+                   reasons: str = "receive", claimed: DataFrame | None = None) -> DataFrame:
     """Each distinct receipt with ``reason`` (NULL if accepted) and
     ``stored_date`` (clamped, NULL if rejected).
 
@@ -194,7 +194,8 @@ def judge_receipts(receipts: DataFrame, suppliers: DataFrame, products: DataFram
     pair is accepted once: for its earliest receipt that passes the other
     checks. ``reasons`` selects the rule set: "receive" (PRODUCT_NOT_FOUND,
     SUPPLIER_NOT_FOUND, NULL_QUANTITY, DUPLICATE_KEY) or "ingest"
-    (NULL_VALUE, ORPHAN, DUPLICATE_KEY).
+    (NULL_VALUE, ORPHAN, DUPLICATE_KEY). ``claimed`` holds (supplier_id,
+    product_id) pairs accepted earlier, which make a receipt a repeat.
     """
     rows = receipts.dropDuplicates(["receipt_id"])
     known_p = products.select("product_id").distinct().withColumn("_p", F.lit(True))
@@ -211,6 +212,11 @@ def judge_receipts(receipts: DataFrame, suppliers: DataFrame, products: DataFram
             ("ORPHAN", F.col("_p").isNull() | F.col("_s").isNull())])
     rows = rows.withColumn("reason", pre).drop("_p", "_s")
     valid = first_per_pair(rows.where(F.col("reason").isNull()))
+    if claimed is not None:
+        seen = claimed.select("supplier_id", "product_id").distinct() \
+            .withColumn("_seen", F.lit(True))
+        valid = (valid.join(seen, ["supplier_id", "product_id"], "left")
+                 .withColumn("_first", F.col("_first") & F.col("_seen").isNull()).drop("_seen"))
     valid = valid.withColumn("reason", F.when(~F.col("_first"), F.lit("DUPLICATE_KEY"))) \
         .drop("_first")
     judged = valid.unionByName(rows.where(F.col("reason").isNotNull()))

@@ -73,3 +73,11 @@ def classify_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_row_images(spark: SparkSession, root: str) -> DataFrame:
     return ch.pair_row_images(_log(spark, root), read_table(spark, root, "shop_customers"))
+
+
+def apply_change_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per-table summary of replaying the whole log; see
+    ``retail_spark.jobs`` for writing the next store version."""
+    from ..operators.replay import apply_change_log as replay
+    _, summary = replay(_log(spark, root), _store(spark, root), as_of)
+    return summary
