@@ -34,3 +34,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return value
     return spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None) if hasattr(
         spark.sparkContext, "_jsc") else None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the folder named by
+    ``spark.checkpoint.dir``. Jobs that iterate cut their lineage there."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
