@@ -16,19 +16,13 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..functions import as_date, status_key
 from ..session import ensure_checkpoint_dir
+from .common import attach_one_row
 from .sales import order_line_totals
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 WALK_IN_CUSTOMER = 1
 
 
-def _with_global(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row. The one-row
-    side is broadcast, so the large side is not moved."""
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one").drop("_one"))
-
-
 def approx_distinct_buyers(lines: DataFrame, orders: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct customers per product with a mergeable HLL sketch.
 
@@ -79,7 +73,7 @@ def approx_top_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     units = (lines.where(F.col("quantity") > 0).groupBy("product_id")
              .agg(F.sum("quantity").alias("units")))
     total = units.agg(F.sum("units").alias("_total"))
-    return (_with_global(units, total)
+    return (attach_one_row(units, total)
             .where(F.col("units") >= F.col("_total") * F.lit(min_share))
             .select("product_id", F.col("units").cast("double").alias("units_estimate")))
 

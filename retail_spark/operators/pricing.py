@@ -20,11 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import as_date, promo_price
-
-# Largest set of distinct days that is broadcast when restricting the
-# expanded calendar; a day set is bounded by the calendar span, so this only
-# matters for decades of daily data.
-MAX_BROADCAST_DAYS = 200_000
+from .common import attach_one_row
 
 _WINNER_FIELDS = ("start_date", "promotion_id", "end_date", "discount_percentage",
                   "discount_amount")
@@ -80,28 +76,27 @@ def promotion_winners(promotions: DataFrame, days: DataFrame) -> DataFrame:
     ``days`` has one date column ``day``. Returns (product_id, day,
     promotion_id, start_date, end_date, discount_percentage,
     discount_amount) for the product-days that have an active promotion.
-    Each promotion is expanded over its active days clipped to the span of
-    ``days``, and kept only on days that are asked for, before the shuffle.
+
+    Each live promotion is expanded over its days, clipped to the first and
+    last day asked for (two scalar subqueries), and kept only on days that
+    are asked for: a broadcast semi join against the distinct days, a set
+    bounded by the calendar (a few thousand entries for a decade). The rows
+    are then reduced per (product, day) with a map-side combined ``max``,
+    so no promotion is ever paired with the requests or orders themselves.
     """
-    days = days.select("day").where(F.col("day").isNotNull()).distinct()
-    bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"),
-                      F.count(F.lit(1)).alias("n")).first()
-    spark = promotions.sparkSession
-    if bounds is None or bounds["n"] == 0:
-        return spark.createDataFrame([], _WINNERS_SCHEMA)
-    lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
+    wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
+    bounds = wanted.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     live = promotions.where(
         F.col("product_id").isNotNull() & F.col("start_date").isNotNull()
-        & (F.col("start_date") <= hi)
-        & (F.col("end_date").isNull()
-           | (F.col("end_date") >= F.greatest(F.col("start_date"), lo))))
-    expanded = live.select(
-        "product_id",
-        F.explode(F.sequence(F.greatest(F.col("start_date"), lo),
-                             F.coalesce(F.least(F.col("end_date"), hi), hi))).alias("day"),
-        _winner_struct())
-    wanted = F.broadcast(days) if bounds["n"] <= MAX_BROADCAST_DAYS else days
-    return (expanded.join(wanted, "day", "left_semi")
+        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
+    clipped = attach_one_row(live, bounds)
+    first = F.greatest(F.col("start_date"), F.col("_lo"))
+    last = F.least(F.coalesce(F.col("end_date"), F.col("_hi")), F.col("_hi"))
+    expanded = (clipped.where(first <= last)
+                .select("product_id", F.explode(F.sequence(first, last)).alias("day"),
+                        _winner_struct()))
+    # Distinct calendar days: bounded by the span of the calendar.
+    return (expanded.join(F.broadcast(wanted), "day", "left_semi")
             .groupBy("product_id", "day").agg(F.max("w").alias("w"))
             .select("product_id", "day", "w.promotion_id", "w.start_date", "w.end_date",
                     "w.discount_percentage", "w.discount_amount"))
