@@ -234,8 +234,11 @@ def delete_by_key(spark: SparkSession, root: str, out: str, resume: bool = False
     from .sources.schema import TARGET_TABLES
     log = read_table(spark, root, "row_changes")
     store = read_tables(spark, root, *change_plans.STORE_TABLES)
+    judged = ch.check_delete_blocked(log, store)
+    judged = _written(spark, write_version(judged, out, "delete_outcomes", resume), judged)
     for target, name in TARGET_TABLES.items():
-        write_version(ch.remove_deleted(store[name], log, store, target), out, name, resume)
+        write_version(ch.remove_deleted(store[name], log, store, target, judged), out, name,
+                      resume)
     return ch.delete_by_key(log, store)
 
 

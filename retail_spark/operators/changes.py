@@ -346,11 +346,13 @@ def delete_by_key(changes: DataFrame, store: dict[str, DataFrame]) -> DataFrame:
 
 
 def remove_deleted(table: DataFrame, changes: DataFrame, store: dict[str, DataFrame],
-                   target: str) -> DataFrame:
-    """``table`` without the rows that unblocked deletes of ``target`` name."""
+                   target: str, judged: DataFrame | None = None) -> DataFrame:
+    """``table`` without the rows that unblocked deletes of ``target`` name.
+    ``judged`` is ``check_delete_blocked`` of the log, when already built."""
     spec = TABLES[TARGET_TABLES[target]]
     logged = ("key_1", "key_2")[:len(spec.key)]
-    gone = (check_delete_blocked(changes, store)
+    judged = judged if judged is not None else check_delete_blocked(changes, store)
+    gone = (judged
             .where((F.col("target_table") == target) & ~F.col("referenced"))
             .select(*[F.col(k).alias(c) for k, c in zip(logged, spec.key)]).distinct())
     return table.join(gone, list(spec.key), "left_anti")
