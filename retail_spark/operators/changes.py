@@ -498,3 +498,88 @@ UPDATE_CUSTOMER_DATES_SQL = _date_rule_sql("customer", "shop_customers", "custom
                                            "registration_date")
 UPDATE_EMPLOYEE_DATES_SQL = _date_rule_sql("employee", "staff", "employee_id", "hire_date")
 UPDATE_ORDER_DATES_SQL = _date_rule_sql("orders", "shop_orders", "order_id", "order_date")
+
+
+def _sql_targets() -> list[tuple[str, str, tuple[str, ...], list[str]]]:
+    out = []
+    for target, name in TARGET_TABLES.items():
+        spec = TABLES[name]
+        cols = [c for c in spec.columns if c in AFTER_FIELDS and c not in spec.key]
+        out.append((target, name, spec.key, cols))
+    return out
+
+
+def _changed_rows_sql() -> str:
+    parts = []
+    for target, name, key, cols in _sql_targets():
+        if target in ("inventory", "order_items"):
+            continue
+        cases = " ".join(f"WHEN '{c}' THEN e.after.{c} <> t.{c}" for c in cols)
+        parts.append(
+            f"SELECT e.change_id, e.target_table, e.col AS column_name, "
+            f"CASE e.col {cases} END AS diff FROM u e JOIN {name} t ON t.{key[0]} = e.key_1 "
+            f"WHERE e.target_table = '{target}'")
+    return ("WITH e AS (SELECT DISTINCT ON (change_id) * FROM row_changes WHERE op = 'update'),\n"
+            "u AS (SELECT *, unnest(set_columns) AS col FROM e)\n"
+            "SELECT DISTINCT change_id, target_table, column_name FROM (\n"
+            + "\nUNION ALL\n".join(parts) + ") WHERE diff")
+
+
+def _key_match(name: str, key: tuple[str, ...], alias: str = "e") -> str:
+    cond = " AND ".join(f"t.{c} = {alias}.{k}" for c, k in zip(key, ("key_1", "key_2")))
+    return f"EXISTS (SELECT 1 FROM {name} t WHERE {cond})"
+
+
+def _classify_sql() -> str:
+    cases = " ".join(f"WHEN e.target_table = '{t}' AND {_key_match(n, k)} THEN 'update'"
+                     for t, n, k, _ in _sql_targets())
+    return ("SELECT change_id, target_table, op, CASE " + cases + " ELSE 'insert' END AS kind\n"
+            "FROM (SELECT DISTINCT ON (change_id) * FROM row_changes "
+            "WHERE op IN ('insert', 'update')) e")
+
+
+def _delete_sql() -> str:
+    counts = " ".join(
+        f"WHEN d.target_table = '{t}' THEN (SELECT COUNT(*) FROM {n} t WHERE "
+        + " AND ".join(f"t.{c} = d.{k}" for c, k in zip(key, ("key_1", "key_2"))) + ")"
+        for t, n, key, _ in _sql_targets())
+    return (f"WITH b AS ({CHECK_DELETE_BLOCKED_SQL})\n"
+            "SELECT b.change_id, b.target_table, CAST(CASE WHEN b.referenced THEN 0 ELSE "
+            f"CASE {counts} END END AS BIGINT) AS deleted_rows, b.reason\n"
+            "FROM b JOIN (SELECT DISTINCT ON (change_id) * FROM row_changes "
+            "WHERE op = 'delete') d ON d.change_id = b.change_id")
+
+
+def _sql_utf16(expr: str) -> str:
+    t = f"rtrim({expr}, ' ')"
+    return f"(length({t}) + length(regexp_replace({t}, '[\\x{{0}}-\\x{{FFFF}}]', '', 'g')))"
+
+
+def _update_by_key_sql() -> str:
+    spec = TABLES["products"]
+    required = [c for c in spec.required if c not in spec.key and c in AFTER_FIELDS]
+    nulls = " OR ".join(f"(list_contains(e.set_columns, '{c}') AND e.after.{c} IS NULL)"
+                        for c in required)
+    longs = " OR ".join(
+        f"(list_contains(e.set_columns, '{c}') AND {_sql_utf16('e.after.' + c)} > {n})"
+        for c, n in spec.text_limits().items() if c in AFTER_FIELDS)
+    return f"""
+WITH e AS (SELECT DISTINCT ON (change_id) * FROM row_changes
+           WHERE op = 'update' AND target_table = 'product'),
+n AS (SELECT key_1, COUNT(*) AS n FROM e GROUP BY key_1),
+j AS (
+  SELECT e.change_id, e.key_1 AS product_id,
+    EXISTS (SELECT 1 FROM products p WHERE p.product_id = e.key_1) AS matched,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = e.key_1) THEN NULL
+         WHEN n.n > 1 THEN 'DUPLICATE_KEY'
+         WHEN {nulls} THEN 'NULL_VALUE'
+         WHEN {longs} THEN 'TOO_LONG' END AS reason
+  FROM e LEFT JOIN n ON n.key_1 = e.key_1)
+SELECT change_id, product_id, matched, matched AND reason IS NULL AS applied, reason FROM j
+"""
+
+
+CHANGED_ROWS_SQL = _changed_rows_sql()
+CLASSIFY_CHANGES_SQL = _classify_sql()
+DELETE_BY_KEY_SQL = _delete_sql()
+UPDATE_BY_KEY_SQL = _update_by_key_sql()

@@ -395,3 +395,78 @@ SCAN_TABLE_SQL = """
 SELECT product_id, product_name, description, brand, price, stock_quantity, unit, image_url,
        category_id FROM products
 """
+
+INGEST_INVENTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (receipt_id) * FROM stock_receipts),
+j AS (
+  SELECT r.*, CASE
+    WHEN r.supplier_id IS NULL OR r.product_id IS NULL THEN 'NULL_VALUE'
+    WHEN r.product_id NOT IN (SELECT product_id FROM products)
+      OR r.supplier_id NOT IN (SELECT supplier_id FROM shop_suppliers) THEN 'ORPHAN' END AS pre
+  FROM r),
+k AS (
+  SELECT *, CASE WHEN pre IS NOT NULL THEN pre
+    WHEN row_number() OVER (PARTITION BY supplier_id, product_id, pre IS NULL
+                            ORDER BY receipt_id) > 1 THEN 'DUPLICATE_KEY' END AS reason
+  FROM j)
+SELECT receipt_id,
+  CASE WHEN reason IS NULL THEN
+    CASE WHEN received_date > DATE '2025-03-27' THEN DATE '2025-03-27' ELSE received_date END
+  END AS stored_date, reason
+FROM k
+"""
+
+
+def _sql_utf16(expr: str) -> str:
+    t = f"rtrim({expr}, ' ')"
+    return f"(length({t}) + length(regexp_replace({t}, '[\\x{{0}}-\\x{{FFFF}}]', '', 'g')))"
+
+
+def _ingest_sql(target: str, out_cols: tuple[str, ...], length_cols=None,
+                as_of: str = "2025-03-27") -> str:
+    """Reference SQL for inserting the logged rows of one target."""
+    from .changes import AFTER_FIELDS
+    name = TARGET_TABLES[target]
+    spec = TABLES[name]
+    key = spec.key[0]
+    cols = [c for c in spec.columns if c in AFTER_FIELDS and c != key]
+    day = f"DATE '{as_of}'"
+    values = ", ".join(
+        (f"CASE WHEN list_contains(set_columns, '{c}') THEN "
+         f"CASE WHEN after.{c} > {day} THEN {day} ELSE after.{c} END END AS {c}")
+        if c in spec.clamped_dates else
+        f"CASE WHEN list_contains(set_columns, '{c}') THEN after.{c} END AS {c}" for c in cols)
+    limits = spec.text_limits()
+    nulls = " OR ".join(f"{c} IS NULL" for c in spec.required if c != key) or "false"
+    longs = " OR ".join(f"COALESCE({_sql_utf16(c)} > {limits[c]}, false)"
+                        for c in (length_cols or list(limits))) or "false"
+    orphans = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} "
+                          f"WHERE {pc} IS NOT NULL))" for c, p, pc in spec.parents
+                          if target in ("orders", "promotion")) or "false"
+    genders = " OR ".join(f"({c} IS NOT NULL AND lower(rtrim({c}, ' ')) NOT IN ('male', 'female'))"
+                          for c in spec.allowed) or "false"
+    order = "COALESCE(end_date < start_date, false)" if name == "promotions" else "false"
+    outs = "".join(f", {c}" for c in out_cols)
+    return f"""
+WITH e AS (SELECT DISTINCT ON (change_id) * FROM row_changes
+           WHERE op = 'insert' AND target_table = '{target}'),
+v AS (SELECT change_id, {values} FROM e),
+j AS (SELECT *, CASE WHEN {nulls} THEN 'NULL_VALUE' WHEN {longs} THEN 'TOO_LONG'
+                     WHEN {orphans} THEN 'ORPHAN' WHEN {genders} THEN 'NOT_ALLOWED'
+                     WHEN {order} THEN 'END_BEFORE_START' END AS reason FROM v),
+m AS (SELECT COALESCE(MAX({key}), 0) AS m FROM {name})
+SELECT change_id,
+  CAST(CASE WHEN reason IS NULL THEN m.m + row_number() OVER (PARTITION BY reason IS NULL
+                                                              ORDER BY change_id) END
+       AS BIGINT) AS {key}{outs}, reason
+FROM j, m
+"""
+
+
+INSERT_ROWS_SQL = _ingest_sql("supplier", ())
+INGEST_CUSTOMERS_SQL = _ingest_sql(
+    "customer", ("registration_date",),
+    ["first_name", "last_name", "phone_number", "email", "city", "address"])
+INGEST_EMPLOYEES_SQL = _ingest_sql("employee", ("hire_date",))
+INGEST_ORDERS_SQL = _ingest_sql("orders", ("order_date",))
+INGEST_PROMOTIONS_SQL = _ingest_sql("promotion", ("start_date", "end_date"))

@@ -138,3 +138,15 @@ def test_update_by_key_rejects_repeated_keys(spark):
     assert got[1] == (True, False, "DUPLICATE_KEY") and got[2] == (True, False, "DUPLICATE_KEY")
     assert got[3] == (True, False, "DUPLICATE_KEY")
     assert got[4] == (False, False, None)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+@pytest.mark.parametrize("job,sql", [
+    (plans.changed_rows, ch.CHANGED_ROWS_SQL),
+    (plans.classify_changes, ch.CLASSIFY_CHANGES_SQL),
+    (plans.delete_by_key, ch.DELETE_BY_KEY_SQL),
+    (plans.update_by_key, ch.UPDATE_BY_KEY_SQL)],
+    ids=["changed_rows", "classify_changes", "delete_by_key", "update_by_key"])
+def test_log_queries_match_sql(spark, sample, job, sql):
+    root = folder(sample)
+    assert_matches_sql(job(spark, root), root, sql)

@@ -94,3 +94,22 @@ def test_add_products(spark):
     assert [k for _, k in ok] == list(range(m + 1, m + 1 + len(ok)))
     assert {r.reason for r in rows} - {None} <= {"CATEGORY_NOT_FOUND", "NULL_VALUE", "TOO_LONG"}
     assert all(r.stock_quantity == 0 for r in rows if r.reason is None)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+def test_ingest_inventory_matches_sql(spark, sample):
+    root = folder(sample)
+    assert_matches_sql(plans.ingest_inventory(spark, root), root, ing.INGEST_INVENTORY_SQL)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+@pytest.mark.parametrize("job,sql", [
+    (plans.insert_rows, ing.INSERT_ROWS_SQL),
+    (plans.ingest_customers, ing.INGEST_CUSTOMERS_SQL),
+    (plans.ingest_employees, ing.INGEST_EMPLOYEES_SQL),
+    (plans.ingest_orders, ing.INGEST_ORDERS_SQL),
+    (plans.ingest_promotions, ing.INGEST_PROMOTIONS_SQL)],
+    ids=["insert_rows", "customers", "employees", "orders", "promotions"])
+def test_inserts_match_sql(spark, sample, job, sql):
+    root = folder(sample)
+    assert_matches_sql(job(spark, root), root, sql)
