@@ -583,3 +583,24 @@ CHANGED_ROWS_SQL = _changed_rows_sql()
 CLASSIFY_CHANGES_SQL = _classify_sql()
 DELETE_BY_KEY_SQL = _delete_sql()
 UPDATE_BY_KEY_SQL = _update_by_key_sql()
+
+UPDATE_INVENTORY_DATES_SQL = """
+WITH RECURSIVE e AS (
+  SELECT key_1, key_2, after.received_date AS v,
+         row_number() OVER (PARTITION BY key_1, key_2 ORDER BY change_id) AS n
+  FROM (SELECT DISTINCT ON (change_id) * FROM row_changes
+        WHERE op = 'update' AND target_table = 'inventory')
+  WHERE list_contains(set_columns, 'received_date')),
+r AS (SELECT DISTINCT ON (receipt_id) * FROM stock_receipts),
+walk(rid, s, p, n, d) AS (
+  SELECT receipt_id, supplier_id, product_id, 0, received_date FROM r
+  UNION ALL
+  SELECT w.rid, w.s, w.p, e.n,
+    CASE WHEN e.v IS NOT NULL AND w.d IS NOT NULL AND e.v <> w.d
+         THEN CASE WHEN e.v > DATE '2025-03-27' THEN DATE '2025-03-27' ELSE e.v END
+         ELSE w.d END
+  FROM walk w JOIN e ON e.key_1 = w.s AND e.key_2 = w.p AND e.n = w.n + 1),
+last AS (SELECT rid, arg_max(d, n) AS d FROM walk GROUP BY rid)
+SELECT r.receipt_id, l.d AS received_date, (l.d IS DISTINCT FROM r.received_date) AS changed
+FROM r JOIN last l ON l.rid = r.receipt_id
+"""

@@ -470,3 +470,24 @@ INGEST_CUSTOMERS_SQL = _ingest_sql(
 INGEST_EMPLOYEES_SQL = _ingest_sql("employee", ("hire_date",))
 INGEST_ORDERS_SQL = _ingest_sql("orders", ("order_date",))
 INGEST_PROMOTIONS_SQL = _ingest_sql("promotion", ("start_date", "end_date"))
+
+ADD_PRODUCTS_SQL = f"""
+WITH j AS (
+  SELECT product_id AS source_id, CASE
+    WHEN category_id IS NULL OR category_id NOT IN (SELECT category_id FROM categories)
+      THEN 'CATEGORY_NOT_FOUND'
+    WHEN product_name IS NULL OR description IS NULL OR price IS NULL OR image_url IS NULL
+      THEN 'NULL_VALUE'
+    WHEN COALESCE({_sql_utf16('product_name')} > 250, false)
+      OR COALESCE({_sql_utf16('description')} > 250, false)
+      OR COALESCE({_sql_utf16('brand')} > 250, false)
+      OR COALESCE({_sql_utf16('unit')} > 50, false) THEN 'TOO_LONG' END AS reason
+  FROM products),
+m AS (SELECT MAX(product_id) AS m FROM products)
+SELECT source_id,
+  CAST(CASE WHEN reason IS NULL THEN m.m + row_number() OVER (PARTITION BY reason IS NULL
+                                                              ORDER BY source_id) END
+       AS BIGINT) AS new_product_id,
+  CAST(CASE WHEN reason IS NULL THEN 0 END AS BIGINT) AS stock_quantity, reason
+FROM j, m
+"""

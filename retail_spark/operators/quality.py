@@ -341,3 +341,34 @@ CHECK_DATE_ORDER_SQL = """
 SELECT promotion_id, start_date, end_date, 'END_BEFORE_START' AS reason
 FROM promotions WHERE end_date < start_date
 """
+
+
+def _audit_sql(as_of: str = "2025-03-27") -> str:
+    parts = []
+    for name in CHECKED_TABLES:
+        spec = TABLES[name]
+        limits = spec.text_limits()
+        nulls = " OR ".join(f"{c} IS NULL" for c in spec.required)
+        longs = " OR ".join(f"COALESCE({_sql_utf16(c)} > {n}, false)"
+                            for c, n in limits.items()) or "false"
+        keys_ok = " AND ".join(f"{c} IS NOT NULL" for c in spec.key)
+        orphans = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} "
+                              f"WHERE {pc} IS NOT NULL))" for c, p, pc in spec.parents) or "false"
+        genders = " OR ".join(f"({c} IS NOT NULL AND lower(rtrim({c}, ' ')) NOT IN "
+                              f"('male', 'female'))" for c in spec.allowed) or "false"
+        future = " OR ".join(f"COALESCE({c} > DATE '{as_of}', false)"
+                             for c in spec.future_checked) or "false"
+        order = "COALESCE(end_date < start_date, false)" if name == "promotions" else "false"
+        flags = ", ".join(f"CASE WHEN {cond} THEN '{r}' END" for r, cond in (
+            ("NULL_VALUE", nulls), ("TOO_LONG", longs),
+            ("DUPLICATE_KEY", f"({keys_ok}) AND _n > 1"), ("ORPHAN", orphans),
+            ("NOT_ALLOWED", genders), ("FUTURE_DATE", future), ("END_BEFORE_START", order)))
+        parts.append(
+            f"SELECT '{name}' AS table_name, "
+            f"unnest(list_filter([{flags}], lambda x: x IS NOT NULL)) AS reason FROM (SELECT *, COUNT(*) OVER (PARTITION BY {', '.join(spec.key)}) AS _n "
+            f"FROM {name})")
+    return ("SELECT table_name, reason, COUNT(*) AS offending_rows FROM (\n"
+            + "\nUNION ALL\n".join(parts) + ") GROUP BY 1, 2")
+
+
+AUDIT_STORE_SQL = _audit_sql()

@@ -150,3 +150,10 @@ def test_update_by_key_rejects_repeated_keys(spark):
 def test_log_queries_match_sql(spark, sample, job, sql):
     root = folder(sample)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+def test_inventory_dates_match_sql(spark, sample):
+    root = folder(sample)
+    assert_matches_sql(plans.update_inventory_dates(spark, root), root,
+                       ch.UPDATE_INVENTORY_DATES_SQL)

@@ -113,3 +113,9 @@ def test_ingest_inventory_matches_sql(spark, sample):
 def test_inserts_match_sql(spark, sample, job, sql):
     root = folder(sample)
     assert_matches_sql(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+def test_add_products_matches_sql(spark, sample):
+    root = folder(sample)
+    assert_matches_sql(plans.add_products(spark, root), root, ing.ADD_PRODUCTS_SQL)

@@ -79,3 +79,9 @@ def test_planted_faults(spark):
     assert [r[1] for r in bad_gender] == ["2", "4"]
     nulls = rows_of(quality.check_not_null(store, tables=("shop_customers",)))
     assert nulls == [("shop_customers", "3", "city", 1, "NULL_VALUE")]
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+def test_audit_matches_sql(spark, sample):
+    root = folder(sample)
+    assert_matches_sql(quality_plans.audit_store(spark, root), root, quality.AUDIT_STORE_SQL)
