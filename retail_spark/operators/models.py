@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_AS_OF
-from ..functions import as_date, status_key
+from ..functions import as_date, status_key, utc_date
 from .sales import order_line_totals
 
 CATEGORICAL = ("payment_method", "shipping_city", "provider_id", "employee_id")
