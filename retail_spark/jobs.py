@@ -48,6 +48,8 @@ REPORTS = {
     "revenue_by_day": sales_plans.revenue_by_day,
     "product_sales_totals": sales_plans.product_sales_totals,
     "top_products_by_revenue": sales_plans.top_products_by_revenue,
+    "category_sales_totals": sales_plans.category_sales_totals,
+    "stock_valuation": pricing_plans.stock_valuation,
     "promotional_prices": pricing_plans.promotional_prices,
     "daily_price_calendar": pricing_plans.daily_price_calendar,
     "line_price_check": pricing_plans.line_price_check,

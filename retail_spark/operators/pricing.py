@@ -321,3 +321,41 @@ SELECT product_id, order_id, order_date, price,
        price - CAST(CASE WHEN f < 0 THEN 0 ELSE f END AS BIGINT) AS difference
 FROM e
 """
+
+
+def stock_valuation(categories: DataFrame, products: DataFrame, promotions: DataFrame, as_of
+                    ) -> DataFrame:
+    """Stored stock valued at list price and at the promotional price on
+    ``as_of``, per category. Negative balances count as no stock. Products
+    with no known category are reported under a NULL category."""
+    priced = promotional_prices(products, promotions, as_of)
+    units = F.when(F.col("stock_quantity") > 0, F.col("stock_quantity")).otherwise(F.lit(0))
+    per = (products.select("product_id", "category_id", units.cast("long").alias("units"))
+           .join(priced, "product_id")
+           .groupBy("category_id")
+           .agg(F.count(F.lit(1)).alias("products"), F.sum("units").alias("units"),
+                F.sum(F.col("units") * F.col("list_price")).alias("list_value"),
+                F.sum(F.col("units") * F.col("final_price")).alias("promo_value")))
+    known = categories.select("category_id").withColumn("_known", F.lit(True))
+    return (per.join(known, "category_id", "left")
+            .select(F.when(F.col("_known"), F.col("category_id")).alias("category_id"),
+                    "products", "units", "list_value", "promo_value")
+            .groupBy("category_id")
+            .agg(F.sum("products").alias("products"), F.sum("units").alias("units"),
+                 F.sum("list_value").alias("list_value"),
+                 F.sum("promo_value").alias("promo_value")))
+
+
+STOCK_VALUATION_SQL = f"""
+WITH pp AS ({PROMOTIONAL_PRICES_SQL}),
+per AS (
+  SELECT CASE WHEN p.category_id IN (SELECT category_id FROM categories) THEN p.category_id END
+           AS category_id,
+         CASE WHEN p.stock_quantity > 0 THEN p.stock_quantity ELSE 0 END AS units,
+         pp.list_price, pp.final_price
+  FROM products p JOIN pp ON pp.product_id = p.product_id)
+SELECT category_id, COUNT(*) AS products, CAST(SUM(units) AS BIGINT) AS units,
+       CAST(SUM(units * list_price) AS BIGINT) AS list_value,
+       CAST(SUM(units * final_price) AS BIGINT) AS promo_value
+FROM per GROUP BY category_id
+"""

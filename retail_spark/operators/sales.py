@@ -276,3 +276,44 @@ SELECT CAST(rank AS INTEGER) AS rank, product_id, revenue FROM (
   SELECT row_number() OVER (ORDER BY revenue DESC, product_id) AS rank, product_id, revenue
   FROM r) WHERE rank <= 100
 """
+
+
+def category_sales_totals(categories: DataFrame, products: DataFrame, lines: DataFrame
+                          ) -> DataFrame:
+    """Sales per catalogue category: products listed, lines, units and value.
+
+    Lines are reduced per product first (map-side combined), then joined to
+    the catalogue for the category and reduced again, so the staple product's
+    many lines become one row before any join. Products without a known
+    category and lines of unknown products are left out; categories with no
+    sales get 0s.
+    """
+    per_product = product_line_totals(lines)
+    per_category = (products.select("product_id", "category_id")
+                    .join(per_product, "product_id", "left")
+                    .groupBy("category_id")
+                    .agg(F.count(F.lit(1)).alias("products"),
+                         F.coalesce(F.sum("line_count"), zero()).alias("line_count"),
+                         F.coalesce(F.sum("units_sold"), zero()).alias("units_sold"),
+                         F.coalesce(F.sum("revenue"), zero()).alias("revenue")))
+    return (categories.select("category_id", "category_name")
+            .join(per_category, "category_id", "left")
+            .select("category_id", "category_name",
+                    *[F.coalesce(c, zero()).alias(c)
+                      for c in ("products", "line_count", "units_sold", "revenue")]))
+
+
+CATEGORY_SALES_TOTALS_SQL = """
+WITH p AS (
+  SELECT pr.category_id, COUNT(*) AS products, SUM(COALESCE(l.n, 0)) AS line_count,
+         SUM(COALESCE(l.u, 0)) AS units_sold, SUM(COALESCE(l.v, 0)) AS revenue
+  FROM products pr LEFT JOIN (
+    SELECT product_id, COUNT(*) AS n, SUM(quantity) AS u, SUM(quantity * price) AS v
+    FROM order_lines GROUP BY product_id) l ON l.product_id = pr.product_id
+  GROUP BY pr.category_id)
+SELECT c.category_id, c.category_name, CAST(COALESCE(p.products, 0) AS BIGINT) AS products,
+       CAST(COALESCE(p.line_count, 0) AS BIGINT) AS line_count,
+       CAST(COALESCE(p.units_sold, 0) AS BIGINT) AS units_sold,
+       CAST(COALESCE(p.revenue, 0) AS BIGINT) AS revenue
+FROM categories c LEFT JOIN p ON p.category_id = c.category_id
+"""

@@ -50,3 +50,9 @@ def promotion_sales_effect(spark: SparkSession, root: str) -> DataFrame:
     return pricing.promotion_sales_effect(read_table(spark, root, "promotions"),
                                           read_table(spark, root, "order_lines"),
                                           read_table(spark, root, "shop_orders"))
+
+
+def stock_valuation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return pricing.stock_valuation(read_table(spark, root, "categories"),
+                                   read_table(spark, root, "products"),
+                                   read_table(spark, root, "promotions"), as_of)

@@ -64,3 +64,9 @@ def product_sales_totals(spark: SparkSession, root: str) -> DataFrame:
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return sales.top_products_by_revenue(read_table(spark, root, "products"),
                                          read_table(spark, root, "order_lines"), k)
+
+
+def category_sales_totals(spark: SparkSession, root: str) -> DataFrame:
+    return sales.category_sales_totals(read_table(spark, root, "categories"),
+                                       read_table(spark, root, "products"),
+                                       read_table(spark, root, "order_lines"))

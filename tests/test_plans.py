@@ -10,10 +10,10 @@ QUERIES = [
     sales.order_totals, sales.customer_totals, sales.customer_order_counts,
     sales.customer_orders, sales.employee_sales_totals, sales.carrier_workload,
     sales.orders_without_lines, sales.order_status_summary, sales.revenue_by_day,
-    sales.product_sales_totals, sales.top_products_by_revenue,
+    sales.product_sales_totals, sales.top_products_by_revenue, sales.category_sales_totals,
     pricing.active_promotions, pricing.latest_promotion, pricing.promotional_prices,
     pricing.hidden_promotions, pricing.promotion_as_of, pricing.daily_price_calendar,
-    pricing.line_price_check, pricing.promotion_sales_effect,
+    pricing.line_price_check, pricing.promotion_sales_effect, pricing.stock_valuation,
     lookup.lookup_by_key, lookup.lookup_by_composite_key, lookup.filter_by_parent,
     lookup.with_parent, lookup.without_parent,
     quality.check_not_null, quality.check_max_length, quality.check_primary_key,

@@ -17,6 +17,7 @@ CASES = [
     (plans.daily_price_calendar, pricing.DAILY_PRICE_CALENDAR_SQL),
     (plans.line_price_check, pricing.LINE_PRICE_CHECK_SQL),
     (plans.promotion_sales_effect, pricing.PROMOTION_SALES_EFFECT_SQL),
+    (plans.stock_valuation, pricing.STOCK_VALUATION_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (plans.revenue_by_day, sales.REVENUE_BY_DAY_SQL),
     (plans.product_sales_totals, sales.PRODUCT_SALES_TOTALS_SQL),
     (plans.top_products_by_revenue, sales.TOP_PRODUCTS_BY_REVENUE_SQL),
+    (plans.category_sales_totals, sales.CATEGORY_SALES_TOTALS_SQL),
 ]
 
 
