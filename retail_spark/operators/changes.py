@@ -604,3 +604,37 @@ last AS (SELECT rid, arg_max(d, n) AS d FROM walk GROUP BY rid)
 SELECT r.receipt_id, l.d AS received_date, (l.d IS DISTINCT FROM r.received_date) AS changed
 FROM r JOIN last l ON l.rid = r.receipt_id
 """
+
+
+def _promotion_dates_sql(as_of: str = "2025-03-27") -> str:
+    """Entry-by-entry application of the promotion date rule as a recursive
+    query over each promotion's entries in log order."""
+    day = f"DATE '{as_of}'"
+    ns = "(CASE WHEN x.ss THEN x.vs ELSE w.s END)"
+    ne = "(CASE WHEN x.se THEN x.ve ELSE w.e END)"
+    cs = f"(CASE WHEN {ns} > {day} THEN {day} ELSE {ns} END)"
+    ce = f"(CASE WHEN {ne} > {day} THEN {day} ELSE {ne} END)"
+    fire = f"(COALESCE({ns} <> w.s, false) OR COALESCE({ne} <> w.e, false))"
+    ok = f"({fire} AND NOT COALESCE({ce} < {cs}, false))"
+    return f"""
+WITH RECURSIVE x AS (
+  SELECT key_1 AS k, list_contains(set_columns, 'start_date') AS ss, after.start_date AS vs,
+         list_contains(set_columns, 'end_date') AS se, after.end_date AS ve,
+         row_number() OVER (PARTITION BY key_1 ORDER BY change_id) AS n
+  FROM (SELECT DISTINCT ON (change_id) * FROM row_changes
+        WHERE op = 'update' AND target_table = 'promotion')
+  WHERE list_contains(set_columns, 'start_date') OR list_contains(set_columns, 'end_date')),
+walk(k, n, s, e) AS (
+  SELECT promotion_id, 0, start_date, end_date FROM promotions
+  UNION ALL
+  SELECT w.k, x.n, CASE WHEN {ok} THEN {cs} ELSE w.s END, CASE WHEN {ok} THEN {ce} ELSE w.e END
+  FROM walk w JOIN x ON x.k = w.k AND x.n = w.n + 1),
+last AS (SELECT k, MAX(n) AS n FROM walk GROUP BY k)
+SELECT p.promotion_id, w.s AS start_date, w.e AS end_date,
+       (w.s IS DISTINCT FROM p.start_date OR w.e IS DISTINCT FROM p.end_date) AS changed
+FROM promotions p JOIN last l ON l.k = p.promotion_id
+JOIN walk w ON w.k = l.k AND w.n = l.n
+"""
+
+
+UPDATE_PROMOTION_DATES_SQL = _promotion_dates_sql()

@@ -491,3 +491,39 @@ SELECT source_id,
   CAST(CASE WHEN reason IS NULL THEN 0 END AS BIGINT) AS stock_quantity, reason
 FROM j, m
 """
+
+
+def _bulk_load_sql(as_of: str = "2025-03-27") -> str:
+    """Reference SQL for a bulk load: one chain of steps per table in load
+    order, each checking references against the rows its parents loaded."""
+    day = f"DATE '{as_of}'"
+    ctes, counts = [], []
+    for name in LOAD_ORDER:
+        spec = TABLES[name]
+        cols = ", ".join(f"CASE WHEN {c} > {day} THEN {day} ELSE {c} END AS {c}"
+                         if c in spec.clamped_dates else c for c in spec.columns)
+        limits = spec.text_limits()
+        nulls = " OR ".join(f"{c} IS NULL" for c in spec.required)
+        longs = " OR ".join(f"COALESCE({_sql_utf16(c)} > {n}, false)"
+                            for c, n in limits.items()) or "false"
+        keys_ok = " AND ".join(f"{c} IS NOT NULL" for c in spec.key)
+        orphans = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM l_{p} "
+                              f"WHERE {pc} IS NOT NULL))" for c, p, pc in spec.parents) or "false"
+        genders = " OR ".join(f"({c} IS NOT NULL AND lower(rtrim({c}, ' ')) NOT IN "
+                              f"('male', 'female'))" for c in spec.allowed) or "false"
+        order = "COALESCE(end_date < start_date, false)" if name == "promotions" else "false"
+        ctes.append(f"""c_{name} AS (SELECT {cols} FROM (SELECT DISTINCT * FROM {name})),
+k_{name} AS (SELECT *, COUNT(*) OVER (PARTITION BY {', '.join(spec.key)}) AS _n FROM c_{name}),
+j_{name} AS (SELECT *, CASE WHEN {nulls} THEN 'NULL_VALUE' WHEN {longs} THEN 'TOO_LONG'
+  WHEN ({keys_ok}) AND _n > 1 THEN 'DUPLICATE_KEY' WHEN {orphans} THEN 'ORPHAN'
+  WHEN {genders} THEN 'NOT_ALLOWED' WHEN {order} THEN 'END_BEFORE_START' END AS reason
+  FROM k_{name}),
+l_{name} AS (SELECT * FROM j_{name} WHERE reason IS NULL)""")
+        counts.append(f"SELECT '{name}' AS table_name, COUNT(*) AS input_rows, "
+                      f"COUNT(*) FILTER (WHERE reason IS NULL) AS loaded_rows, "
+                      f"COUNT(*) FILTER (WHERE reason IS NOT NULL) AS rejected_rows "
+                      f"FROM j_{name}")
+    return "WITH " + ",\n".join(ctes) + "\n" + "\nUNION ALL\n".join(counts)
+
+
+BULK_LOAD_STORE_SQL = _bulk_load_sql()

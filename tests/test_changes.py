@@ -157,3 +157,10 @@ def test_inventory_dates_match_sql(spark, sample):
     root = folder(sample)
     assert_matches_sql(plans.update_inventory_dates(spark, root), root,
                        ch.UPDATE_INVENTORY_DATES_SQL)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+def test_promotion_dates_match_sql(spark, sample):
+    root = folder(sample)
+    assert_matches_sql(plans.update_promotion_dates(spark, root), root,
+                       ch.UPDATE_PROMOTION_DATES_SQL)

@@ -119,3 +119,9 @@ def test_inserts_match_sql(spark, sample, job, sql):
 def test_add_products_matches_sql(spark, sample):
     root = folder(sample)
     assert_matches_sql(plans.add_products(spark, root), root, ing.ADD_PRODUCTS_SQL)
+
+
+@pytest.mark.parametrize("sample", ["odd", "sf0.001"])
+def test_bulk_load_matches_sql(spark, sample):
+    root = folder(sample)
+    assert_matches_sql(plans.bulk_load_store(spark, root), root, ing.BULK_LOAD_STORE_SQL)
