@@ -78,6 +78,14 @@ def approx_top_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
             .select("product_id", F.col("units").cast("double").alias("units_estimate")))
 
 
+APPROX_TOP_PRODUCTS_SQL = """
+WITH u AS (SELECT product_id, SUM(quantity) AS units FROM order_lines WHERE quantity > 0
+           GROUP BY product_id)
+SELECT product_id, CAST(units AS DOUBLE) AS units_estimate FROM u
+WHERE units >= 0.01 * (SELECT SUM(units) FROM u)
+"""
+
+
 def sample_orders_for_audit(orders: DataFrame, fraction: float = 0.01, seed: int = 17
                             ) -> DataFrame:
     """Each order independently with probability ``fraction``.

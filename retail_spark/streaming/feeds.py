@@ -360,3 +360,37 @@ def stream_change_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     source = feed(spark, root, "row_changes")
     run_until_caught_up(source.writeStream.foreachBatch(handle), f"{run}/checkpoint")
     return read_batches(spark, f"{run}/summary", _SUMMARY)
+
+
+# Reference SQL of the final tables -------------------------------------------
+
+STREAM_REQUEST_DEDUP_SQL = """
+SELECT DISTINCT ON (request_id) request_id, requested_at, received_at, product_id, order_id,
+       quantity
+FROM sale_requests
+"""
+
+STREAM_LATE_REQUESTS_SQL = """
+SELECT DISTINCT ON (request_id) request_id, product_id, requested_at, received_at,
+  CAST(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000000) AS BIGINT)
+    AS delay_seconds
+FROM sale_requests
+WHERE epoch_us(received_at) - epoch_us(requested_at) > 3600000000
+"""
+
+STREAM_ORDER_TOTALS_SQL = """
+SELECT order_id, CAST(COALESCE(SUM(quantity * price), 0) AS BIGINT) AS order_total,
+       COUNT(*) AS lines
+FROM order_lines GROUP BY order_id
+"""
+
+STREAM_HOURLY_DEMAND_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM sale_requests),
+w AS (SELECT *, MAX(requested_at) OVER (ORDER BY received_at, request_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS m
+      FROM r)
+SELECT product_id, to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS window_start,
+       COUNT(*) AS requests, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units
+FROM w WHERE requested_at >= m - INTERVAL 3 DAY
+GROUP BY 1, 2
+"""
