@@ -110,29 +110,35 @@ def contact_keys(customers: DataFrame) -> DataFrame:
     return phones.unionByName(emails).distinct()
 
 
-def customer_identity_clusters(customers: DataFrame, max_rounds: int = 64) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     """Customers sharing a phone or email, linked transitively.
 
     Connected components by minimum-label propagation over the bipartite
     graph of customers and contact keys: each round a key takes the
     smallest label among its customers and each customer the smallest label
     among its keys, both as map-side combined aggregates, so a contact
-    shared by very many accounts is never gathered in one place. Rounds
-    repeat until no label changes; each round's labels are checkpointed to
-    the session's checkpoint folder so the plan does not grow.
+    shared by very many accounts is never gathered in one place. A
+    pointer-jumping step then lets each customer take its label's own label,
+    which shortens long chains geometrically. Labels only ever decrease, so
+    the rounds repeat until none changes, with no cap; each round's labels
+    are checkpointed to the session's checkpoint folder so the plan does
+    not grow.
     """
     ensure_checkpoint_dir(customers.sparkSession)
     keys = contact_keys(customers).cache()
     labels = keys.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for _ in range(max_rounds):
+    while True:
         key_label = (keys.join(labels, "customer_id").groupBy("key")
                      .agg(F.min("label").alias("klabel")))
         new = (keys.join(key_label, "key").groupBy("customer_id")
                .agg(F.min("klabel").alias("label")))
-        new = new.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "customer_id")
+        jumped = (new.join(new.select(F.col("customer_id").alias("label"),
+                                      F.col("label").alias("label_of_label")), "label")
+                  .select("customer_id", F.least("label", "label_of_label").alias("label")))
+        jumped = jumped.checkpoint()
+        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "customer_id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        labels = jumped
         if changed == 0:
             break
     keys.unpersist()

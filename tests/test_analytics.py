@@ -163,3 +163,19 @@ def test_reorder_suggestions(spark):
     for r in rows:
         need = math.ceil(r.daily_sales * 14 - r.stock_left - 1e-9) if r.daily_sales else 0
         assert r.suggested_quantity == max(0, need) or abs(r.suggested_quantity - need) <= 1
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    # Made-up accounts for the test: a chain of 40 customers, each sharing a
+    # phone with the next and an email with the one after that.
+    rows = []
+    for i in range(2, 42):
+        rows.append((i, "a", "b", None, f"09{(i // 2) * 2:09d}", f"m{((i + 1) // 2)}@x.vn",
+                     "addr", "city", None))
+    customers = spark.createDataFrame(rows, "customer_id long, first_name string, "
+                                      "last_name string, gender string, phone_number string, "
+                                      "email string, address string, city string, "
+                                      "registration_date date")
+    got = {r.customer_id: (r.cluster_id, r.size)
+           for r in analytics.customer_identity_clusters(customers).collect()}
+    assert got == {i: (2, 40) for i in range(2, 42)}
