@@ -85,14 +85,28 @@ def first_reason(pairs: list[tuple[str, Column]]) -> Column:
     return out
 
 
+class RejectedRows(ValueError):
+    """Raised by a strict write when some rows break the table's rules."""
+
+
+def raise_if_rejected(rejected: DataFrame, table: str) -> None:
+    """For strict writes: fail the whole batch if any row was rejected, as
+    the store's database fails a statement on its first bad row."""
+    first = rejected.select("reason").limit(1).collect()
+    if first:
+        raise RejectedRows(f"{table}: rows rejected, first reason {first[0]['reason']}")
+
+
 def ingest(images: DataFrame, existing: DataFrame, table: str, as_of,
            parents: dict[str, DataFrame] | None = None,
-           null_columns=None, length_columns=None, order_col: str = "change_id") -> Result:
+           null_columns=None, length_columns=None, order_col: str = "change_id",
+           strict: bool = False) -> Result:
     """Insert conformed ``images`` into ``existing`` under the write rules.
 
     The reasons, first failing wins: NULL_VALUE, TOO_LONG, ORPHAN,
     NOT_ALLOWED, END_BEFORE_START. Accepted rows get keys after the largest
-    key of ``existing``, in ``order_col`` order, with no gaps.
+    key of ``existing``, in ``order_col`` order, with no gaps. With
+    ``strict`` any rejected row raises ``RejectedRows`` instead.
     """
     spec = TABLES[table]
     key = spec.key[0]
@@ -106,6 +120,8 @@ def ingest(images: DataFrame, existing: DataFrame, table: str, as_of,
         ("END_BEFORE_START", date_order_fault(spec)),
     ])
     judged = rows.withColumn("reason", reason).drop("_orphan")
+    if strict:
+        raise_if_rejected(judged.where(F.col("reason").isNotNull()), table)
     start = last_key(existing, key)
     accepted = consecutive_ids(judged.where(F.col("reason").isNull()).drop(key),
                                order_col, start, key)

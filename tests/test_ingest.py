@@ -125,3 +125,18 @@ def test_add_products_matches_sql(spark, sample):
 def test_bulk_load_matches_sql(spark, sample):
     root = folder(sample)
     assert_matches_sql(plans.bulk_load_store(spark, root), root, ing.BULK_LOAD_STORE_SQL)
+
+
+
+def test_strict_insert_raises_on_a_bad_row(spark):
+    t = dt.date(2025, 3, 27)
+    promos = spark.createDataFrame([(5, 1, 0, t, None, None, 1)], TABLES["promotions"].schema)
+    products = spark.createDataFrame([(1,)], "product_id long")
+    images = spark.createDataFrame(
+        [(1, None, 10, 0, t, None, None, 1), (2, None, None, 0, t, None, None, 1)],
+        "change_id long, promotion_id long, discount_percentage long, discount_amount long, "
+        "start_date date, end_date date, description string, product_id long")
+    lenient = ing.ingest(images, promos, "promotions", t, {"products": products})
+    assert lenient.accepted.count() == 1 and lenient.rejected.count() == 1
+    with pytest.raises(ing.RejectedRows):
+        ing.ingest(images, promos, "promotions", t, {"products": products}, strict=True)
