@@ -136,19 +136,17 @@ def stream_hourly_demand(spark: SparkSession, root: str, lateness_seconds: int =
     watermark has passed; a window is never emitted twice because a later
     row for it would be below the watermark. Dropped rows are counted per
     micro-batch in the ``progress`` table. When the feed is exhausted the
-    remaining open windows are emitted.
+    remaining open windows are emitted. Redelivered copies are dropped by a
+    stateful ``dropDuplicates`` before the micro-batch.
     """
     run = run or run_folder(spark, "hourly_demand")
-    seen_ids = f"{run}/seen"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/progress"):
             return
         earlier = read_batches(spark, f"{run}/progress", _WM_SCHEMA, before=batch_id)
         prior = earlier.agg(F.max("max_requested_at")).first()[0]
-        ids = read_batches(spark, seen_ids, "request_id long", before=batch_id)
-        new = first_copy(batch, "request_id").join(ids, "request_id", "left_anti")
-        judged = with_watermark_drop(new, lateness_seconds, prior).cache()
+        judged = with_watermark_drop(batch, lateness_seconds, prior).cache()
         opened = {b: p for b, p in committed_batches(spark, f"{run}/open").items()
                   if b < batch_id}
         open_windows = (spark.read.schema(_WINDOW_SCHEMA).parquet(opened[max(opened)])
@@ -167,13 +165,13 @@ def stream_hourly_demand(spark: SparkSession, root: str, lateness_seconds: int =
         merged = merged.cache()
         write_batch(merged.where(closes), f"{run}/emitted", batch_id)
         write_batch(merged.where(~closes), f"{run}/open", batch_id)
-        write_batch(new.select("request_id"), seen_ids, batch_id)
         write_batch(spark.createDataFrame([(batch_id, top, stats["d"])], _WM_SCHEMA),
                     f"{run}/progress", batch_id)
         merged.unpersist()
         judged.unpersist()
 
-    source = feed(spark, root, "sale_requests", max_files_per_trigger)
+    source = feed(spark, root, "sale_requests", max_files_per_trigger) \
+        .dropDuplicates(["request_id"])
     run_until_caught_up(source.writeStream.foreachBatch(handle), f"{run}/checkpoint")
     opened = committed_batches(spark, f"{run}/open")
     emitted = read_batches(spark, f"{run}/emitted", _WINDOW_SCHEMA)
@@ -224,19 +222,19 @@ def stream_stock_receipts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                           run: str | None = None) -> DataFrame:
     """Deliveries checked as they arrive; accepted ones written to inventory
     and added to stock per micro-batch, rejected ones quarantined with a
-    reason. Receipts already judged in an earlier micro-batch are skipped,
-    and pairs accepted earlier make a receipt a repeat."""
+    reason. Copies of a receipt are dropped by a stateful ``dropDuplicates``
+    before the micro-batch, and pairs accepted by earlier micro-batches (read
+    from the inventory they wrote) make a receipt a repeat."""
     run = run or run_folder(spark, "stock_receipts")
     t = read_tables(spark, root, "products", "shop_suppliers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/judged"):
             return
-        earlier = read_batches(spark, f"{run}/judged", _JUDGED_RECEIPT, before=batch_id)
-        new = first_copy(batch, "receipt_id").join(earlier.select("receipt_id"), "receipt_id",
-                                                    "left_anti")
-        claimed = earlier.where(F.col("reason").isNull())
-        judged = ing.judge_receipts(new, t["shop_suppliers"], t["products"], as_of,
+        claimed = read_batches(spark, f"{run}/inventory",
+                               "receipt_id long, quantity_received long, received_date date, "
+                               "supplier_id long, product_id long", before=batch_id)
+        judged = ing.judge_receipts(batch, t["shop_suppliers"], t["products"], as_of,
                                     claimed=claimed).select(*[c.split()[0] for c in
                                                               _JUDGED_RECEIPT.split(", ")])
         judged = judged.cache()
@@ -248,7 +246,7 @@ def stream_stock_receipts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         write_batch(judged, f"{run}/judged", batch_id)
         judged.unpersist()
 
-    source = feed(spark, root, "stock_receipts")
+    source = feed(spark, root, "stock_receipts").dropDuplicates(["receipt_id"])
     run_until_caught_up(source.writeStream.foreachBatch(handle), f"{run}/checkpoint")
     return current_stock(spark, run, t["products"])
 
@@ -272,15 +270,18 @@ GUARD_REASONS = ("PRODUCT_NOT_FOUND", "ORDER_NOT_FOUND", "NULL_QUANTITY")
 
 
 def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = None,
-                           chunk_micros: int = stock.MICROS_PER_DAY) -> DataFrame:
+                           chunk_micros: int = stock.MICROS_PER_DAY,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Serve sell requests as the feed delivers them, in arrival order.
 
-    Each micro-batch skips requests served before, takes the stock left and
-    the (product, order) pairs claimed by earlier micro-batches, allocates
-    its own requests with the same parallel scan as the batch job, and
-    writes its ledger, new order lines and stock changes. A replayed
-    micro-batch whose ledger is committed is skipped, so a restart never
-    serves a request twice.
+    Redelivered copies are dropped by a stateful ``dropDuplicates`` on
+    request_id before the requests reach the micro-batch. Each micro-batch
+    then takes the stock left and the (product, order) pairs claimed by
+    earlier micro-batches from two small tables, allocates its requests with
+    the same parallel scan as the batch job, and writes its ledger, new
+    order lines, claims and stock changes. A replayed micro-batch whose
+    ledger is committed is skipped, so a restart never serves a request
+    twice.
     """
     run = run or run_folder(spark, "sale_allocation")
     t = read_tables(spark, root, "products", "shop_orders", "promotions", "order_lines")
@@ -288,30 +289,34 @@ def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/ledger"):
             return
-        earlier = read_batches(spark, f"{run}/ledger", _LEDGER, before=batch_id)
-        new = first_copy(batch, "request_id").join(earlier.select("request_id"), "request_id",
-                                                   "left_anti")
-        granted = (earlier.where(F.col("reason").isNull()).groupBy("product_id")
-                   .agg(F.sum("granted").alias("_sold")))
-        products_now = (t["products"].join(granted, "product_id", "left")
+        sold = (read_batches(spark, f"{run}/stock_changes", "product_id long, granted long",
+                             before=batch_id)
+                .groupBy("product_id").agg(F.sum("granted").alias("_sold")))
+        products_now = (t["products"].join(sold, "product_id", "left")
                         .withColumn("stock_quantity", F.col("stock_quantity")
                                     - F.coalesce("_sold", F.lit(0).cast("long")))
                         .drop("_sold"))
-        claimed = (t["order_lines"].select("product_id", "order_id")
-                   .unionByName(earlier.where(F.col("claims")).select("product_id", "order_id")))
-        ledger = stock.allocation_ledger(new, products_now, t["shop_orders"], t["promotions"],
-                                         claimed.withColumn("quantity", F.lit(None).cast("long"))
-                                         .withColumn("price", F.lit(None).cast("long")),
-                                         stock.ARRIVAL_ORDER, chunk_micros)
+        claims = read_batches(spark, f"{run}/claims", "product_id long, order_id long",
+                              before=batch_id)
+        claimed = (t["order_lines"].select("product_id", "order_id").unionByName(claims)
+                   .withColumn("quantity", F.lit(None).cast("long"))
+                   .withColumn("price", F.lit(None).cast("long")))
+        ledger = stock.allocation_ledger(batch, products_now, t["shop_orders"], t["promotions"],
+                                         claimed, stock.ARRIVAL_ORDER, chunk_micros)
         ledger = ledger.select("request_id", "product_id", "order_id", "granted", "price",
                                "reason", (~F.coalesce(F.col("reason").isin(*GUARD_REASONS),
                                                       F.lit(False))).alias("claims")).cache()
         write_batch(stock.granted_lines(ledger), f"{run}/order_lines", batch_id)
         write_batch(ledger.where(F.col("reason").isNotNull()), f"{run}/rejected", batch_id)
+        write_batch(ledger.where(F.col("claims")).select("product_id", "order_id").distinct(),
+                    f"{run}/claims", batch_id)
+        write_batch(ledger.where(F.col("reason").isNull()).groupBy("product_id")
+                    .agg(F.sum("granted").alias("granted")), f"{run}/stock_changes", batch_id)
         write_batch(ledger, f"{run}/ledger", batch_id)
         ledger.unpersist()
 
-    source = feed(spark, root, "sale_requests")
+    source = feed(spark, root, "sale_requests", max_files_per_trigger) \
+        .dropDuplicates(["request_id"])
     run_until_caught_up(source.writeStream.foreachBatch(handle), f"{run}/checkpoint")
     return read_batches(spark, f"{run}/ledger", _LEDGER).drop("claims")
 

@@ -23,12 +23,19 @@ from ..sources.schema import schema_of
 
 def feed(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
          ) -> DataFrame:
-    """A table of the folder ``root`` read as a stream, declared schema."""
-    reader = (spark.readStream.schema(schema_of(name))
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A table of the folder ``root`` read as a stream, declared schema.
+
+    ``<root>/<name>.parquet`` may be a folder that new files keep arriving
+    in (each new file is new feed data) or a single file.
+    """
+    reader = spark.readStream.schema(schema_of(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    fs, p, _ = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

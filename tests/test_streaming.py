@@ -89,3 +89,38 @@ def test_change_apply_stream(spark):
     assert set(by_table) >= {"shop_customers", "order_lines", "promotions"}
     for r in summary:
         assert r.rows_after == r.rows_before - r.deleted + r.inserted
+
+
+def test_sale_allocation_over_many_batches_and_a_restart(spark):
+    from pyspark.sql import functions as F
+    src = folder("odd")
+    feed_root = run_dir()
+    # The tables the job reads, and the feed cut into files in arrival order.
+    for name in ("products", "shop_orders", "promotions", "order_lines"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{feed_root}/{name}.parquet")
+    requests = spark.read.parquet(f"{src}/sale_requests.parquet")
+    cuts = list(requests.selectExpr(
+        "percentile_approx(received_at, array(0.25, 0.5, 0.75))").first()[0])
+    bounds = [None] + cuts + [None]
+    parts = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = requests
+        if lo is not None:
+            part = part.where(F.col("received_at") >= F.lit(lo))
+        if hi is not None:
+            part = part.where(F.col("received_at") < F.lit(hi))
+        parts.append(part)
+    target = f"{feed_root}/sale_requests.parquet"
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(target)
+    run = run_dir()
+    first = feeds.stream_sale_allocation(spark, feed_root, run=run, max_files_per_trigger=1)
+    served_early = first.count()
+    for part in parts[2:]:
+        part.coalesce(1).write.mode("append").parquet(target)
+    final = feeds.stream_sale_allocation(spark, feed_root, run=run, max_files_per_trigger=1)
+    got = {r.request_id: (r.granted, r.price, r.reason) for r in final.collect()}
+    want, _ = serve_loop(duck(src), arrival=True)
+    assert 0 < served_early < len(want)
+    assert final.count() == len(want)
+    assert got == want
