@@ -30,10 +30,7 @@ def build_session(app_name: str = "retail_spark", master: str | None = None,
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext._jsc.sc().getCheckpointDir().getOrElse(None) if hasattr(
-        spark.sparkContext, "_jsc") else None
+    return value or spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
