@@ -25,9 +25,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_READS: dict[tuple, DataFrame] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the folder ``root``, read with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
+    """One table of the folder ``root``, read with its declared schema.
+
+    Within one Spark application a table whose path has not been modified
+    since it was last read is returned as the same DataFrame, so its files
+    are listed once, not once per query; a rewritten or appended table has
+    a new modification time and is listed again.
+    """
+    path = table_path(root, name)
+    fs, jpath = _hadoop_fs(spark, path)
+    stamp = fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
+    key = (spark.sparkContext.applicationId, path, stamp)
+    df = _READS.get(key)
+    if df is None:
+        df = spark.read.schema(schema_of(name)).parquet(path)
+        if stamp is not None:
+            _READS[key] = df
+    return df
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
