@@ -11,6 +11,8 @@ to, and what tests compare the streams with.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -355,7 +357,14 @@ def stream_change_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         applied = read_batches(spark, f"{run}/applied", "change_id long", before=batch_id)
         new = batch.dropDuplicates(["change_id"]).join(applied, "change_id", "left_anti")
         current = store_before(batch_id)
-        nxt, summary = apply_change_log(new, current, as_of)
+
+        def materialize(df: DataFrame) -> DataFrame:
+            # Written once per micro-batch so each table's write reuses it.
+            path = f"{run}/shared/b{batch_id:012d}-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        nxt, summary = apply_change_log(new, current, as_of, materialize)
         for name in _STORE:
             write_batch(nxt[name], f"{run}/store/{name}", batch_id)
         write_batch(new.select("change_id"), f"{run}/applied", batch_id)
