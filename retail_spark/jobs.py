@@ -24,7 +24,6 @@ from .plans import changes as change_plans
 from .plans import ingest as ingest_plans
 from .plans import lookup as lookup_plans
 from .plans import pricing as pricing_plans
-from .plans import quality as quality_plans
 from .plans import sales as sales_plans
 from .plans import stock as stock_plans
 from .sources.schema import LOAD_ORDER, TABLES

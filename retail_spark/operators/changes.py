@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import as_date, clamp_date
+from ..functions import as_date, clamp_date, utf16_length
 from ..sources.schema import AFTER_IMAGE, TABLES, TARGET_TABLES
 
 AFTER_FIELDS = tuple(f.name for f in AFTER_IMAGE.fields)
@@ -232,8 +232,7 @@ def rejected_promotion_updates(applied: DataFrame) -> DataFrame:
 
 # Generic update by key -------------------------------------------------------
 
-def _too_long(spec_name: str, named_only: bool = True) -> Column:
-    from ..functions import utf16_length
+def _too_long(spec_name: str) -> Column:
     spec = TABLES[spec_name]
     conds = [sets(c) & (utf16_length(F.col(f"after.{c}")) > n)
              for c, n in spec.text_limits().items() if c in AFTER_FIELDS]

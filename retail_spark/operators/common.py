@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -86,8 +86,8 @@ def reorder_suggestions(products: DataFrame, ledger: DataFrame, judged_receipts:
     day = as_date(as_of)
     start = F.date_sub(day, window_days - 1)
     recent = (ledger.where(F.col("reason").isNull()
-                           & (F.to_date("requested_at") >= start)
-                           & (F.to_date("requested_at") <= day))
+                           & (utc_date("requested_at") >= start)
+                           & (utc_date("requested_at") <= day))
               .groupBy("product_id").agg(F.sum("granted").alias("_sold")))
     supplied = (judged_receipts.where(F.col("reason").isNull())
                 .groupBy("product_id", "supplier_id")

@@ -179,3 +179,13 @@ def test_identity_clusters_follow_long_chains(spark):
     got = {r.customer_id: (r.cluster_id, r.size)
            for r in analytics.customer_identity_clusters(customers).collect()}
     assert got == {i: (2, 40) for i in range(2, 42)}
+
+
+def test_reorder_suggestions_ignore_session_time_zone(spark):
+    root = folder("odd")
+    before = sorted(plans.reorder_suggestions(spark, root).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sorted(plans.reorder_suggestions(spark, root).collect()) == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -1,11 +1,7 @@
 """Feed jobs run as streams and compared with their batch statements."""
 
-import os
 import tempfile
 
-import pytest
-
-from retail_spark.operators import stock
 from retail_spark.sources.tables import read_table, read_tables
 from retail_spark.streaming import feeds
 from conftest import duck, folder, rows_of

@@ -5,7 +5,6 @@ made up for the test; only prices, stock, keys and dates matter."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from retail_spark.operators import ingest as ing
 from retail_spark.operators import pricing, sales, stock
