@@ -230,6 +230,52 @@ def rejected_promotion_updates(applied: DataFrame) -> DataFrame:
         .withColumn("reason", F.lit("END_BEFORE_START"))
 
 
+# Applying every set column ------------------------------------------------------
+
+DATE_RULE_COLUMNS = {"customer": ("registration_date",), "employee": ("hire_date",),
+                     "orders": ("order_date",), "inventory": ("received_date",),
+                     "promotion": ("start_date", "end_date")}
+
+
+def apply_all_columns(changes: DataFrame, rows: DataFrame, target: str, as_of) -> DataFrame:
+    """Logged updates of a table with a date write rule, applying every set
+    column instead of only the dates.
+
+    The store's write rule drops the non-date columns of such updates; this
+    variant is for callers that want them applied. Each non-date column
+    takes the value of the last entry in log order that sets it, NULL
+    included, through one map-side combined ``max`` of (change_id, value)
+    per key. Dates still follow the rule and are clamped. Returns ``rows``
+    with the new values and ``changed``.
+    """
+    name = TARGET_TABLES[target]
+    spec = TABLES[name]
+    logged = ("key_1", "key_2")[:len(spec.key)]
+    entries = log_entries(changes, "update", target)
+    dates = DATE_RULE_COLUMNS[target]
+    others = [c for c in spec.columns if c in AFTER_FIELDS and c not in spec.key
+              and c not in dates]
+    if target == "promotion":
+        dated = apply_promotion_date_updates(changes, rows, as_of).drop("rejected")
+    else:
+        base = rows.dropDuplicates(["receipt_id"]) if target == "inventory" else rows
+        dated = apply_date_updates(base, entries, dates[0], spec.key, as_of)
+    last = (entries.groupBy(*logged)
+            .agg(*[F.max(F.when(sets(c), F.struct(F.col("change_id"),
+                                                  F.col(f"after.{c}").alias("v"))))
+                   .alias(f"_last_{c}") for c in others])
+            .select(*[F.col(k).alias(c) for k, c in zip(logged, spec.key)],
+                    *[f"_last_{c}" for c in others]))
+    joined = dated.join(last, list(spec.key), "left")
+    touched = [F.col(f"_last_{c}").isNotNull()
+               & ~F.col(f"_last_{c}.v").eqNullSafe(F.col(c)) for c in others]
+    changed = reduce(lambda a, b: a | b, touched, F.col("changed"))
+    out = [F.when(F.col(f"_last_{c}").isNotNull(), F.col(f"_last_{c}.v").cast(f.dataType))
+           .otherwise(F.col(c)).alias(c) if c in others else F.col(c)
+           for c, f in ((f.name, f) for f in spec.schema.fields)]
+    return joined.select(*out, changed.alias("changed"))
+
+
 # Generic update by key -------------------------------------------------------
 
 def _too_long(spec_name: str) -> Column:

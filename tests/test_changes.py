@@ -164,3 +164,35 @@ def test_promotion_dates_match_sql(spark, sample):
     root = folder(sample)
     assert_matches_sql(plans.update_promotion_dates(spark, root), root,
                        ch.UPDATE_PROMOTION_DATES_SQL)
+
+
+def test_all_columns_applies_other_columns_and_still_clamps(spark):
+    t = AS_OF
+    cust = spark.createDataFrame(
+        [(1, "a", "b", None, "0900000001", "x@y.vn", "x", "y", t - dt.timedelta(5)),
+         (2, "a", "b", None, "0900000002", None, "x", "y", t - dt.timedelta(5))],
+        TABLES["shop_customers"].schema)
+    log = _log(spark, [
+        (1, "customer", "update", 1, None,
+         {"registration_date": t + dt.timedelta(5), "phone_number": "0911111111"}),
+        (2, "customer", "update", 1, None, {"phone_number": "0922222222", "email": None}),
+        (3, "customer", "update", 2, None, {"email": "new@y.vn"})])
+    got = {r.customer_id: (r.registration_date, r.phone_number, r.email, r.changed)
+           for r in ch.apply_all_columns(log, cust, "customer", t).collect()}
+    assert got == {1: (t, "0922222222", None, True), 2: (t - dt.timedelta(5), "0900000002",
+                                                          "new@y.vn", True)}
+    rule_only = {r.customer_id: r.changed for r in ch.update_customer_dates(log, cust, t).collect()}
+    assert rule_only == {1: True, 2: False}
+
+
+def test_all_columns_on_every_rule_table(spark):
+    root = folder("odd")
+    log = spark.read.parquet(root + "/row_changes.parquet")
+    for target, name in (("customer", "shop_customers"), ("employee", "staff"),
+                         ("orders", "shop_orders"), ("promotion", "promotions"),
+                         ("inventory", "stock_receipts")):
+        table = spark.read.parquet(f"{root}/{name}.parquet")
+        out = ch.apply_all_columns(log, table, target, AS_OF)
+        want = table.dropDuplicates(["receipt_id"]) if target == "inventory" else table
+        assert out.count() == want.count()
+        assert out.columns == TABLES[name].columns + ["changed"]
