@@ -21,6 +21,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder for the written versions")
     parser.add_argument("--as-of", default=DEFAULT_AS_OF)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--all-columns", action="store_true",
+                        help="apply_change_log: also apply the non-date columns of updates "
+                             "to tables with a date write rule")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     job = args.job
@@ -31,8 +34,11 @@ def main(argv: list[str] | None = None) -> None:
                                       args.as_of))
     elif job.startswith("ingest:"):
         jobs.ingest(spark, args.tables, args.out, job.split(":", 1)[1], args.as_of)
+    elif job == "apply_change_log":
+        jobs.apply_change_log(spark, args.tables, args.out, args.as_of,
+                              all_columns=args.all_columns)
     elif job in ("audit_store", "bulk_load_store", "process_stock_movements",
-                 "receive_inventory", "apply_change_log"):
+                 "receive_inventory"):
         getattr(jobs, job)(spark, args.tables, args.out, args.as_of)
     elif job in ("allocate_order_items", "add_products", "delete_by_key", "update_by_key"):
         getattr(jobs, job)(spark, args.tables, args.out)

@@ -244,10 +244,13 @@ def delete_by_key(spark: SparkSession, root: str, out: str, resume: bool = False
 
 
 def apply_change_log(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
-                     resume: bool = True) -> DataFrame:
-    """Replay the whole log and write the next version of every table."""
+                     resume: bool = True, all_columns: bool = False) -> DataFrame:
+    """Replay the whole log and write the next version of every table. With
+    ``all_columns`` the tables with a date write rule also take the other
+    columns their updates set."""
     store = read_tables(spark, root, *change_plans.STORE_TABLES)
-    nxt, summary = replay.apply_change_log(read_table(spark, root, "row_changes"), store, as_of)
+    nxt, summary = replay.apply_change_log(read_table(spark, root, "row_changes"), store, as_of,
+                                           all_columns=all_columns)
     for name in change_plans.STORE_TABLES:
         write_version(nxt[name], out, name, resume)
     return summary

@@ -196,3 +196,19 @@ def test_all_columns_on_every_rule_table(spark):
         want = table.dropDuplicates(["receipt_id"]) if target == "inventory" else table
         assert out.count() == want.count()
         assert out.columns == TABLES[name].columns + ["changed"]
+
+
+def test_replay_with_all_columns_keeps_row_balance(spark):
+    from retail_spark.operators.replay import apply_change_log
+    from retail_spark.plans.changes import STORE_TABLES
+    from retail_spark.sources.tables import read_tables
+    root = folder("odd")
+    store = read_tables(spark, root, *STORE_TABLES)
+    log = spark.read.parquet(root + "/row_changes.parquet")
+    _, summary = apply_change_log(log, store, AS_OF, all_columns=True)
+    rows = {r.table_name: r for r in summary.collect()}
+    _, rule_only = apply_change_log(log, store, AS_OF)
+    base = {r.table_name: r for r in rule_only.collect()}
+    for name, r in rows.items():
+        assert r.rows_after == r.rows_before - r.deleted + r.inserted
+        assert r.updated >= base[name].updated
