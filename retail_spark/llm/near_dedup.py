@@ -12,9 +12,11 @@ Groups of copies can be very large, so pairs within a group are never listed:
 
 1. Texts with equal sets are one class from the start.
 2. Each class is compared with the smallest class of each of its bands.
-3. What those links leave apart is searched component by component: the sets
-   of a component are dealt into blocks, each class that shares a band with
-   it visits every block, and one confirmed link per visit is enough.
+3. Loosely similar classes form families. What the links of a family leave
+   apart is searched together: the family's sets are dealt into blocks, each
+   class outside its largest component visits every block, and one confirmed
+   link per visit and component is enough. Classes that share a band across
+   families visit each other's family in the same way.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ _COORDINATES = BANDS * ROWS
 #: Share of equal coordinates below which two sets are not compared. A pair at
 #: a similarity of 0.75 falls below it with a chance of about 1e-8.
 _LEAST_ESTIMATE = 0.5
+#: Share of equal coordinates that puts two classes into one family. It only
+#: decides which sets are searched together, not which links are found.
+_FAMILY_ESTIMATE = 0.35
 _BLOCK = 1024
 
 
@@ -143,8 +148,9 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _visit(percent: int):
-    """Find, for every visitor of a block, one member that it is linked to."""
-    def visit(key: tuple, visitors: pa.Table, members: pa.Table) -> pa.Table:
+    """Find, for every visitor of a block, one member of each other component
+    that it is linked to."""
+    def visit(visitors: pa.Table, members: pa.Table) -> pa.Table:
         found_a, found_b = [], []
         groups: dict[tuple, list[int]] = {}
         for i, unit in enumerate(zip(*(members[c].to_pylist() for c in ("target", "row", "col")), strict=True)):
@@ -153,11 +159,12 @@ def _visit(percent: int):
         for i, unit in enumerate(zip(*(visitors[c].to_pylist() for c in ("target", "row", "col")), strict=True)):
             calls.setdefault(unit, []).append(i)
         member_ids, visitor_ids = members["id"].to_pylist(), visitors["id"].to_pylist()
+        member_labels, visitor_labels = members["label"].to_numpy(), visitors["label"].to_numpy()
         for unit, callers in calls.items():
             sets = [np.frombuffer(members["set"][i].as_buffer(), np.uint64) for i in groups.get(unit, [])]
             if not sets:
                 continue
-            sizes = np.array([len(x) for x in sets])
+            sizes, labels = np.array([len(x) for x in sets]), member_labels[groups[unit]]
             values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             order = np.argsort(values, kind="stable")
             values, owner = values[order], owner[order]
@@ -167,16 +174,18 @@ def _visit(percent: int):
                 count = np.searchsorted(values, own, side="right") - low
                 at = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
                 common = np.bincount(owner[at], minlength=len(sets))
-                linked = np.flatnonzero(100 * common >= percent * (sizes + len(own) - common))
-                if len(linked):
+                linked = np.flatnonzero((100 * common >= percent * (sizes + len(own) - common))
+                                        & (labels != visitor_labels[i]))
+                for place in linked[np.unique(labels[linked], return_index=True)[1]]:
                     found_a.append(visitor_ids[i])
-                    found_b.append(member_ids[groups[unit][linked[0]]])
+                    found_b.append(member_ids[groups[unit][place]])
         return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
     return visit
 
 
 def _confirm(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: int, tasks: int) -> DataFrame:
-    """Links between visitors (id, target) and members (id, target).
+    """Links between visitors and members (id, target, label) of one target
+    that have different labels.
 
     The visitors and members of one target are cut into blocks of bounded
     size, and each pair of blocks is a unit of work of its own.
@@ -191,12 +200,25 @@ def _confirm(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: in
     calls = (visits.join(sizes, "target").withColumn("col", (place % F.col("cols")).cast("int"))
              .withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1))))
     task = F.pmod(F.xxhash64("target", "row", "col"), F.lit(tasks)).cast("int").alias("task")
-    left, right = (side.select("id", "target", "row", "col", task).join(sets, "id")
-                   .select(*[F.col(c).alias(c) for c in ("task", "target", "row", "col", "id", "set")])
+    left, right = (side.select("id", "target", "label", "row", "col", task).join(sets, "id")
+                   .select(*[F.col(c).alias(c) for c in ("task", "target", "label", "row", "col", "id", "set")])
                    for side in (calls, dealt))
     return left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(_visit(percent), "a long, b long")
 
 
+def _across(banded: DataFrame, placed: DataFrame, cores: DataFrame, estimated) -> DataFrame:
+    """Visits (id, target, label) of other families that share a band. A family
+    of one class is visited only if the sketches do not rule out the link."""
+    rows = banded.select("band", "id").join(placed, "id")
+    mixed = rows.groupBy("band").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
+    rows = rows.join(mixed.select("band"), "band")
+    hosts = rows.select("band", F.col("family").alias("target")).distinct()
+    visits = (rows.join(hosts, "band").where("target < family").select("id", "target", "label").distinct()
+              .join(cores.select(F.col("family").alias("target"), "n"), "target").checkpoint())
+    single = estimated(visits.where("n = 1")).where(F.col("estimate") >= _LEAST_ESTIMATE)
+    return visits.where("n > 1").select("id", "target", "label").union(single.select("id", "target", "label"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id",
                     text_col: str = "text", part_bytes: int = 8 << 20) -> DataFrame:
     """The near-duplicate group of every document.
@@ -225,32 +247,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col
     banded = banded.join(shared.select("band", "first"), "band").checkpoint()
     sketches = sketches.select("id", "sketch")
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        """The pairs (id, target) whose sketches do not rule out a link."""
+    def estimated(pairs: DataFrame) -> DataFrame:
+        """Pairs (id, target) with the similarity that their sketches suggest."""
         other = sketches.select(F.col("id").alias("target"), F.col("sketch").alias("other"))
         return (pairs.join(sketches, "id").join(other, "target")
-                .where(_estimate(F.col("sketch"), F.col("other")) >= _LEAST_ESTIMATE).select("id", "target"))
+                .withColumn("estimate", _estimate(F.col("sketch"), F.col("other"))).drop("sketch", "other"))
 
     needed = banded.select("id").distinct()
     sets = (texts.join(needed.hint("shuffle_hash"), "id").dropDuplicates(["id"])
             .select("id", _set_maker(shingle)(F.col("text")).alias("set")).checkpoint())
-    visits = alike(banded.where("id <> first").select("id", F.col("first").alias("target")).distinct()).checkpoint()
-    members = visits.select(F.col("target").alias("id"), "target").distinct()
+    near = (estimated(banded.where("id <> first").select("id", F.col("first").alias("target")).distinct())
+            .where(F.col("estimate") >= _FAMILY_ESTIMATE).checkpoint())
+    visits = near.where(F.col("estimate") >= _LEAST_ESTIMATE).select("id", "target", F.col("id").alias("label"))
+    members = visits.select(F.col("target").alias("id"), "target", F.col("target").alias("label")).distinct()
     links = _confirm(visits, members, sets, percent, tasks).checkpoint()
     labels = components(links)
 
-    placed = (banded.join(labels.withColumnRenamed("node", "id"), "id", "left")
-              .select("band", "id", F.coalesce("label", "id").alias("label")).checkpoint())
-    apart = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    placed = placed.join(apart.select("band"), "band")
-    groups = placed.select("band", F.col("label").alias("target")).distinct()
-    calls = placed.join(groups, "band").where("target < label").select("id", "target").distinct()
-    joint = labels.select(F.col("label").alias("target")).distinct()
-    calls = (calls.join(joint, "target", "left_semi")
-             .union(alike(calls.join(joint, "target", "left_anti")).join(visits, ["id", "target"], "left_anti"))
-             .checkpoint())
-    members = (calls.select("target").distinct().join(labels.withColumnRenamed("label", "target"), "target", "left")
-               .select(F.coalesce("node", "target").alias("id"), "target"))
+    families = components(near.select(F.col("id").alias("a"), F.col("target").alias("b")))
+    placed = (needed.join(labels.withColumnRenamed("node", "id"), "id", "left")
+              .join(families.select(F.col("node").alias("id"), F.col("label").alias("family")), "id", "left")
+              .select("id", F.coalesce("label", "id").alias("label"), F.coalesce("family", "id").alias("family"))
+              .checkpoint())
+    cores = (placed.groupBy("family", "label").agg(F.count("*").alias("n")).groupBy("family")
+             .agg(F.max_by("label", F.struct("n", "label")).alias("core"), F.sum("n").alias("n")))
+    inside = (placed.join(cores, "family").where("label <> core")
+              .select("id", F.col("family").alias("target"), "label"))
+    calls = inside.union(_across(banded, placed, cores, estimated)).checkpoint()
+    members = (placed.withColumnRenamed("family", "target")
+               .join(calls.select("target").distinct(), "target", "left_semi"))
     more = _confirm(calls, members, sets, percent, tasks).checkpoint()
     if more.limit(1).count():
         labels = components(links.union(more))
