@@ -4,10 +4,14 @@ with counts and digests of the operator's output."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_spark.llm import decontamination, line_dedup, near_dedup, substring_dedup
+from retail_spark.llm import (decontamination, language_id, license_scan, line_dedup, near_dedup,
+                              sentencepiece, substring_dedup, token_store, url_filter, vector_search)
+from retail_spark.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +48,44 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is kept."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by fixed site rules or by what labels teach."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), _table(spark, folder, "labels"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    network = language_id.train(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), network).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.integer_vector(F.col("embedding")).alias("vector"))
+    return vector_search.top_products(vectors.where(F.col("id") % 20 == 0), vectors)
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document."""
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", sentencepiece.encode(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences whose notices every document contains."""
+    docs = _table(spark, folder, "documents")
+    return docs.select("doc_id", license_scan.find_licenses(F.col("text")).alias("licenses"))
+
+
+def token_store_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as token shards to the shared folder and read back
+    where each document starts, how long it is and the checksum of its ids."""
+    path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_store.write_tokens(_table(spark, folder, "documents"), path)
+    return token_store.read_documents(spark, path)
