@@ -7,34 +7,33 @@ pieces repeat, the tokenizer only has to see each of them once per process.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Sequence
 
-import numpy as np
-
 
 class PieceMemory:
     """Ids of pieces as little-endian 32-bit bytes, from a bounded memory.
 
-    encode: gives the ids of new pieces; limit: pieces kept before the memory
-    starts afresh, which costs time but changes no result.
+    encode: gives the ids of new pieces; limit: pieces to remember. Frequent
+    pieces come early, so later ones are encoded anew each time they are met.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = 600_000) -> None:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def ids(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
         """The ids of each text, given as its pieces."""
-        new = set().union(*texts).difference(self._known) if texts else set()
-        if len(self._known) + len(new) > self._limit:
-            self._known.clear()
-            new = set().union(*texts)
-        if new:
-            order = list(new)
-            self._known.update(zip(order, self._encode(order), strict=True))
-        get = self._known.__getitem__
+        new = list(set().union(*texts).difference(self._known))
+        found = dict(zip(new, self._encode(new), strict=True)) if new else {}
+        if len(self._known) < self._limit:
+            self._known.update(found)
+            get = self._known.__getitem__
+        else:
+            found.update((piece, self._known[piece]) for piece in set().union(*texts).difference(found))
+            get = found.__getitem__
         return [b"".join(map(get, pieces)) for pieces in texts]
 
 
 def packed(ids: Sequence[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, dtype="<u4").tobytes()
+    return array("I", ids).tobytes()

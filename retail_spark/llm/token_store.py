@@ -39,6 +39,7 @@ def default_tokenizer_path() -> str:
 
 @lru_cache(maxsize=4)
 def _encoder(path: str) -> tuple[PieceMemory, int]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already fill the cores
     tokenizer = Tokenizer.from_file(path)
     levels = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
 
