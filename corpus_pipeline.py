@@ -35,10 +35,9 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near duplicates, and one row of it."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    with_id = docs.join(kept.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
-    named = with_id.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.union(with_id.where("doc_id IS NULL"))
+    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id").distinct()
+    named = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
