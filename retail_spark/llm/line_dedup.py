@@ -71,7 +71,7 @@ def with_keep_runs(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_c
 
 def _keep_struct(n_lines: Column, dropped: Column) -> Column:
     """Turn sorted positions of dropped lines into the runs between them."""
-    count = F.when(dropped.isNull(), 0).otherwise(count)
+    count = F.when(dropped.isNull(), 0).otherwise(F.size(dropped))
 
     def run(i: Column) -> Column:
         start = F.when(i == 0, 0).otherwise(F.get(dropped, i - 1) + 1)
