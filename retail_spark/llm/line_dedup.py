@@ -47,11 +47,10 @@ def with_keep_runs(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_c
     """
     rows = docs.select(F.struct("*").alias("row"))
     texts = rows.select(F.col("row")[id_col].alias("id"), F.col("row")[text_col].alias("text")).where("id IS NOT NULL")
-    lines = (texts.select("id", F.xxhash64("text").alias("version"), F.posexplode(text_lines(F.col("text"))))
+    keys = F.transform(text_lines(F.col("text")), lambda x: F.when(F.length(x) >= min_chars, line_key(x)))
+    lines = (texts.select("id", F.xxhash64("text").alias("version"), F.posexplode(keys))
              .where(F.length("col") >= min_chars)
-             .select("id", "version", "pos", line_key(F.col("col")).alias("key"))
-             .where(F.length("key") >= min_chars)
-             .select(F.xxhash64("key").alias("hash_1"), F.xxhash64(F.lit(1), "key").alias("hash_2"),
+             .select(F.xxhash64("col").alias("hash_1"), F.xxhash64(F.lit(1), "col").alias("hash_2"),
                      "id", "version", "pos"))
     ordered = (lines.repartitionByRange("hash_1", "hash_2", "id")
                .sortWithinPartitions("hash_1", "hash_2", "id", "pos"))

@@ -90,25 +90,28 @@ def similarity_sketches(sets: list[np.ndarray], size: int = _COORDINATES) -> np.
 def _signer(size: int):
     @F.arrow_udf("struct<n: long, class_1: long, class_2: long, sketch: binary, bands: array<long>>")
     def sign(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(texts, size)
-        sketches = [similarity_sketches(sets[i:i + 2048]) for i in range(0, len(sets), 2048)]
-        sketch = np.concatenate(sketches) if sketches else np.zeros((0, _COORDINATES), np.uint64)
-        keys = np.zeros((len(sets), BANDS), dtype=np.uint64)
-        for row in range(ROWS):
-            keys = mix(keys + sketch[:, row::ROWS])
-        keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
-        with np.errstate(over="ignore"):
-            sums = [np.array([mix(x ^ np.uint64(salt)).sum(dtype=np.uint64) for x in sets], np.uint64)
-                    for salt in (0, 0x5555555555555555)]
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
-        return pa.StructArray.from_arrays(
-            [pa.array([len(x) for x in sets], pa.int64()), *(pa.array(x.view(np.int64)) for x in sums),
-             pa.array([x.tobytes() for x in (sketch & np.uint64(0xFFFF)).astype(np.uint16)], pa.binary()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64)))],
-            names=["n", "class_1", "class_2", "sketch", "bands"])
+        parts = [_signatures(texts[low:high], size) for low, high in slices(texts)] or [_signatures(texts, size)]
+        return pa.concat_arrays(parts)
     return sign
 
 
+def _signatures(texts: pa.Array, size: int) -> pa.StructArray:
+    sets = shingle_sets(texts, size)
+    sketch = similarity_sketches(sets)
+    keys = np.zeros((len(sets), BANDS), dtype=np.uint64)
+    for row in range(ROWS):
+        keys = mix(keys + sketch[:, row::ROWS])
+    keys = mix(keys + np.arange(BANDS, dtype=np.uint64))
+    sums = [np.array([mix(x ^ np.uint64(salt)).sum(dtype=np.uint64) for x in sets], np.uint64)
+            for salt in (0, 0x5555555555555555)]
+    offsets = np.arange(len(sets) + 1, dtype=np.int32) * BANDS
+    return pa.StructArray.from_arrays(
+        [pa.array([len(x) for x in sets], pa.int64()), *(pa.array(x.view(np.int64)) for x in sums),
+         pa.array([x.tobytes() for x in (sketch & np.uint64(0xFFFF)).astype(np.uint16)], pa.binary()),
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64)))],
+        names=["n", "class_1", "class_2", "sketch", "bands"])
+
+
 @F.arrow_udf(DoubleType())
 def _estimate(left: pa.Array, right: pa.Array) -> pa.Array:
     """The share of equal coordinates of two sketches."""

@@ -11,6 +11,9 @@ from array import array
 from collections.abc import Callable, Sequence
 
 
+_AT_ONCE = 4096
+
+
 class PieceMemory:
     """Ids of pieces as little-endian 32-bit bytes, from a bounded memory.
 
@@ -18,13 +21,16 @@ class PieceMemory:
     pieces come early, so later ones are encoded anew each time they are met.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = 400_000) -> None:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def ids(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
         """The ids of each text, given as its pieces."""
         new = list(set().union(*texts).difference(self._known))
-        found = dict(zip(new, self._encode(new), strict=True)) if new else {}
+        found: dict[str, bytes] = {}
+        for start in range(0, len(new), _AT_ONCE):
+            part = new[start:start + _AT_ONCE]
+            found.update(zip(part, self._encode(part), strict=True))
         if len(self._known) < self._limit:
             self._known.update(found)
             get = self._known.__getitem__

@@ -58,6 +58,7 @@ class PieceCodec:
             steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
         if spec.add_dummy_prefix:
             steps.append(normalizers.Prepend(MARK))
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")  # tasks share the cores of an executor
         self.tokenizer = Tokenizer(model)
         self.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
         strip = [decoders.Strip(" ", 1, 0)] if spec.add_dummy_prefix else []

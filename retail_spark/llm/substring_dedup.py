@@ -132,7 +132,7 @@ def _removals(group: pa.Table, covered: np.ndarray, first: np.ndarray) -> pa.Tab
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id",
-                             text_col: str = "text", chunk_bytes: int = 16 << 20) -> DataFrame:
+                             text_col: str = "text", chunk_bytes: int = 8 << 20) -> DataFrame:
     """Cut every word covered by a window of words that occurs more than once.
 
     Words are separated by blanks, tabs and line ends and compared unchanged.

@@ -54,7 +54,7 @@ def _powers_of(base: int, count: int) -> tuple[np.ndarray, np.ndarray]:
             steps[0] = 1
             pair.append(np.cumprod(steps, dtype=np.uint64))
         known = (pair[0], pair[1])
-        if size <= 1 << 24:
+        if size <= 1 << 22:
             _powers[base] = known
     return known[0][:count], known[1][:count]
 
@@ -97,7 +97,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``limit`` bytes; a longer text is a range of its own."""
     _, bounds = text_bytes(texts)
     low = 0
