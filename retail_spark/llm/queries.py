@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from retail_spark.llm import (decontamination, language_id, license_scan, line_dedup, near_dedup,
                               sentencepiece, substring_dedup, token_store, url_filter, vector_search)
+from retail_spark.llm.sizing import bound_batches
 from retail_spark.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
