@@ -11,7 +11,7 @@ from array import array
 from collections.abc import Callable, Sequence
 
 
-_AT_ONCE = 4096
+_AT_ONCE = 1024
 
 
 class PieceMemory:
@@ -21,7 +21,7 @@ class PieceMemory:
     pieces come early, so later ones are encoded anew each time they are met.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = 250_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = 100_000) -> None:
         self._encode, self._limit, self._known = encode, limit, {}
 
     def ids(self, texts: Sequence[Sequence[str]]) -> list[bytes]:

@@ -125,7 +125,7 @@ def encode(text: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("struct<n_tokens: long, input_ids: array<int>>")
     def apply(texts: pa.Array) -> pa.Array:
-        found = [ids for low, high in slices(texts, 1 << 20)
+        found = [ids for low, high in slices(texts, 1 << 18)
                  for ids in codec(path).encode(texts[low:high].to_pylist())]
         sizes = np.array([len(x) for x in found], dtype=np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)

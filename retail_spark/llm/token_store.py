@@ -77,7 +77,7 @@ def _pack_shards(path: str, end_id: int, shard_ids: int):
 
         for batch in batches:
             texts = batch.column("text")
-            for low, high in slices(texts, 1 << 20):
+            for low, high in slices(texts, 1 << 18):
                 ids = memory.ids([text_pieces(text) for text in texts[low:high].to_pylist()])
                 docs += batch.column("doc_id")[low:high].to_pylist()
                 sizes += [len(x) // 4 + 1 for x in ids]
