@@ -5,7 +5,7 @@ as a new version under an output folder (see ``sources.tables``), never
 overwriting anything. Multi-table jobs materialise their shared
 intermediate (the allocation ledger, each loaded table of a bulk load) as a
 written table and read it back, which cuts the lineage and lets every
-derived output reuse it. With ``resume=True`` a rerun after a stop reuses
+derived output reuse it. With ``run=True`` a rerun after a stop reuses
 the versions already committed and writes only the missing ones, so it
 produces the same store.
 """
@@ -27,7 +27,7 @@ from .plans import pricing as pricing_plans
 from .plans import sales as sales_plans
 from .plans import stock as stock_plans
 from .sources.schema import LOAD_ORDER, TABLES
-from .sources.tables import read_table, read_tables, write_version
+from .sources.tables import latest_version, read_table, read_tables, resumable, write_version
 
 
 def _written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -74,40 +74,43 @@ def write_report(spark: SparkSession, name: str, root: str, out: str, **params)
 
 # Audit ---------------------------------------------------------------------------
 
+@resumable
 def audit_store(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
-                resume: bool = False) -> dict[str, str]:
+                run: str | None = None) -> dict[str, str]:
     """Write the fault rows of every check and the per-table summary."""
     store = read_tables(spark, root, *quality.CHECKED_TABLES)
-    paths = {name: write_version(df, out, name, resume)
+    paths = {name: write_version(df, out, name, run)
              for name, df in quality.audit_details(store, as_of).items()}
     paths["audit_store"] = write_version(quality.audit_store(store, as_of), out, "audit_store",
-                                         resume)
+                                         run)
     return paths
 
 
 # Bulk load -----------------------------------------------------------------------
 
+@resumable
 def bulk_load_store(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
-                    resume: bool = True) -> DataFrame:
+                    run: str | None = None) -> DataFrame:
     """Load every table parents first, quarantining rejected rows, and write
     each loaded table. Children are checked against the loaded parents read
     back from their written version. Returns the per-table counts."""
     store = read_tables(spark, root, *LOAD_ORDER)
 
     def persist(name: str, ok: DataFrame, bad: DataFrame):
-        ok_path = write_version(ok, out, name, resume)
-        bad_path = write_version(bad, out, f"{name}_rejected", resume)
+        ok_path = write_version(ok, out, name, run)
+        bad_path = write_version(bad, out, f"{name}_rejected", run)
         return _written(spark, ok_path, ok), _written(spark, bad_path, bad)
 
     counts, _ = ing.bulk_load_counts(store, as_of, persist)
-    write_version(counts, out, "load_summary", resume)
+    write_version(counts, out, "load_summary", run)
     return counts
 
 
 # Stock -----------------------------------------------------------------------------
 
+@resumable
 def allocate_order_items(spark: SparkSession, root: str, out: str,
-                         resume: bool = False) -> DataFrame:
+                         run: str | None = None) -> DataFrame:
     """Serve the sell requests: write the ledger once, then from it the new
     order lines (appended to the stored ones), the next products version
     with lowered stock, and the rejected requests."""
@@ -117,19 +120,20 @@ def allocate_order_items(spark: SparkSession, root: str, out: str,
                                      t["promotions"], t["order_lines"]).select(
         "request_id", "product_id", "order_id", "quantity", "requested_at", "granted", "price",
         "reason")
-    ledger = _written(spark, write_version(ledger, out, "allocation_ledger", resume), ledger)
+    ledger = _written(spark, write_version(ledger, out, "allocation_ledger", run), ledger)
     write_version(t["order_lines"].unionByName(stock.granted_lines(ledger)), out,
-                  "order_lines", resume)
+                  "order_lines", run)
     after = stock.stock_after_sales(t["products"], ledger)
-    write_version(stock.products_with_stock(t["products"], after), out, "products", resume)
-    write_version(ledger.where(F.col("reason").isNotNull()), out, "rejected_requests", resume)
+    write_version(stock.products_with_stock(t["products"], after), out, "products", run)
+    write_version(ledger.where(F.col("reason").isNotNull()), out, "rejected_requests", run)
     return ledger
 
 
+@resumable
 def process_stock_movements(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
-                            resume: bool = True) -> DataFrame:
+                            run: str | None = None) -> DataFrame:
     """The stock run: inventory, new order lines, next products version and
-    quarantined receipts and requests; restartable with ``resume``."""
+    quarantined receipts and requests; restartable by naming a ``run``."""
     t = read_tables(spark, root, "stock_receipts", "shop_suppliers", "sale_requests",
                     "products", "shop_orders", "promotions", "order_lines")
     summary, ledger, judged = stock.process_stock_movements(
@@ -137,43 +141,48 @@ def process_stock_movements(spark: SparkSession, root: str, out: str, as_of=DEFA
         t["shop_orders"], t["promotions"], t["order_lines"], as_of)
     ledger = ledger.select("request_id", "product_id", "order_id", "quantity", "requested_at",
                            "granted", "price", "reason")
-    ledger = _written(spark, write_version(ledger, out, "request_ledger", resume), ledger)
-    judged = _written(spark, write_version(judged, out, "receipt_ledger", resume), judged)
-    write_version(ing.accepted_inventory(judged), out, "inventory", resume)
-    write_version(judged.where(F.col("reason").isNotNull()), out, "rejected_receipts", resume)
-    write_version(ledger.where(F.col("reason").isNotNull()), out, "rejected_requests", resume)
+    ledger = _written(spark, write_version(ledger, out, "request_ledger", run), ledger)
+    judged = _written(spark, write_version(judged, out, "receipt_ledger", run), judged)
+    write_version(ing.accepted_inventory(judged), out, "inventory", run)
+    write_version(judged.where(F.col("reason").isNotNull()), out, "rejected_receipts", run)
+    write_version(ledger.where(F.col("reason").isNotNull()), out, "rejected_requests", run)
     write_version(t["order_lines"].unionByName(stock.granted_lines(ledger)), out,
-                  "order_lines", resume)
-    summary = _written(spark, write_version(summary, out, "stock_summary", resume), summary)
+                  "order_lines", run)
+    summary = _written(spark, write_version(summary, out, "stock_summary", run), summary)
     write_version(stock.products_with_stock(t["products"], summary, "closing_stock"), out,
-                  "products", resume)
+                  "products", run)
     return summary
 
 
+@resumable
 def receive_inventory(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
-                      resume: bool = False) -> DataFrame:
+                      run: str | None = None) -> DataFrame:
     """Write accepted receipts as the inventory table, the rejected ones
     with their reason, and the next products version with raised stock."""
     t = read_tables(spark, root, "stock_receipts", "shop_suppliers", "products")
     judged = ing.judge_receipts(t["stock_receipts"], t["shop_suppliers"], t["products"], as_of)
-    judged = _written(spark, write_version(judged, out, "receipt_ledger", resume), judged)
-    write_version(ing.accepted_inventory(judged), out, "inventory", resume)
-    write_version(judged.where(F.col("reason").isNotNull()), out, "rejected_receipts", resume)
+    judged = _written(spark, write_version(judged, out, "receipt_ledger", run), judged)
+    write_version(ing.accepted_inventory(judged), out, "inventory", run)
+    write_version(judged.where(F.col("reason").isNotNull()), out, "rejected_receipts", run)
     after = ing.stock_after_receipts(t["products"], judged)
-    write_version(stock.products_with_stock(t["products"], after), out, "products", resume)
+    write_version(stock.products_with_stock(t["products"], after), out, "products", run)
     return judged
 
 
+@resumable
 def add_products(spark: SparkSession, root: str, out: str, requests: DataFrame | None = None,
-                 resume: bool = False) -> DataFrame:
+                 run: str | None = None) -> DataFrame:
     """Append new products with stock 0; writes the next products version,
-    the rejected requests and the last issued key for the next batch."""
+    the rejected requests and the last issued key. The next batch starts
+    after that key, even if the product has been deleted since."""
     t = read_tables(spark, root, "products", "categories")
     reqs = requests if requests is not None else ingest_plans.product_requests(t["products"])
-    res = ing.add_products(reqs, t["products"], t["categories"])
-    write_version(res.table, out, "products", resume)
-    write_version(res.rejected, out, "rejected_products", resume)
-    write_version(res.last_id, out, "product_last_id", resume)
+    issued = latest_version(spark, out, "product_last_id")
+    last = spark.read.parquet(issued).agg(F.max("last_id")).scalar() if issued else F.lit(0)
+    res = ing.add_products(reqs, t["products"], t["categories"], last)
+    write_version(res.table, out, "products", run)
+    write_version(res.rejected, out, "rejected_products", run)
+    write_version(res.last_id, out, "product_last_id", run)
     return ing.add_products_report(res)
 
 
@@ -187,8 +196,9 @@ _DATE_UPDATES = {
 }
 
 
+@resumable
 def apply_date_updates(spark: SparkSession, root: str, out: str, target: str,
-                       as_of=DEFAULT_AS_OF, resume: bool = False) -> str:
+                       as_of=DEFAULT_AS_OF, run: str | None = None) -> str:
     """Write the next version of a table after its logged date updates
     (customer, employee, orders, inventory or promotion)."""
     log = read_table(spark, root, "row_changes")
@@ -196,9 +206,9 @@ def apply_date_updates(spark: SparkSession, root: str, out: str, target: str,
         applied = ch.apply_promotion_date_updates(log, read_table(spark, root, "promotions"),
                                                   as_of)
         write_version(ch.rejected_promotion_updates(applied), out, "rejected_promotion_updates",
-                      resume)
+                      run)
         return write_version(applied.select(*TABLES["promotions"].columns), out, "promotions",
-                             resume)
+                             run)
     name, column = _DATE_UPDATES[target]
     table = read_table(spark, root, name)
     if target == "inventory":
@@ -206,11 +216,12 @@ def apply_date_updates(spark: SparkSession, root: str, out: str, target: str,
     spec = TABLES[name]
     nxt = ch.apply_date_updates(table, ch.log_entries(log, "update", target), column, spec.key,
                                 as_of)
-    return write_version(nxt.select(*spec.columns), out, name, resume)
+    return write_version(nxt.select(*spec.columns), out, name, run)
 
 
+@resumable
 def update_by_key(spark: SparkSession, root: str, out: str, target: str = "product",
-                  resume: bool = False) -> DataFrame:
+                  run: str | None = None) -> DataFrame:
     """Apply logged updates by key to a table without a write rule; writes
     the next version and the rejected entries."""
     from .sources.schema import TARGET_TABLES
@@ -219,32 +230,34 @@ def update_by_key(spark: SparkSession, root: str, out: str, target: str = "produ
     table = read_table(spark, root, name)
     judged = ch.judge_updates(log, target, table)
     judged = _written(spark, write_version(judged.drop("after", "set_columns"), out,
-                                           f"{name}_update_outcomes", resume), judged.drop(
+                                           f"{name}_update_outcomes", run), judged.drop(
         "after", "set_columns"))
     accepted = ch.log_entries(log, "update", target).join(
         judged.where(F.col("applied")).select("change_id"), "change_id", "left_semi")
-    write_version(ch.apply_set_columns(table, accepted, target), out, name, resume)
+    write_version(ch.apply_set_columns(table, accepted, target), out, name, run)
     write_version(judged.where(F.col("reason").isNotNull()), out, f"rejected_{name}_updates",
-                  resume)
+                  run)
     return judged
 
 
-def delete_by_key(spark: SparkSession, root: str, out: str, resume: bool = False) -> DataFrame:
+@resumable
+def delete_by_key(spark: SparkSession, root: str, out: str, run: str | None = None) -> DataFrame:
     """Apply logged deletes; writes the next version of every table.
     Product stock is left as it is."""
     from .sources.schema import TARGET_TABLES
     log = read_table(spark, root, "row_changes")
     store = read_tables(spark, root, *change_plans.STORE_TABLES)
     judged = ch.check_delete_blocked(log, store)
-    judged = _written(spark, write_version(judged, out, "delete_outcomes", resume), judged)
+    judged = _written(spark, write_version(judged, out, "delete_outcomes", run), judged)
     for target, name in TARGET_TABLES.items():
         write_version(ch.remove_deleted(store[name], log, store, target, judged), out, name,
-                      resume)
+                      run)
     return ch.delete_by_key(log, store)
 
 
+@resumable
 def apply_change_log(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
-                     resume: bool = True, all_columns: bool = False) -> DataFrame:
+                     run: str | None = None, all_columns: bool = False) -> DataFrame:
     """Replay the whole log and write the next version of every table. With
     ``all_columns`` the tables with a date write rule also take the other
     columns their updates set."""
@@ -252,12 +265,13 @@ def apply_change_log(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_
     nxt, summary = replay.apply_change_log(read_table(spark, root, "row_changes"), store, as_of,
                                            all_columns=all_columns)
     for name in change_plans.STORE_TABLES:
-        write_version(nxt[name], out, name, resume)
+        write_version(nxt[name], out, name, run)
     return summary
 
 
+@resumable
 def ingest(spark: SparkSession, root: str, out: str, target: str, as_of=DEFAULT_AS_OF,
-           resume: bool = False) -> DataFrame:
+           run: str | None = None) -> DataFrame:
     """Insert the logged rows of one target (customer, employee, orders,
     promotion or supplier); writes the next table version and the rejects."""
     from .sources.schema import TARGET_TABLES
@@ -275,6 +289,6 @@ def ingest(spark: SparkSession, root: str, out: str, target: str, as_of=DEFAULT_
         res = ing.ingest_promotions(t["row_changes"], t[name], t["products"], as_of)
     else:
         res = ing.ingest_from_log(t["row_changes"], "supplier", t[name], as_of)
-    write_version(res.table, out, name, resume)
-    write_version(res.rejected, out, f"rejected_{name}", resume)
+    write_version(res.table, out, name, run)
+    write_version(res.rejected, out, f"rejected_{name}", run)
     return res.accepted

@@ -264,31 +264,27 @@ def weekly_units(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def product_demand_forecast(products: DataFrame, lines: DataFrame, orders: DataFrame,
-                            as_of=DEFAULT_AS_OF, weeks: int = 8, alpha: float = 0.4
-                            ) -> DataFrame:
+                            as_of=DEFAULT_AS_OF, alpha: float = 0.4) -> DataFrame:
     """Next week's units per product by exponential smoothing of weekly units.
 
-    The history is the ``weeks`` whole weeks before the week of ``as_of``;
-    weeks without sales count as 0. The forecast is the exponentially
-    weighted mean with weight ``alpha`` on the latest week. Work is one
-    aggregate per (product, week) and a grid of products by a fixed number
-    of weeks, so it grows with the catalogue, not with a hot product.
+    The history is every whole week from the first order on to the week
+    before that of ``as_of``; weeks without sales count as 0. The forecast is
+    the exponentially weighted mean with weight ``alpha`` on the latest week.
+    Weeks without sales add nothing to the sums, so one aggregate over the
+    sold weeks is enough, whatever the length of the history.
     """
     day = as_date(as_of)
     this_week = F.date_trunc("week", day).cast("date")
-    hist = weekly_units(lines, orders)
-    grid = products.select("product_id", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k")) \
-        .withColumn("week", F.date_sub(this_week, F.col("k") * 7))
-    weights = [(1 - alpha) ** (k - 1) * alpha for k in range(1, weeks + 1)]
-    norm = sum(weights)
-    w = F.pow(F.lit(1 - alpha), F.col("k") - 1) * F.lit(alpha / norm)
-    return (grid.join(hist, ["product_id", "week"], "left")
-            .withColumn("units", F.coalesce("units", F.lit(0).cast("long")))
-            .groupBy("product_id")
-            .agg(F.sum(F.col("units") * w).alias("forecast_units"),
-                 F.avg("units").alias("mean_weekly_units"),
-                 F.max(F.when(F.col("k") == 1, F.col("units"))).alias("last_week_units"))
+    age = F.datediff(this_week, "week") / 7
+    sold = weekly_units(lines, orders).withColumn("age", age).where("age >= 1")
+    weeks = sold.agg(F.max("age")).scalar()
+    zero = F.lit(0).cast("long")
+    sums = sold.groupBy("product_id").agg(
+        F.sum(F.col("units") * F.pow(F.lit(1 - alpha), F.col("age") - 1) * alpha).alias("weighted"),
+        F.sum("units").alias("total"), F.sum(F.when(F.col("age") == 1, F.col("units"))).alias("last"))
+    share = F.lit(1.0) - F.pow(F.lit(1 - alpha), weeks)
+    return (products.select("product_id").join(sums, "product_id", "left")
             .select("product_id", F.date_add(this_week, 7).alias("forecast_week"),
-                    F.round("forecast_units", 2).alias("forecast_units"),
-                    F.round("mean_weekly_units", 2).alias("mean_weekly_units"),
-                    "last_week_units"))
+                    F.round(F.coalesce(F.col("weighted") / share, F.lit(0.0)), 2).alias("forecast_units"),
+                    F.round(F.coalesce(F.col("total") / weeks, F.lit(0.0)), 2).alias("mean_weekly_units"),
+                    F.coalesce("last", zero).alias("last_week_units")))

@@ -273,8 +273,10 @@ def stock_after_receipts(products: DataFrame, judged: DataFrame) -> DataFrame:
 
 # New catalogue products ------------------------------------------------------
 
-def add_products(requests: DataFrame, products: DataFrame, categories: DataFrame) -> Result:
-    """New products with stock 0, keyed after the largest product_id.
+def add_products(requests: DataFrame, products: DataFrame, categories: DataFrame,
+                 last_issued: Column | None = None) -> Result:
+    """New products with stock 0, keyed after the largest product_id and after
+    ``last_issued``, the last key of an earlier batch.
 
     Each request row carries the product's fields and a ``source_id``; the
     first failing reason wins: CATEGORY_NOT_FOUND (NULL or unknown),
@@ -288,12 +290,13 @@ def add_products(requests: DataFrame, products: DataFrame, categories: DataFrame
         ("NULL_VALUE", null_fault(spec, ["product_name", "description", "price", "image_url"])),
         ("TOO_LONG", length_fault(spec, ["product_name", "description", "brand", "unit"]))])
     judged = rows.withColumn("reason", reason).drop("_c")
+    issued = F.coalesce(last_issued, F.lit(0)).cast("long") if last_issued is not None else F.lit(0).cast("long")
     accepted = consecutive_ids(
         judged.where(F.col("reason").isNull()).drop("product_id")
         .withColumn("stock_quantity", F.lit(0).cast("long")),
-        "source_id", last_key(products, "product_id"), "product_id")
+        "source_id", F.greatest(last_key(products, "product_id"), issued), "product_id")
     table = products.unionByName(accepted.select(*spec.columns))
-    last = table.agg(F.max("product_id").alias("last_id"))
+    last = table.agg(F.greatest(F.max("product_id"), issued).alias("last_id"))
     return Result(table, accepted, judged.where(F.col("reason").isNotNull()), last)
 
 

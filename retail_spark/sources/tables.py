@@ -6,15 +6,16 @@ types drift fails loudly instead of being silently re-inferred.
 
 Writes never overwrite: each write goes to a fresh numbered version folder
 ``<out>/<table>/v<n>``, which only counts once Spark has committed it (the
-``_SUCCESS`` marker). A rerun after a stop can resume by reusing committed
-versions and writing the missing ones; a half-written folder from a stopped
-run is simply ignored.
+``_SUCCESS`` marker). A job started again under the name of an unfinished run
+keeps the versions which that run committed and writes the missing ones; a
+half-written folder from a stopped run is simply ignored.
 """
 
 from __future__ import annotations
 
-import os
 import re
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,27 +26,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_READS: dict[tuple, DataFrame] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of the folder ``root``, read with its declared schema.
-
-    Within one Spark application a table whose path has not been modified
-    since it was last read is returned as the same DataFrame, so its files
-    are listed once, not once per query; a rewritten or appended table has
-    a new modification time and is listed again.
-    """
-    path = table_path(root, name)
-    fs, jpath = _hadoop_fs(spark, path)
-    stamp = fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
-    key = (spark.sparkContext.applicationId, path, stamp)
-    df = _READS.get(key)
-    if df is None:
-        df = spark.read.schema(schema_of(name)).parquet(path)
-        if stamp is not None:
-            _READS[key] = df
-    return df
+    """One table of the folder ``root``, read with its declared schema."""
+    return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFrame]:
@@ -55,22 +38,15 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
 _VERSION = re.compile(r"^v(\d+)$")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _list_versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
-    """(number, committed) of each version folder under ``folder``."""
+def _list_versions(spark: SparkSession, folder: str, marked: bool = True) -> list[tuple[int, bool]]:
+    """(number, committed) of each version folder under ``folder``; without
+    ``marked`` every folder counts as committed."""
     fs, jpath = _hadoop_fs(spark, folder)
     if not fs.exists(jpath):
         return []
@@ -78,7 +54,7 @@ def _list_versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
     for status in fs.listStatus(jpath):
         m = _VERSION.match(status.getPath().getName())
         if m and status.isDirectory():
-            committed = fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            committed = not marked or fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
                 status.getPath(), "_SUCCESS"))
             out.append((int(m.group(1)), committed))
     return sorted(out)
@@ -91,39 +67,52 @@ def latest_version(spark: SparkSession, out_root: str, name: str) -> str | None:
     return f"{folder}/v{done[-1]}" if done else None
 
 
-def write_version(df: DataFrame, out_root: str, name: str, resume: bool = False) -> str:
+def write_version(df: DataFrame, out_root: str, name: str, run: str | None = None) -> str:
     """Write ``df`` as the next version of table ``name`` under ``out_root``.
 
-    With ``resume`` a committed version is reused instead of written again,
-    which makes a multi-table job restartable. Returns the version's path.
+    Within an unfinished ``run`` (see :func:`resumable`) a version that the same
+    run has committed is reused instead of written again. Returns the path.
     """
     spark = df.sparkSession
-    if resume:
-        found = latest_version(spark, out_root, name)
-        if found:
-            return found
     folder = f"{out_root.rstrip('/')}/{name}"
+    done = _list_versions(spark, f"{_run_folder(out_root, run)}/{name}", marked=False) if run else []
+    if done:
+        return f"{folder}/v{done[-1][0]}"
     versions = _list_versions(spark, folder)
-    nxt = (versions[-1][0] + 1) if versions else 1
-    path = f"{folder}/v{nxt}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    number = versions[-1][0] + 1 if versions else 1
+    df.write.mode("errorifexists").parquet(f"{folder}/v{number}")
+    if run:
+        _make_folder(spark, f"{_run_folder(out_root, run)}/{name}/v{number}")
+    return f"{folder}/v{number}"
 
 
-def read_version(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.read.schema(schema_of(name)).parquet(path) if _known(name) else \
-        spark.read.parquet(path)
+def _run_folder(out_root: str, run: str) -> str:
+    return f"{out_root.rstrip('/')}/_runs/{run}"
 
 
-def _known(name: str) -> bool:
-    try:
-        schema_of(name)
-        return True
-    except KeyError:
-        return False
+def _make_folder(spark: SparkSession, path: str) -> None:
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.mkdirs(jpath)
 
 
-def ensure_folder(path: str) -> None:
-    local = _local(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
+def resumable(job: Callable) -> Callable:
+    """Let a job ``(spark, root, out, ..., run=None)`` continue after a stop.
+
+    A caller that names a run can start the job again under the same name: the
+    tables that the stopped run has written are kept, the others are written.
+    When the job ends, the run is closed, and its name is refused from then on,
+    so new input never gets the tables of an earlier run. Without a name every
+    table is written anew.
+    """
+    @wraps(job)
+    def started(spark: SparkSession, root: str, out: str, *args, run: str | None = None, **options):
+        if run is None:
+            return job(spark, root, out, *args, **options)
+        closed = f"{_run_folder(out, run)}/_COMPLETE"
+        fs, jpath = _hadoop_fs(spark, closed)
+        if fs.exists(jpath):
+            raise ValueError(f"run {run!r} is complete; name a new run for new input")
+        result = job(spark, root, out, *args, run=run, **options)
+        _make_folder(spark, closed)
+        return result
+    return started

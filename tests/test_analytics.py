@@ -155,6 +155,18 @@ def test_segments_and_forecast_cover_every_row(spark):
     assert fc.count() == n_p and fc.where(F.col("forecast_units") < 0).count() == 0
 
 
+def test_forecast_uses_the_whole_history(spark):
+    # Made-up sales for the test: 10 units twenty weeks ago, 4 units last week.
+    products = spark.createDataFrame([(1,), (2,)], "product_id long")
+    orders = spark.sql("SELECT 1L AS order_id, DATE'2025-03-24' - INTERVAL 140 DAY AS order_date "
+                       "UNION ALL SELECT 2L, DATE'2025-03-17'")
+    lines = spark.createDataFrame([(1, 1, 10), (1, 2, 4)], "product_id long, order_id long, quantity long")
+    got = {r.product_id: r for r in analytics.product_demand_forecast(products, lines, orders, "2025-03-27").collect()}
+    want = 0.4 * (4 + 10 * 0.6 ** 19) / (1 - 0.6 ** 20)
+    assert (got[1].forecast_units, got[1].mean_weekly_units, got[1].last_week_units) == (round(want, 2), 0.7, 4)
+    assert (got[2].forecast_units, got[2].last_week_units) == (0.0, 0)
+
+
 def test_reorder_suggestions(spark):
     root = folder("odd")
     rows = plans.reorder_suggestions(spark, root).collect()

@@ -34,6 +34,14 @@ def test_consecutive_ids_have_no_gaps(spark):
         assert [n for _, n in mine] == list(range(start + 1, start + 1 + len(mine)))
 
 
+def test_keys_are_unique_when_rows_carry_other_columns(spark, scratch_dir):
+    rows = spark.range(400_000).selectExpr("id * 31 % 400009 AS k", "repeat(cast(id AS string), 5) AS note")
+    consecutive_ids(rows, "k", 100, "new").write.parquet(f"{scratch_dir}/keys")
+    got = spark.read.parquet(f"{scratch_dir}/keys").selectExpr(
+        "count(DISTINCT new)", "min(new)", "max(new)").first()
+    assert tuple(got) == (400_000, 101, 400_100)
+
+
 def test_insert_rows_reasons_and_keys(spark):
     root = folder("odd")
     rows = plans.insert_rows(spark, root).collect()

@@ -1,14 +1,16 @@
 """Write jobs: versions are written, never overwritten, read back equal to
-the queries, and a rerun with resume gives the same store."""
+the queries, and a stopped run continues to the same store."""
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from retail_spark import jobs
 from retail_spark.plans import ingest as ingest_plans
 from retail_spark.plans import sales as sales_plans
-from retail_spark.sources.tables import latest_version
+from retail_spark.sources.tables import latest_version, read_table
 from conftest import folder, rows_of
 
 
@@ -20,13 +22,53 @@ def test_report_is_written_as_a_table(spark, scratch_dir):
     assert again != path and again.endswith("v2")
 
 
-def test_bulk_load_restarts_to_the_same_store(spark, scratch_dir):
+def test_bulk_load_continues_an_unfinished_run_only(spark, scratch_dir, monkeypatch):
+    root = folder("odd")
+    want = rows_of(ingest_plans.bulk_load_store(spark, root))
+    write = jobs.write_version
+
+    def stop_at_lines(df, out, name, run=None):
+        if name == "order_lines":
+            raise RuntimeError("stopped")
+        return write(df, out, name, run)
+
+    monkeypatch.setattr(jobs, "write_version", stop_at_lines)
+    with pytest.raises(RuntimeError):
+        jobs.bulk_load_store(spark, root, scratch_dir, run="monday")
+    monkeypatch.setattr(jobs, "write_version", write)
+    assert rows_of(jobs.bulk_load_store(spark, root, scratch_dir, run="monday")) == want
+    assert latest_version(spark, scratch_dir, "products").endswith("v1")
+    with pytest.raises(ValueError):
+        jobs.bulk_load_store(spark, root, scratch_dir, run="monday")
+
+
+def test_second_load_takes_the_new_input(spark, scratch_dir):
+    jobs.bulk_load_store(spark, folder("odd"), scratch_dir)
+    root = folder("sf0.001")
+    assert rows_of(jobs.bulk_load_store(spark, root, scratch_dir)) == rows_of(
+        ingest_plans.bulk_load_store(spark, root))
+
+
+def test_new_products_never_take_an_issued_key(spark, scratch_dir):
     root = folder("odd")
-    first = rows_of(jobs.bulk_load_store(spark, root, scratch_dir))
-    assert first == rows_of(ingest_plans.bulk_load_store(spark, root))
-    second = rows_of(jobs.bulk_load_store(spark, root, scratch_dir, resume=True))
-    assert first == second
-    assert latest_version(spark, scratch_dir, "order_lines").endswith("v1")
+    jobs.add_products(spark, root, scratch_dir)
+    path = latest_version(spark, scratch_dir, "products")
+    products = spark.read.parquet(path)
+    assert products.count() - products.select("product_id").distinct().count() == (
+        lambda t: t.count() - t.select("product_id").distinct().count())(
+            spark.read.parquet(os.path.join(root, "products.parquet")))
+    last = products.agg(F.max("product_id")).first()[0]
+    report = jobs.add_products(spark, root, scratch_dir)
+    assert report.agg(F.min("new_product_id")).first()[0] == last + 1
+
+
+def test_reads_files_added_to_a_subfolder(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "categories.parquet")
+    table = spark.read.parquet(os.path.join(folder("odd"), "categories.parquet"))
+    table.write.parquet(os.path.join(path, "day=1"))
+    count = read_table(spark, scratch_dir, "categories").count()
+    table.write.mode("append").parquet(os.path.join(path, "day=1"))
+    assert read_table(spark, scratch_dir, "categories").count() == 2 * count
 
 
 def test_allocation_writes_lines_stock_and_rejects(spark, scratch_dir):
