@@ -8,6 +8,7 @@ hash of any word, or of any run of words, one subtraction and one product.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -97,8 +98,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can do so.
+    Python workers live for many tasks and share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``limit`` bytes; a longer text is a range of its own."""
+    """Row ranges of about ``limit`` bytes; a longer text is a range of its own.
+    After the last one, memory that the work on them has freed is released."""
     _, bounds = text_bytes(texts)
     low = 0
     while low < len(texts):
@@ -106,6 +117,7 @@ def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
         high = min(max(high, low + 1), len(texts))
         yield low, high
         low = high
+    release_memory()
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray = UNSPACED, fold_case: bool = False) -> Words:
