@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -35,9 +37,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the folder named by
-    ``spark.checkpoint.dir``. Jobs that iterate cut their lineage there."""
+    ``spark.checkpoint.dir``. Jobs that iterate cut their lineage there.
+
+    Where none is named, a session on a single machine gets a scratch folder;
+    on a cluster the folder has to be shared storage, so it must be named.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+        configured = tempfile.mkdtemp(prefix="retail-spark-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
