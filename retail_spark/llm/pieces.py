@@ -14,6 +14,15 @@ from collections.abc import Callable, Sequence
 _AT_ONCE = 1024
 
 
+class _Known(dict):
+    """Remembered pieces, with those of the current texts to fall back on."""
+
+    passing: dict[str, bytes]
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.passing[piece]
+
+
 class PieceMemory:
     """Ids of pieces as little-endian 32-bit bytes, from a bounded memory.
 
@@ -22,7 +31,7 @@ class PieceMemory:
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], limit: int = 100_000) -> None:
-        self._encode, self._limit, self._known = encode, limit, {}
+        self._encode, self._limit, self._known = encode, limit, _Known()
 
     def ids(self, texts: Sequence[Sequence[str]]) -> list[bytes]:
         """The ids of each text, given as its pieces."""
@@ -33,10 +42,8 @@ class PieceMemory:
             found.update(zip(part, self._encode(part), strict=True))
         if len(self._known) < self._limit:
             self._known.update(found)
-            get = self._known.__getitem__
-        else:
-            found.update((piece, self._known[piece]) for piece in set().union(*texts).difference(found))
-            get = found.__getitem__
+        self._known.passing = found
+        get = self._known.__getitem__
         return [b"".join(map(get, pieces)) for pieces in texts]
 
 

@@ -46,7 +46,7 @@ def _encoder(path: str) -> tuple[PieceMemory, int]:
     def encode(pieces: list[str]) -> list[bytes]:
         return [packed(e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceMemory(encode), levels
+    return PieceMemory(encode, limit=1_000_000), levels
 
 
 def text_pieces(text: str | None) -> list[str]:
@@ -77,7 +77,7 @@ def _pack_shards(path: str, end_id: int, shard_ids: int):
 
         for batch in batches:
             texts = batch.column("text")
-            for low, high in slices(texts, 1 << 18):
+            for low, high in slices(texts):
                 ids = memory.ids([text_pieces(text) for text in texts[low:high].to_pylist()])
                 docs += batch.column("doc_id")[low:high].to_pylist()
                 sizes += [len(x) // 4 + 1 for x in ids]
