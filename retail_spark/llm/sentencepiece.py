@@ -11,7 +11,6 @@ result always equals SentencePiece's.
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
-from retail_spark.llm.pieces import PieceMemory, packed
+from retail_spark.llm.pieces import Cutter, PieceMemory
 from retail_spark.llm.textbytes import slices
 
 MARK = "▁"
@@ -57,40 +56,38 @@ class PieceCodec:
         if spec.remove_extra_whitespaces:
             steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
         if spec.add_dummy_prefix:
-            steps.append(normalizers.Prepend(MARK))
+            steps.append(normalizers.Prepend(" "))
         os.environ.setdefault("RAYON_NUM_THREADS", "2")  # tasks share the cores of an executor
         self.tokenizer = Tokenizer(model)
-        self.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
+        self.normalizer = normalizers.Sequence(steps)
         strip = [decoders.Strip(" ", 1, 0)] if spec.add_dummy_prefix else []
         self.tokenizer.decoder = decoders.Sequence(
             [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
         joined = [p.piece for p in proto.pieces if p.type != _CONTROL and len(p.piece) > 1]
-        self.cuts = self._cuts(joined)
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self.reference = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.corrected = 0
-        self.memory = PieceMemory(self._encode_new)
+        self.memory = PieceMemory(self._encode_new, self._cutter(joined))
 
     @staticmethod
-    def _cuts(joined: list[str]) -> re.Pattern:
-        """Where text can be cut: before marks, and around line ends, unless a
-        piece of the model spans such a place."""
+    def _cutter(joined: list[str]) -> Cutter | None:
+        """Cut text before blanks, and around line ends, unless a piece of the
+        model spans such a place. Marks in the text itself read as blanks."""
         if any(MARK in piece.lstrip(MARK) for piece in joined):
-            return re.compile(r".+", re.DOTALL)
-        if any("\n" in piece for piece in joined):
-            return re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-        return re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+")
-
-    def _encode_new(self, pieces: list[str]) -> list[bytes]:
-        ours = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        theirs = self.reference.encode([p.replace(MARK, " ") for p in pieces], num_threads=1)
+            return None
+        return Cutter(" ", MARK, "" if any("\n" in piece for piece in joined) else "\n")
+
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
+        marked = [piece.replace(" ", MARK) for piece in pieces]
+        ours = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        theirs = self.reference.encode([piece.replace(MARK, " ") for piece in marked], num_threads=1)
         self.corrected += sum(a != b for a, b in zip(ours, theirs, strict=True))
-        return [packed(ids) for ids in theirs]
+        return theirs
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text."""
-        cut = [self.cuts.findall(self.normalizer.normalize_str(text)) if text else [] for text in texts]
-        return [np.frombuffer(ids, "<u4").astype(np.int32) for ids in self.memory.ids(cut)]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each text has."""
+        plain = [self.normalizer.normalize_str(text) if text else "" for text in texts.to_pylist()]
+        return self.memory.ids(pa.array(plain, pa.large_string()))
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The text of every list of ids."""
@@ -125,11 +122,10 @@ def encode(text: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("struct<n_tokens: long, input_ids: array<int>>")
     def apply(texts: pa.Array) -> pa.Array:
-        found = [ids for low, high in slices(texts, 1 << 18)
-                 for ids in codec(path).encode(texts[low:high].to_pylist())]
-        sizes = np.array([len(x) for x in found], dtype=np.int64)
+        found = [codec(path).encode(texts[low:high]) for low, high in slices(texts)]
+        values = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
+        sizes = np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in found)])
         offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        values = np.concatenate(found) if found else np.zeros(0, np.int32)
         return pa.StructArray.from_arrays(
             [pa.array(sizes), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
             names=["n_tokens", "input_ids"])

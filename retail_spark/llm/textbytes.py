@@ -120,6 +120,14 @@ def slices(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
     release_memory()
 
 
+def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """One 64-bit hash per range of bytes; ``fold_case`` hashes A-Z as a-z."""
+    powers, inverse = _powers_of(_WORD_BASE, len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((_FOLDED_CODES if fold_case else _CODES)[data] * powers[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray = UNSPACED, fold_case: bool = False) -> Words:
     """Find and hash all words; ``fold_case`` hashes A-Z as a-z."""
     data, bounds = text_bytes(texts)
@@ -133,11 +141,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = UNSPACED, fold_case: b
     after[:-1] = inside[1:]
     after[bounds[1:][bounds[1:] > 0] - 1] = False
     end = np.flatnonzero(inside & ~after) + 1
-    powers, inverse = _powers_of(_WORD_BASE, size + 1)
-    sums = np.zeros(size + 1, dtype=np.uint64)
-    np.cumsum((_FOLDED_CODES if fold_case else _CODES)[data] * powers[:size], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start])
-    return Words(data, start, end, np.searchsorted(start, bounds), hashes)
+    return Words(data, start, end, np.searchsorted(start, bounds), range_hashes(data, start, end, fold_case))
 
 
 def run_hashes(hashes: np.ndarray, length: int, which: int = 0) -> np.ndarray:

@@ -10,7 +10,6 @@ without unpacking it.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from retail_spark.llm.pieces import PieceMemory, packed
+from retail_spark.llm.pieces import Cutter, PieceMemory
 from retail_spark.llm.sizing import parts_for
 from retail_spark.llm.textbytes import slices
 from retail_spark.llm.wavelet import WaveletMatrix
 
 _SHARDS = "shard long, n_ids long, doc_ids array<long>, sizes array<long>, matrix binary"
-_PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-_OTHER_BLANK = re.compile(r"[^\S \n]")
+#: Byte-level BPE never merges a word with white space after it, but it reads
+#: runs of mixed white space together, so those are not cut.
+_CUTTER = Cutter(" \n", [char for char in map(chr, range(0x3001)) if char.isspace() and char not in " \n"])
 
 
 def default_tokenizer_path() -> str:
@@ -43,19 +43,10 @@ def _encoder(path: str) -> tuple[PieceMemory, int]:
     tokenizer = Tokenizer.from_file(path)
     levels = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [packed(e.ids) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceMemory(encode, limit=1_000_000), levels
-
-
-def text_pieces(text: str | None) -> list[str]:
-    """Cut a text before the blanks between words, where byte-level BPE never
-    merges. A text with other kinds of white space stays whole, because runs
-    of mixed white space are tokenized together."""
-    if not text:
-        return []
-    return [text] if _OTHER_BLANK.search(text) else _PIECE.findall(text)
+    return PieceMemory(encode, _CUTTER), levels
 
 
 def _pack_shards(path: str, end_id: int, shard_ids: int):
@@ -63,7 +54,6 @@ def _pack_shards(path: str, end_id: int, shard_ids: int):
         memory, levels = _encoder(path)
         number = TaskContext.get().partitionId() << 32
         kind = np.uint16 if levels <= 16 else np.uint32
-        end = packed([end_id])
         docs: list[int | None] = []
         sizes: list[int] = []
         parts: list[np.ndarray] = []
@@ -78,10 +68,10 @@ def _pack_shards(path: str, end_id: int, shard_ids: int):
         for batch in batches:
             texts = batch.column("text")
             for low, high in slices(texts):
-                ids = memory.ids([text_pieces(text) for text in texts[low:high].to_pylist()])
+                ids, counts = memory.ids(texts[low:high])
                 docs += batch.column("doc_id")[low:high].to_pylist()
-                sizes += [len(x) // 4 + 1 for x in ids]
-                parts.append(np.frombuffer(b"".join(x + end for x in ids), "<u4").astype(kind))
+                sizes += (counts + 1).tolist()
+                parts.append(np.insert(ids, np.cumsum(counts), end_id).astype(kind))
                 if sum(map(len, parts)) >= shard_ids:
                     yield shard()
                     number += 1

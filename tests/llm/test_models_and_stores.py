@@ -1,6 +1,7 @@
 """Round trips, held-out accuracy and exactness of tokens, languages, URLs and vectors."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,23 @@ def test_token_store_round_trip(spark, scratch_dir):
         start += size
 
 
+def test_remembered_pieces_equal_whole_texts():
+    rng = random.Random(5)
+    parts = [" ", "  ", "\n", "\t", "\r", "\u3000", "\xa0", "\u2003", "▁", "a", "B", "é", "漢", "🙂", "'s", "1", "x y"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(2000)] + ODD
+    model = SentencePieceProcessor(model_file=sentencepiece.default_model_path())
+    tokenizer = Tokenizer.from_file(token_store.default_tokenizer_path())
+    encoder, _ = token_store._encoder(token_store.default_tokenizer_path())
+    for encode, whole in [
+            (sentencepiece.codec(sentencepiece.default_model_path()).encode, model.encode),
+            (encoder.ids, lambda text: tokenizer.encode(text, add_special_tokens=False).ids)]:
+        for _ in range(2):  # the second time, all pieces are known
+            ids, counts = encode(pa.array(texts, pa.string()))
+            found = np.split(ids, np.cumsum(counts)[:-1])
+            assert [x.tolist() for x in found] == [whole(text or "") for text in texts]
+    assert encoder.ids(pa.array([], pa.string()))[1].size == 0
+
+
 def test_pieces_equal_sentencepiece_and_decode(spark):
     docs = table(spark, list(enumerate(ODD))).select("doc_id", "text", sentencepiece.encode(F.col("text")).alias("e"))
     rows = docs.withColumn("back", sentencepiece.decode(F.col("e.input_ids"))).orderBy("doc_id").collect()
