@@ -58,16 +58,6 @@ def new_value(column: str) -> Column:
     return F.when(sets(column), F.col(f"after.{column}"))
 
 
-def target_key_columns(target: str) -> tuple[str, ...]:
-    return TABLES[TARGET_TABLES[target]].key
-
-
-def _entry_key_condition(entries: DataFrame, table: DataFrame, key: tuple[str, ...]
-                         ) -> list[Column]:
-    logged = ("key_1", "key_2")[:len(key)]
-    return [entries[k] == table[c] for k, c in zip(logged, key)]
-
-
 # Insert images ---------------------------------------------------------------
 
 def conform_images(entries: DataFrame, table: str) -> DataFrame:
@@ -248,9 +238,7 @@ def apply_all_columns(changes: DataFrame, rows: DataFrame, target: str, as_of) -
     per key. Dates still follow the rule and are clamped. Returns ``rows``
     with the new values and ``changed``.
     """
-    name = TARGET_TABLES[target]
-    spec = TABLES[name]
-    logged = ("key_1", "key_2")[:len(spec.key)]
+    spec = TABLES[TARGET_TABLES[target]]
     entries = log_entries(changes, "update", target)
     dates = DATE_RULE_COLUMNS[target]
     others = [c for c in spec.columns if c in AFTER_FIELDS and c not in spec.key
@@ -260,24 +248,44 @@ def apply_all_columns(changes: DataFrame, rows: DataFrame, target: str, as_of) -
     else:
         base = rows.dropDuplicates(["receipt_id"]) if target == "inventory" else rows
         dated = apply_date_updates(base, entries, dates[0], spec.key, as_of)
+    return apply_last_values(dated, entries, target, others)
+
+
+def apply_last_values(rows: DataFrame, entries: DataFrame, target: str,
+                      columns: list[str]) -> DataFrame:
+    """``rows`` after entries that set some of ``columns``: each column takes
+    the value of the last entry in log order that sets it, NULL included.
+    Adds ``changed``, or extends it where ``rows`` carry it already."""
+    spec = TABLES[TARGET_TABLES[target]]
+    logged = ("key_1", "key_2")[:len(spec.key)]
     last = (entries.groupBy(*logged)
             .agg(*[F.max(F.when(sets(c), F.struct(F.col("change_id"),
                                                   F.col(f"after.{c}").alias("v"))))
-                   .alias(f"_last_{c}") for c in others])
+                   .alias(f"_last_{c}") for c in columns])
             .select(*[F.col(k).alias(c) for k, c in zip(logged, spec.key)],
-                    *[f"_last_{c}" for c in others]))
-    joined = dated.join(last, list(spec.key), "left")
+                    *[f"_last_{c}" for c in columns]))
+    joined = rows.join(last, list(spec.key), "left")
     touched = [F.col(f"_last_{c}").isNotNull()
-               & ~F.col(f"_last_{c}.v").eqNullSafe(F.col(c)) for c in others]
-    changed = reduce(lambda a, b: a | b, touched, F.col("changed"))
+               & ~F.col(f"_last_{c}.v").eqNullSafe(F.col(c)) for c in columns]
+    changed = reduce(lambda a, b: a | b, touched,
+                     F.col("changed") if "changed" in rows.columns else F.lit(False))
     out = [F.when(F.col(f"_last_{c}").isNotNull(), F.col(f"_last_{c}.v").cast(f.dataType))
-           .otherwise(F.col(c)).alias(c) if c in others else F.col(c)
+           .otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
            for c, f in ((f.name, f) for f in spec.schema.fields)]
     return joined.select(*out, changed.alias("changed"))
 
 
 # Generic update by key -------------------------------------------------------
 
+def valid_updates(changes: DataFrame, target: str) -> DataFrame:
+    """Logged updates of ``target`` that break no rule of its columns, each
+    judged on its own."""
+    name = TARGET_TABLES[target]
+    required = tuple(c for c in TABLES[name].required if c not in TABLES[name].key)
+    broken = F.coalesce(_made_null(required) | _too_long(name), F.lit(False))
+    return log_entries(changes, "update", target).where(~broken)
+
+
 def _too_long(spec_name: str) -> Column:
     spec = TABLES[spec_name]
     conds = [sets(c) & (utf16_length(F.col(f"after.{c}")) > n)
@@ -390,6 +398,53 @@ def delete_by_key(changes: DataFrame, store: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def deletes_in_log_order(changes: DataFrame, store: dict[str, DataFrame],
+                         inserted: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that the log deletes when its entries apply one after another:
+    target_table, key_1, key_2 and ``died``, the entry that deletes the row.
+
+    A delete fails while a child row points to its row, and succeeds once
+    all of those have been deleted before it. Logged inserts of the targets
+    named in ``inserted`` hold their parents from then on. Child tables are
+    read only for parents that the log wants to delete.
+    """
+    targets = {name: target for target, name in TARGET_TABLES.items()}
+    found: dict[str, DataFrame] = {}
+
+    def deaths(target: str) -> DataFrame:
+        if target in found:
+            return found[target]
+        logged = ["key_1", "key_2"][:len(TABLES[TARGET_TABLES[target]].key)]
+        mine = log_entries(changes, "delete", target).select("change_id", *logged)
+        holds = []
+        for child, col in CHILDREN.get(target, ()):
+            key = TABLES[child].key
+            gone = deaths(targets[child]).select(
+                *[F.col(k).alias(c) for k, c in zip(("key_1", "key_2"), key)], "died")
+            wanted = mine.select(F.col("key_1").alias(col)).distinct()
+            rows = store[child].select(*{*key, col}).join(wanted, col, "left_semi")
+            holds.append(rows.join(gone, list(key), "left").select(
+                F.col(col).alias("key_1"), F.col("died").isNull().alias("kept"),
+                F.col("died").alias("freed"), F.lit(None).cast("long").alias("taken")))
+            if targets[child] in inserted:
+                holds.append(log_entries(changes, "insert", targets[child]).select(
+                    new_value(col).alias("key_1"), F.lit(False).alias("kept"),
+                    F.lit(None).cast("long").alias("freed"), F.col("change_id").alias("taken")))
+        if holds:
+            held = reduce(lambda a, b: a.unionByName(b), holds).groupBy("key_1").agg(
+                F.max("kept").alias("kept"), F.max("freed").alias("freed"),
+                F.min("taken").alias("taken"))
+            mine = mine.join(held, "key_1", "left").where(
+                "NOT coalesce(kept, false) AND (freed IS NULL OR change_id > freed) "
+                "AND (taken IS NULL OR change_id < taken)")
+        key_2 = F.col("key_2") if len(logged) > 1 else F.lit(None).cast("long")
+        found[target] = mine.groupBy(*logged).agg(F.min("change_id").alias("died")).select(
+            F.lit(target).alias("target_table"), "key_1", key_2.alias("key_2"), "died")
+        return found[target]
+
+    return reduce(lambda a, b: a.unionByName(b), [deaths(t) for t in TARGET_TABLES])
+
+
 def remove_deleted(table: DataFrame, changes: DataFrame, store: dict[str, DataFrame],
                    target: str, judged: DataFrame | None = None) -> DataFrame:
     """``table`` without the rows that unblocked deletes of ``target`` name.
