@@ -169,6 +169,20 @@ def receive_inventory(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS
     return judged
 
 
+@resumable
+def ingest_inventory(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
+                     run: str | None = None) -> DataFrame:
+    """Write delivery records as the inventory table under the insert rules,
+    and the rejected ones with their reason. Stock is left as it is."""
+    t = read_tables(spark, root, "stock_receipts", "shop_suppliers", "products")
+    judged = ing.judge_receipts(t["stock_receipts"], t["shop_suppliers"], t["products"], as_of,
+                                "ingest")
+    judged = _written(spark, write_version(judged, out, "inventory_ledger", run), judged)
+    write_version(ing.accepted_inventory(judged), out, "inventory", run)
+    write_version(judged.where(F.col("reason").isNotNull()), out, "rejected_inventory", run)
+    return judged
+
+
 @resumable
 def add_products(spark: SparkSession, root: str, out: str, requests: DataFrame | None = None,
                  run: str | None = None) -> DataFrame:

@@ -357,21 +357,23 @@ def update_by_key(changes: DataFrame, products: DataFrame, target: str = "produc
 
 # Deletes ---------------------------------------------------------------------
 
-def referenced_keys(store: dict[str, DataFrame]) -> DataFrame:
-    """(target_table, key_1) of every row some child row points to."""
+def referenced_keys(deletes: DataFrame, store: dict[str, DataFrame]) -> DataFrame:
+    """(target_table, key_1) of every row named in ``deletes`` that some child
+    row points to. Child tables are cut down to those rows first."""
     parts = []
     for target, children in CHILDREN.items():
+        named = deletes.where(F.col("target_table") == target).select("key_1")
         for child, col in children:
-            parts.append(store[child].where(F.col(col).isNotNull())
-                         .select(F.lit(target).alias("target_table"),
-                                 F.col(col).alias("key_1")))
+            parts.append(store[child].select(F.col(col).alias("key_1"))
+                         .join(named, "key_1", "left_semi")
+                         .select(F.lit(target).alias("target_table"), "key_1"))
     return reduce(lambda a, b: a.unionByName(b), parts).distinct()
 
 
 def check_delete_blocked(changes: DataFrame, store: dict[str, DataFrame]) -> DataFrame:
     """Whether each logged delete is blocked by a child row; nothing cascades."""
     deletes = log_entries(changes, "delete")
-    refs = referenced_keys(store).withColumn("referenced", F.lit(True))
+    refs = referenced_keys(deletes, store).withColumn("referenced", F.lit(True))
     return (deletes.join(refs, ["target_table", "key_1"], "left")
             .select("change_id", "target_table", "key_1", "key_2",
                     F.coalesce("referenced", F.lit(False)).alias("referenced"),
@@ -487,10 +489,11 @@ def classify_changes(changes: DataFrame, store: dict[str, DataFrame]) -> DataFra
     for target, name in TARGET_TABLES.items():
         key = TABLES[name].key
         logged = ("key_1", "key_2")[:len(key)]
+        mine = entries.where(F.col("target_table") == target)
         present = (store[name].select(*[F.col(c).alias(k) for c, k in zip(key, logged)])
-                   .distinct().withColumn("_m", F.lit(True)))
-        parts.append(entries.where(F.col("target_table") == target)
-                     .join(present, list(logged), "left")
+                   .join(mine, list(logged), "left_semi").distinct()
+                   .withColumn("_m", F.lit(True)))
+        parts.append(mine.join(present, list(logged), "left")
                      .select("change_id", "target_table", "op",
                              F.when(F.col("_m").isNotNull(), F.lit("update"))
                              .otherwise(F.lit("insert")).alias("kind")))

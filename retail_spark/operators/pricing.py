@@ -8,15 +8,14 @@ when it gives no discount.
 For a single day this is a filter and a grouped ``max`` of a struct ordered
 (start_date, promotion_id), which Spark combines map-side, so a product with
 thousands of promotions never lands whole on one task. For many days at once
-(pricing each order or request on its own date) each live promotion is
-expanded over the days it covers, restricted to the days actually asked
-for, and reduced the same way; this is an equi-join on (product, day)
-afterwards, never a per-product pairing of promotions with requests.
+(pricing each order or request on its own date) the distinct product-days
+asked for meet the promotions by product and month and are reduced the same
+way; promotions are never paired with the requests themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import as_date, promo_price
@@ -70,50 +69,47 @@ def hidden_promotions(promotions: DataFrame, as_of) -> DataFrame:
             .select("promotion_id", "product_id", "winner_id", "winner_has_discount"))
 
 
-def promotion_winners(promotions: DataFrame, days: DataFrame) -> DataFrame:
-    """Winning promotion of every product on every day in ``days``.
+def promotion_winners(promotions: DataFrame, keys: DataFrame,
+                      days: DataFrame | None = None) -> DataFrame:
+    """Winning promotion of every (product_id, day) row of ``keys``.
 
-    ``days`` has one date column ``day``. Returns (product_id, day,
-    promotion_id, start_date, end_date, discount_percentage,
-    discount_amount) for the product-days that have an active promotion.
+    Returns (product_id, day, promotion_id, start_date, end_date,
+    discount_percentage, discount_amount) for the product-days that have an
+    active promotion.
 
-    Each live promotion is expanded over its days, clipped to the first and
-    last day asked for (two scalar subqueries), and kept only on days that
-    are asked for: a broadcast semi join against the distinct days, a set
-    bounded by the calendar (a few thousand entries for a decade). The rows
-    are then reduced per (product, day) with a map-side combined ``max``,
-    so no promotion is ever paired with the requests or orders themselves.
+    Promotions meet the product-days by product and month. Each is listed
+    once for every month it covers among the months asked for, so open ends
+    and far dates cost no more than the calendar in use. The months come
+    from ``days``, any table whose ``day`` column holds at least all days of
+    ``keys``; naming a small one saves computing ``keys`` twice. The winner
+    is a ``max`` that Spark combines before the shuffle.
     """
-    wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
-    bounds = wanted.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    live = promotions.where(
-        F.col("product_id").isNotNull() & F.col("start_date").isNotNull()
-        & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
-    clipped = attach_one_row(live, bounds)
-    first = F.greatest(F.col("start_date"), F.col("_lo"))
-    last = F.least(F.coalesce(F.col("end_date"), F.col("_hi")), F.col("_hi"))
-    expanded = (clipped.where(first <= last)
-                .select("product_id", F.explode(F.sequence(first, last)).alias("day"),
-                        _winner_struct()))
-    # Distinct calendar days: bounded by the span of the calendar.
-    return (expanded.join(F.broadcast(wanted), "day", "left_semi")
+    wanted = keys.select("product_id", "day", F.trunc("day", "MM").alias("_month")).distinct()
+    months = (days if days is not None else keys).agg(
+        F.collect_set(F.trunc("day", "MM")).alias("_months"))
+    live = promotions.where(F.col("product_id").isNotNull() & F.col("start_date").isNotNull())
+    covered = F.filter("_months", lambda month: (month >= F.trunc("start_date", "MM"))
+                       & (F.col("end_date").isNull() | (month <= F.col("end_date"))))
+    listed = attach_one_row(live, months).select(
+        "product_id", F.explode(covered).alias("_month"), _winner_struct())
+    active = (F.col("w.start_date") <= F.col("day")) & (
+        F.col("w.end_date").isNull() | (F.col("w.end_date") >= F.col("day")))
+    return (wanted.join(listed, ["product_id", "_month"]).where(active)
             .groupBy("product_id", "day").agg(F.max("w").alias("w"))
             .select("product_id", "day", "w.promotion_id", "w.start_date", "w.end_date",
                     "w.discount_percentage", "w.discount_amount"))
 
 
-_WINNERS_SCHEMA = ("product_id long, day date, promotion_id long, start_date date, "
-                   "end_date date, discount_percentage long, discount_amount long")
-
-
-def prices_on_days(products: DataFrame, promotions: DataFrame, keys: DataFrame) -> DataFrame:
+def prices_on_days(products: DataFrame, promotions: DataFrame, keys: DataFrame,
+                   days: DataFrame | None = None) -> DataFrame:
     """Promotional price for each (product_id, day) row of ``keys``.
 
     Returns (product_id, day, list_price, promotion_id, final_price); keys
-    whose product is unknown get NULL prices.
+    whose product is unknown get NULL prices. ``days`` is as in
+    :func:`promotion_winners`.
     """
     keys = keys.select("product_id", "day").distinct()
-    win = promotion_winners(promotions, keys.select("day"))
+    win = promotion_winners(promotions, keys, days)
     return (keys.join(products.select("product_id", F.col("price").alias("list_price")),
                       "product_id", "left")
             .join(win.select("product_id", "day", "promotion_id", "discount_percentage",
@@ -131,7 +127,8 @@ def daily_price_calendar(products: DataFrame, promotions: DataFrame, date_from,
     days = spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
     grid = products.select("product_id", F.col("price").alias("list_price"),
                            F.explode(F.sequence(lo, hi)).alias("price_date"))
-    win = promotion_winners(promotions, days).withColumnRenamed("day", "price_date")
+    win = promotion_winners(promotions, grid.withColumnRenamed("price_date", "day"), days) \
+        .withColumnRenamed("day", "price_date")
     return (grid.join(win.select("product_id", "price_date", "promotion_id",
                                  "discount_percentage", "discount_amount"),
                       ["product_id", "price_date"], "left")
@@ -144,7 +141,8 @@ def promotion_as_of(lines: DataFrame, orders: DataFrame, promotions: DataFrame)
     """Promotion in force for each ordered (product, order) on the order date."""
     pairs = (lines.select("product_id", "order_id").distinct()
              .join(orders.select("order_id", "order_date"), "order_id"))
-    win = promotion_winners(promotions, pairs.select(F.col("order_date").alias("day")))
+    win = promotion_winners(promotions, pairs.withColumnRenamed("order_date", "day"),
+                            orders.select(F.col("order_date").alias("day")))
     return (pairs.join(win.select("product_id", F.col("day").alias("order_date"),
                                   "promotion_id"), ["product_id", "order_date"], "left")
             .select("product_id", "order_id", "order_date", "promotion_id"))
@@ -160,7 +158,8 @@ def line_price_check(lines: DataFrame, orders: DataFrame, products: DataFrame,
                      .select("order_id", "order_date"), "order_id")
                .join(products.select("product_id"), "product_id", "left_semi"))
     expected = prices_on_days(products, promotions,
-                              charged.select("product_id", F.col("order_date").alias("day")))
+                              charged.select("product_id", F.col("order_date").alias("day")),
+                              orders.select(F.col("order_date").alias("day")))
     return (charged.join(expected.select("product_id", F.col("day").alias("order_date"),
                                          F.col("final_price").alias("expected_price")),
                          ["product_id", "order_date"])
@@ -173,38 +172,38 @@ def promotion_sales_effect(promotions: DataFrame, lines: DataFrame, orders: Data
     """Units and value of a promotion's product during its period and during
     the same number of days just before it.
 
-    Lines are first reduced to one row per (product, day). Each promotion is
-    then expanded over the 2n days of its two periods and joined to that
-    daily table on (product, day), so the work is proportional to promotion
-    days, not to lines times promotions.
+    Both are differences of running totals, read at the ends of the two
+    periods, so a promotion costs three lookups however long it runs. The
+    totals have one row per product and day that has sales or is looked up.
     """
-    daily = (lines.join(orders.where(F.col("order_date").isNotNull())
-                        .select("order_id", "order_date"), "order_id")
-             .groupBy("product_id", F.col("order_date").alias("day"))
-             .agg(F.sum("quantity").alias("units"),
-                  F.sum(F.col("quantity") * F.col("price")).alias("value")))
+    day = F.unix_date("order_date").alias("day")
+    sold = (lines.join(orders.where(F.col("order_date").isNotNull())
+                       .select("order_id", "order_date"), "order_id")
+            .select("product_id", day, "quantity", (F.col("quantity") * F.col("price")).alias("value")))
+    start, end = F.unix_date("start_date"), F.unix_date("end_date")
+    days = end - start + 1
     promos = (promotions
-              .where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                     & F.col("product_id").isNotNull()
-                     & (F.col("end_date") >= F.col("start_date")))
-              .select("promotion_id", "product_id", "start_date", "end_date",
-                      (F.datediff("end_date", "start_date") + 1).alias("days")))
-    expanded = promos.select(
-        "promotion_id", "product_id", "days", "start_date",
-        F.explode(F.sequence(F.date_sub("start_date", F.col("days")), F.col("end_date")))
-        .alias("day"))
-    zero = F.lit(0).cast("long")
-    during = F.col("day") >= F.col("start_date")
-    sums = (expanded.join(daily, ["product_id", "day"])
-            .groupBy("promotion_id")
-            .agg(F.sum(F.when(during, F.col("units"))).alias("during_units"),
-                 F.sum(F.when(during, F.col("value"))).alias("during_value"),
-                 F.sum(F.when(~during, F.col("units"))).alias("before_units"),
-                 F.sum(F.when(~during, F.col("value"))).alias("before_value")))
-    return (promos.join(sums, "promotion_id", "left")
-            .select("promotion_id", "product_id", F.col("days").cast("int").alias("days"),
-                    *[F.coalesce(c, zero).alias(c) for c in
-                      ("during_units", "during_value", "before_units", "before_value")]))
+              .where(F.col("product_id").isNotNull() & (F.col("end_date") >= F.col("start_date")))
+              .select("promotion_id", "product_id", days.alias("days"), end.alias("_end"),
+                      (start - 1).alias("_mid"), (start - 1 - days).alias("_begin")))
+    nothing = F.lit(None).cast("long")
+    asked = promos.select("product_id", F.explode(F.array("_begin", "_mid", "_end")).alias("day"),
+                          nothing.alias("quantity"), nothing.alias("value"))
+    upto = Window.partitionBy("product_id").orderBy("day")
+    totals = (sold.unionByName(asked).groupBy("product_id", "day")
+              .agg(F.sum("quantity").alias("units"), F.sum("value").alias("value"))
+              .select("product_id", "day", *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(c)
+                                             for c in ("units", "value")]))
+    for at in ("_begin", "_mid", "_end"):
+        promos = promos.join(totals.select("product_id", F.col("day").alias(at),
+                                           F.col("units").alias(f"{at}_units"),
+                                           F.col("value").alias(f"{at}_value")),
+                             ["product_id", at])
+    return promos.select(
+        "promotion_id", "product_id", "days",
+        *[(F.col(f"{high}_{c}") - F.col(f"{low}_{c}")).alias(f"{period}_{c}")
+          for period, low, high in (("during", "_mid", "_end"), ("before", "_begin", "_mid"))
+          for c in ("units", "value")])
 
 
 ACTIVE_PROMOTIONS_SQL = """

@@ -272,7 +272,7 @@ GUARD_REASONS = ("PRODUCT_NOT_FOUND", "ORDER_NOT_FOUND", "NULL_QUANTITY")
 
 
 def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = None,
-                           chunk_micros: int = stock.MICROS_PER_DAY,
+                           chunk_micros: int = stock.CHUNK_MICROS,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Serve sell requests as the feed delivers them, in arrival order.
 

@@ -92,3 +92,17 @@ def test_change_jobs_write_versions(spark, scratch_dir):
     jobs.ingest(spark, root, scratch_dir, "customer")
     for name in ("promotions", "products", "shop_customers", "rejected_promotion_updates"):
         assert latest_version(spark, scratch_dir, name) is not None
+
+
+def test_inventory_is_written_under_the_insert_rules(spark, scratch_dir):
+    root = folder("odd")
+    jobs.ingest_inventory(spark, root, scratch_dir)
+    judged = rows_of(ingest_plans.ingest_inventory(spark, root))
+
+    def written(name, *columns):
+        return rows_of(spark.read.parquet(latest_version(spark, scratch_dir, name)).select(*columns))
+
+    assert written("inventory", "receipt_id", "received_date") == [r[:2] for r in judged if r[2] is None]
+    assert written("rejected_inventory", "receipt_id", "stored_date", "reason") == [
+        r for r in judged if r[2] is not None]
+    assert latest_version(spark, scratch_dir, "products") is None

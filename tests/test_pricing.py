@@ -6,7 +6,7 @@ import pytest
 
 from retail_spark.operators import pricing
 from retail_spark.plans import pricing as plans
-from conftest import assert_matches_sql, folder
+from conftest import assert_matches_sql, folder, rows_of
 
 CASES = [
     (plans.active_promotions, pricing.ACTIVE_PROMOTIONS_SQL),
@@ -84,3 +84,24 @@ def test_winners_match_single_day_rule(spark):
         one = {(r.product_id, day): r.promotion_id
                for r in pricing.latest_promotion(promos, day).collect()}
         assert {k: v for k, v in many.items() if k[1] == day} == one
+
+
+def test_far_dates_cost_nothing_and_change_no_other_day(spark):
+    day = dt.date
+    promotions = spark.createDataFrame(
+        [(1, 7, day(2025, 3, 1), None, 10, 0), (2, 7, day(2025, 3, 5), day(2025, 4, 2), 0, 5),
+         (3, 7, day(2025, 3, 5), day(9999, 12, 31), 0, 7), (4, 7, day(2025, 3, 9), day(2025, 3, 8), 50, 0)],
+        "promotion_id long, product_id long, start_date date, end_date date, "
+        "discount_percentage long, discount_amount long")
+    keys = spark.createDataFrame(
+        [(7, day(2025, 2, 28)), (7, day(2025, 3, 4)), (7, day(2025, 3, 5)), (7, day(9999, 12, 31)),
+         (7, None), (8, day(2025, 3, 5))], "product_id long, day date")
+    winners = pricing.promotion_winners(promotions, keys).select("day", "promotion_id")
+    assert rows_of(winners) == [(day(2025, 3, 4), 1), (day(2025, 3, 5), 3), (day(9999, 12, 31), 3)]
+
+    orders = spark.createDataFrame([(1, day(2025, 3, 4)), (2, day(2025, 3, 5)), (3, day(2025, 4, 2))],
+                                   "order_id long, order_date date")
+    lines = spark.createDataFrame([(7, 1, 2, 10), (7, 2, 3, 10), (7, 3, None, 10), (7, 3, 4, None)],
+                                  "product_id long, order_id long, quantity long, price long")
+    effect = pricing.promotion_sales_effect(promotions, lines, orders)
+    assert rows_of(effect) == [(2, 7, 29, 7, 30, 2, 20), (3, 7, 2912745, 7, 30, 2, 20)]
