@@ -20,13 +20,16 @@ from retail_spark.llm.sizing import bound_batches
 from retail_spark.session import ensure_checkpoint_dir
 
 
-def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any letters, which have no language. The model
-    learns from the labelled documents of the input."""
+def keep_texts_with_letters(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents without any letters, which have no language. Of all
+    others, ``lang_pred`` and ``lang_score`` tell the predicted language. The
+    model learns from the labelled documents of the input; without labels it
+    knows no language, and the prediction is ``und``."""
     bound_batches(spark)
     model = language_id.train(docs)
-    return (docs.withColumn("_language", language_id.predict(F.col("text"), model))
-            .where(F.col("_language.lang") != language_id.UNDETERMINED).drop("_language"))
+    found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", language_id.predict(F.col("text"), model))
+    return (found.withColumn("lang_pred", F.col("_found.lang")).withColumn("lang_score", F.col("_found.score"))
+            .drop("_found"))
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +58,7 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
-    ("language", keep_known_language),
+    ("language", keep_texts_with_letters),
     ("line_dedup", cut_shared_lines),
     ("near_dedup", drop_near_duplicates),
     ("decontamination", drop_contaminated),
