@@ -53,7 +53,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The piece ids of every document, with a check that they decode to it."""
+    """The piece ids of every document, with a digest of the text that they
+    decode to and whether it is the normalised text."""
     return docs.select("doc_id", sentencepiece.encode(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
 
 

@@ -74,7 +74,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """The SentencePiece ids of every document."""
+    """The SentencePiece ids of every document, with a digest of the text that
+    they decode to and whether it is the normalised text."""
     docs = _table(spark, folder, "documents")
     return docs.select("doc_id", sentencepiece.encode(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
 

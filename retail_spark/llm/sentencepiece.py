@@ -10,11 +10,13 @@ result always equals SentencePiece's.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
@@ -25,7 +27,7 @@ from retail_spark.llm.textbytes import slices
 
 MARK = "▁"
 _UNIGRAM, _BPE = 1, 2
-_CONTROL = 3
+_CONTROL, _BYTE = 3, 6
 
 
 def default_model_path() -> str:
@@ -63,6 +65,11 @@ class PieceCodec:
         strip = [decoders.Strip(" ", 1, 0)] if spec.add_dummy_prefix else []
         self.tokenizer.decoder = decoders.Sequence(
             [decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
+        self._prefixed = spec.add_dummy_prefix
+        written = [bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.replace(MARK, " ").encode()
+                   for p in proto.pieces] + [b""]
+        self._written = np.frombuffer(b"".join(written), np.uint8)
+        self._sizes = np.array([len(x) for x in written])
         joined = [p.piece for p in proto.pieces if p.type != _CONTROL and len(p.piece) > 1]
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self.reference = SentencePieceProcessor(model_proto=proto.SerializeToString())
@@ -84,14 +91,46 @@ class PieceCodec:
         self.corrected += sum(a != b for a, b in zip(ours, theirs, strict=True))
         return theirs
 
+    def normalise(self, texts: pa.Array) -> pa.Array:
+        """The texts as the model reads them; null is empty."""
+        return pa.array([self.normalizer.normalize_str(text) if text else "" for text in texts.to_pylist()],
+                        pa.large_string())
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each text has."""
-        plain = [self.normalizer.normalize_str(text) if text else "" for text in texts.to_pylist()]
-        return self.memory.ids(pa.array(plain, pa.large_string()))
-
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        """The text of every list of ids."""
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return self.memory.ids(self.normalise(texts))
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts of ids that lie end to end, ``counts`` of them per text.
+
+        What each id stands for is looked up for all texts at once. Where byte
+        pieces make no valid text, the tokenizer's decoder marks the gaps. Ids
+        that the model lacks stand for nothing.
+        """
+        known = np.where((ids >= 0) & (ids < len(self._sizes)), ids, len(self._sizes) - 1)
+        sizes = self._sizes[known]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        begins = (np.cumsum(self._sizes) - self._sizes)[known]
+        raw = self._written[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], sizes)].tobytes()
+        bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+        texts = []
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            try:
+                text = raw[ends[low]:ends[high]].decode()
+                texts.append(text.removeprefix(" ") if self._prefixed else text)
+            except UnicodeDecodeError:
+                texts.append(self.tokenizer.decode(ids[low:high].tolist(), skip_special_tokens=False))
+        return texts
+
+    def round_trip(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str], list[bool]]:
+        """The ids of all texts, how many each has, the texts that they decode
+        to, and whether those are the normalised texts."""
+        plain = self.normalise(texts)
+        ids, counts = self.memory.ids(plain)
+        back = self.decode(ids, counts)
+        read = (text.replace(MARK, " ") for text in plain.to_pylist())
+        same = [a == (b.removeprefix(" ") if self._prefixed else b) for a, b in zip(back, read, strict=True)]
+        return ids, counts, back, same
 
 
 def _merges(proto) -> list[tuple[str, str]]:
@@ -115,20 +154,29 @@ def codec(path: str) -> PieceCodec:
 def encode(text: Column, model_path: str | None = None) -> Column:
     """A struct column with the piece ids of each whole text and their number.
 
-    Null and empty texts have no ids. ``model_path`` is read on every executor
-    and defaults to the model in the folder that TOKENIZER_DIR names.
+    The ids are decoded again: decoded_sha256 is the digest of the text they
+    give, and restored tells whether it is the normalised text, in which the
+    model's marker reads as a blank. Null and empty texts have no ids.
+    ``model_path`` is read on every executor and defaults to the model in the
+    folder that TOKENIZER_DIR names.
     """
     path = model_path or default_model_path()
 
-    @F.arrow_udf("struct<n_tokens: long, input_ids: array<int>>")
+    @F.arrow_udf("struct<n_tokens: long, input_ids: array<int>, decoded_sha256: string, restored: boolean>")
     def apply(texts: pa.Array) -> pa.Array:
-        found = [codec(path).encode(texts[low:high]) for low, high in slices(texts)]
-        values = np.concatenate([np.zeros(0, np.int32), *(ids for ids, _ in found)])
-        sizes = np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in found)])
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        values, sizes, digests, restored = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [], []
+        for low, high in slices(texts):
+            ids, counts, back, same = codec(path).round_trip(texts[low:high])
+            values.append(ids)
+            sizes.append(counts)
+            digests += [hashlib.sha256(x.encode()).hexdigest() for x in back]
+            restored += same
+        counts = np.concatenate(sizes)
+        offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-            names=["n_tokens", "input_ids"])
+            [pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values))),
+             pa.array(digests, pa.string()), pa.array(restored, pa.bool_())],
+            names=["n_tokens", "input_ids", "decoded_sha256", "restored"])
 
     return apply(text)
 
@@ -139,6 +187,8 @@ def decode(ids: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def apply(rows: pa.Array) -> pa.Array:
-        return pa.array(codec(path).decode([x or [] for x in rows.to_pylist()]), pa.string())
+        counts = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        values = pc.fill_null(rows.flatten(), -1).to_numpy(zero_copy_only=False)
+        return pa.array(codec(path).decode(values, counts), pa.string())
 
     return apply(ids)

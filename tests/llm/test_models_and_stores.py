@@ -1,5 +1,6 @@
 """Round trips, held-out accuracy and exactness of tokens, languages, URLs and vectors."""
 
+import hashlib
 import os
 import random
 
@@ -62,6 +63,15 @@ def test_pieces_equal_sentencepiece_and_decode(spark):
     for row in rows:
         assert row.e.input_ids == model.encode(row.text or "")
         assert row.back == (row.text or "").replace("▁", " ")
+        assert row.e.restored and row.e.decoded_sha256 == hashlib.sha256(row.back.encode()).hexdigest()
+
+
+def test_decoding_equals_the_tokenizer():
+    codec = sentencepiece.codec(sentencepiece.default_model_path())
+    rng = np.random.default_rng(2)
+    rows = [rng.integers(0, 32000, n) for n in (0, 1, 50, 2000)] + [rng.integers(0, 300, 9) for _ in range(300)]
+    got = codec.decode(np.concatenate(rows), np.array([len(x) for x in rows]))
+    assert got == codec.tokenizer.decode_batch([x.tolist() for x in rows], skip_special_tokens=False)
 
 
 def test_languages_of_held_out_documents(spark):
