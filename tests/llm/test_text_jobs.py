@@ -2,6 +2,7 @@
 
 import collections
 
+import pyarrow as pa
 import pytest
 from helpers import LOWER, prose, spaced, table
 
@@ -89,6 +90,32 @@ def test_licenses(spark):
     assert got == {1: [("MIT", 999)], 2: [], 3: [], 4: [("Apache-2.0", 2)]}
 
 
+@pytest.mark.parametrize("text,want", [
+    ("Licensed under the MIT License", ["MIT"]), ("// SPDX-License-Identifier: ISC", ["ISC"]),
+    ("licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("under the terms of the GNU General Public License", []),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+     "version 2.1 of the License, or (at your option) any later version", ["LGPL-2.1"]),
+    ("under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License", ["AGPL-3.0"]),
+    ("Licensed under the GNU GPL version 2. Licensed under the GNU GPL version 3.", ["GPL-2.0", "GPL-3.0"]),
+    ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ["CC-BY-SA-4.0"]),
+    (license_scan._BSD_CLAUSES + license_scan._BSD_END, ["BSD-2-Clause"]),
+    (license_scan._BSD_CLAUSES + "3. " + license_scan._BSD_NAMES + license_scan._BSD_END, ["BSD-3-Clause"])])
+def test_related_licenses_are_told_apart(text, want):
+    templates = license_scan._templates(license_scan.NOTICES, 5)
+    for before in (0, 3, 500):
+        found = license_scan._scan(pa.array(["x " * before + text + " y" * 70, text]), templates, 0.75)
+        assert [[x["license"] for x in row] for row in found] == [want, want]
+
+
+def test_every_notice_is_found_as_its_own_license():
+    rows = [(name, text) for name, texts in license_scan.NOTICES.items() for text in texts]
+    templates = license_scan._templates(license_scan.NOTICES, 5)
+    found = license_scan._scan(pa.array([text for _, text in rows]), templates, 0.75)
+    assert [[x["license"] for x in row] for row in found] == [[name] for name, _ in rows]
+
+
 def test_empty_tables(spark):
     none = table(spark, ROWS).limit(0)
     assert substring_dedup.remove_repeated_passages(none).count() == 0
