@@ -4,14 +4,16 @@ The model file is parsed into its normaliser, the marker that stands for
 blanks, the pieces with their scores and the byte fallback, and rebuilt as a
 tokenizer of the tokenizers library. BPE and unigram models are supported.
 Every distinct piece of text that a process encodes is also encoded by the
-SentencePiece library; where the two differ, the latter's ids are used, so the
-result always equals SentencePiece's.
+SentencePiece library. Where the two differ, the latter's ids are used and a
+warning tells how many pieces were corrected, so the result always equals
+SentencePiece's and a faulty rebuild shows.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import warnings
 from functools import lru_cache
 
 import numpy as np
@@ -88,8 +90,14 @@ class PieceCodec:
         marked = [piece.replace(" ", MARK) for piece in pieces]
         ours = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
         theirs = self.reference.encode([piece.replace(MARK, " ") for piece in marked], num_threads=1)
-        self.corrected += sum(a != b for a, b in zip(ours, theirs, strict=True))
-        return theirs
+        wrong = [i for i, (a, b) in enumerate(zip(ours, theirs, strict=True)) if a != b]
+        if wrong:
+            self.corrected += len(wrong)
+            warnings.warn(f"{self.corrected} pieces corrected to SentencePiece's ids, such as {pieces[wrong[0]]!r}",
+                          RuntimeWarning, stacklevel=2)
+        for i in wrong:
+            ours[i] = theirs[i]
+        return ours
 
     def normalise(self, texts: pa.Array) -> pa.Array:
         """The texts as the model reads them; null is empty."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from helpers import prose, table
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from pyspark.sql import functions as F
 from retail_spark.llm import language_id, sentencepiece, token_store, url_filter, vector_search
@@ -66,6 +66,23 @@ def test_pieces_equal_sentencepiece_and_decode(spark):
         assert row.e.restored and row.e.decoded_sha256 == hashlib.sha256(row.back.encode()).hexdigest()
 
 
+def test_a_faulty_rebuild_is_corrected_and_shows():
+    codec = sentencepiece.PieceCodec(sentencepiece.default_model_path())
+    texts = pa.array(["some words", "and more"])
+    want = codec.reference.encode([" some words", " and more"])
+    names = codec.tokenizer.get_vocab()
+    codec.tokenizer.model = models.BPE(vocab=names, merges=[], unk_token="<unk>", byte_fallback=True)
+    with pytest.warns(RuntimeWarning, match="pieces corrected"):
+        ids, _ = codec.encode(texts)
+    assert ids.tolist() == sum(want, []) and codec.corrected == 4
+
+
+def test_the_rebuilt_tokenizer_needs_no_correction():
+    codec = sentencepiece.PieceCodec(sentencepiece.default_model_path())
+    codec.encode(pa.array(ODD, pa.string()))
+    assert codec.corrected == 0
+
+
 def test_decoding_equals_the_tokenizer():
     codec = sentencepiece.codec(sentencepiece.default_model_path())
     rng = np.random.default_rng(2)
