@@ -3,8 +3,8 @@
 Each stage takes what the stage before it kept, as a table, and its decisions
 take effect: rejected documents go, repeated lines are cut from the text.
 Between stages the documents are written as Parquet and read again, so a lost
-executor costs at most the current stage. The last stage returns the token
-ids of every document that is left.
+executor costs at most the current stage. The last stage returns the language
+and the token ids of every document that is left.
 """
 
 from __future__ import annotations
@@ -22,14 +22,16 @@ from retail_spark.session import ensure_checkpoint_dir
 
 def keep_texts_with_letters(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without any letters, which have no language. Of all
-    others, ``lang_pred`` and ``lang_score`` tell the predicted language. The
-    model learns from the labelled documents of the input; without labels it
-    knows no language, and the prediction is ``und``."""
+    others, ``lang_pred`` and ``lang_score`` tell the predicted language, which
+    also fills in a missing label. The model learns from the labelled documents
+    of the input; without labels it knows no language, the prediction is
+    ``und`` and labels stay missing."""
     bound_batches(spark)
     model = language_id.train(docs)
     found = docs.where(F.col("text").rlike(r"\p{L}")).withColumn("_found", language_id.predict(F.col("text"), model))
-    return (found.withColumn("lang_pred", F.col("_found.lang")).withColumn("lang_score", F.col("_found.score"))
-            .drop("_found"))
+    known = F.nullif(F.col("_found.lang"), F.lit(language_id.UNDETERMINED))
+    return (found.withColumn("lang", F.coalesce("lang", known)).withColumn("lang_pred", F.col("_found.lang"))
+            .withColumn("lang_score", F.col("_found.score")).drop("_found"))
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,9 +55,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The piece ids of every document, with a digest of the text that they
-    decode to and whether it is the normalised text."""
-    return docs.select("doc_id", sentencepiece.encode(F.col("text")).alias("encoded")).select("doc_id", "encoded.*")
+    """The languages and piece ids of every document, with a digest of the text
+    that the ids decode to and whether it is the normalised text."""
+    about = ["doc_id", "lang", "lang_pred", "lang_score"]
+    return docs.select(*about, sentencepiece.encode(F.col("text")).alias("encoded")).select(*about, "encoded.*")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

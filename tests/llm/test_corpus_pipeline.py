@@ -10,3 +10,12 @@ def test_documents_stay_when_no_language_is_labelled(spark, scratch_dir):
     docs = spark.createDataFrame(rows, SCHEMA)
     kept = corpus_pipeline.keep_texts_with_letters(spark, docs, scratch_dir).collect()
     assert sorted(r.doc_id for r in kept) == [1, 2]
+
+
+def test_missing_labels_are_predicted(spark, scratch_dir):
+    rows = [(i, f"the house and the garden {i}", "en") for i in range(40)]
+    rows += [(i, f"дом и большой сад {i}", "ru") for i in range(40, 80)]
+    rows += [(80, "the garden and the house", None), (81, "большой дом и сад", None), (82, "the house", "xx")]
+    kept = corpus_pipeline.keep_texts_with_letters(spark, spark.createDataFrame(rows, SCHEMA), scratch_dir)
+    langs = {r.doc_id: r.lang for r in kept.collect()}
+    assert len(langs) == 83 and (langs[80], langs[81], langs[82]) == ("en", "ru", "xx")
