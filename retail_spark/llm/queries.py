@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_spark.llm import (decontamination, language_id, license_scan, line_dedup, near_dedup,
-                              sentencepiece, substring_dedup, token_store, url_filter, vector_search)
+from retail_spark.llm import (decontamination, language_id, license_scan, line_dedup, near_dedup, packing,
+                              sentencepiece, substring_dedup, token_store, url_filter, vector_search, whitening)
 from retail_spark.llm.sizing import bound_batches
 from retail_spark.session import ensure_checkpoint_dir
 
@@ -92,3 +92,21 @@ def token_store_index(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
     token_store.write_tokens(_table(spark, folder, "documents"), path)
     return token_store.read_documents(spark, path)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 2048 tokens, with
+    the checksum of every piece."""
+    pieces = packing.pack_documents(_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, a row for each."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", whitening.shifted_vector(F.col("embedding")).alias("vector"))
+    white = whitening.whiten(vectors)
+    return (white.select("*", F.posexplode("whitened").alias("place", "value"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+                    F.col("explained")[F.col("place")].alias("explained"), "identity_error"))
