@@ -5,8 +5,8 @@ as a new version under an output folder (see ``sources.tables``), never
 overwriting anything. Multi-table jobs materialise their shared
 intermediate (the allocation ledger, each loaded table of a bulk load) as a
 written table and read it back, which cuts the lineage and lets every
-derived output reuse it. With ``run=True`` a rerun after a stop reuses
-the versions already committed and writes only the missing ones, so it
+derived output reuse it. Under the name of an unfinished ``run`` a
+rerun reuses the versions already committed and writes only the missing ones, so it
 produces the same store.
 """
 
@@ -26,7 +26,7 @@ from .plans import lookup as lookup_plans
 from .plans import pricing as pricing_plans
 from .plans import sales as sales_plans
 from .plans import stock as stock_plans
-from .sources.schema import LOAD_ORDER, TABLES
+from .sources.schema import LOAD_ORDER, TABLES, TARGET_TABLES
 from .sources.tables import latest_version, read_table, read_tables, resumable, write_version
 
 
@@ -217,12 +217,13 @@ def apply_date_updates(spark: SparkSession, root: str, out: str, target: str,
     (customer, employee, orders, inventory or promotion)."""
     log = read_table(spark, root, "row_changes")
     if target == "promotion":
-        applied = ch.apply_promotion_date_updates(log, read_table(spark, root, "promotions"),
-                                                  as_of)
-        write_version(ch.rejected_promotion_updates(applied), out, "rejected_promotion_updates",
+        table = read_table(spark, root, "promotions")
+        steps = ch.promotion_steps(ch.log_entries(log, "update", "promotion"), table, as_of)
+        steps = _written(spark, write_version(steps, out, "promotion_date_steps", run), steps)
+        write_version(ch.rejected_promotion_updates(steps), out, "rejected_promotion_updates",
                       run)
-        return write_version(applied.select(*TABLES["promotions"].columns), out, "promotions",
-                             run)
+        return write_version(ch.promotions_after(table, steps).drop("changed"), out,
+                             "promotions", run)
     name, column = _DATE_UPDATES[target]
     table = read_table(spark, root, name)
     if target == "inventory":
@@ -238,7 +239,6 @@ def update_by_key(spark: SparkSession, root: str, out: str, target: str = "produ
                   run: str | None = None) -> DataFrame:
     """Apply logged updates by key to a table without a write rule; writes
     the next version and the rejected entries."""
-    from .sources.schema import TARGET_TABLES
     name = TARGET_TABLES[target]
     log = read_table(spark, root, "row_changes")
     table = read_table(spark, root, name)
@@ -258,7 +258,6 @@ def update_by_key(spark: SparkSession, root: str, out: str, target: str = "produ
 def delete_by_key(spark: SparkSession, root: str, out: str, run: str | None = None) -> DataFrame:
     """Apply logged deletes; writes the next version of every table.
     Product stock is left as it is."""
-    from .sources.schema import TARGET_TABLES
     log = read_table(spark, root, "row_changes")
     store = read_tables(spark, root, *change_plans.STORE_TABLES)
     judged = ch.check_delete_blocked(log, store)
@@ -272,14 +271,32 @@ def delete_by_key(spark: SparkSession, root: str, out: str, run: str | None = No
 @resumable
 def apply_change_log(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
                      run: str | None = None, all_columns: bool = False) -> DataFrame:
-    """Replay the whole log and write the next version of every table. With
-    ``all_columns`` the tables with a date write rule also take the other
-    columns their updates set."""
-    store = read_tables(spark, root, *change_plans.STORE_TABLES)
-    nxt, summary = replay.apply_change_log(read_table(spark, root, "row_changes"), store, as_of,
-                                           all_columns=all_columns)
-    for name in change_plans.STORE_TABLES:
-        write_version(nxt[name], out, name, run)
+    """Apply the log and write the journal of its entries, the next version of
+    every table and the last key issued in each. With ``all_columns`` the tables
+    with a date write rule also take the other columns their updates set.
+
+    The log may grow: a later run into the same ``out`` applies only the entries
+    that no journal holds yet, to the tables that the run before left. What counts
+    as left is listed in ``change_log_state``, which a run writes last, so a run
+    that stops half-way has no effect. Returns the per-table summary.
+    """
+    state = latest_version(spark, out, "change_log_state")
+    left = [(r["name"], r["path"]) for r in spark.read.parquet(state).collect()] if state else []
+    tables, journals = dict(left), [path for name, path in left if name == "change_log_journal"]
+    log = read_table(spark, root, "row_changes")
+    if journals:
+        log = log.join(spark.read.parquet(*journals).select("change_id"), "change_id", "left_anti")
+    store = {name: spark.read.schema(TABLES[name].schema).parquet(tables[name]) if name in tables
+             else read_table(spark, root, name) for name in change_plans.STORE_TABLES}
+    issued = spark.read.parquet(tables["issued_keys"]) if "issued_keys" in tables else None
+    nxt, summary, journal = replay.apply_change_log(log, store, as_of, all_columns=all_columns,
+                                                    issued=issued)
+    new = {name: write_version(nxt[name], out, name, run) for name in TARGET_TABLES.values()}
+    new["issued_keys"] = write_version(journal.last_ids, out, "issued_keys", run)
+    new["change_log_journal"] = write_version(journal.entries, out, "change_log_journal", run)
+    rows = [("change_log_journal", path) for path in journals] + list(new.items())
+    write_version(spark.createDataFrame(rows, "name string, path string"), out, "change_log_state",
+                  run)
     return summary
 
 
@@ -288,7 +305,6 @@ def ingest(spark: SparkSession, root: str, out: str, target: str, as_of=DEFAULT_
            run: str | None = None) -> DataFrame:
     """Insert the logged rows of one target (customer, employee, orders,
     promotion or supplier); writes the next table version and the rejects."""
-    from .sources.schema import TARGET_TABLES
     t = read_tables(spark, root, "row_changes", "shop_customers", "staff", "shop_orders",
                     "promotions", "products", "shop_suppliers", "carriers")
     name = TARGET_TABLES[target]

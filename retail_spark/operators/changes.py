@@ -9,13 +9,15 @@ columns keep their values. Applied one entry at a time in log order, the
 rule for a single date has a closed form (see ``apply_date_updates``), so a
 whole log is applied with one map-side combined aggregate per key and one
 join, however many entries hit the same row. The promotion rule, which
-writes two dates and may reject an entry, is folded per key in log order.
+writes two dates and may reject an entry, is walked through in log order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -162,52 +164,79 @@ def update_inventory_dates(changes: DataFrame, receipts: DataFrame, as_of) -> Da
     return out.select("receipt_id", "received_date", "changed")
 
 
-def _promotion_step(as_of):
-    def step(acc: Column, x: Column) -> Column:
-        ns = F.when(x["ss"], x["vs"]).otherwise(acc["s"])
-        ne = F.when(x["se"], x["ve"]).otherwise(acc["e"])
-        fire = F.coalesce(ns != acc["s"], F.lit(False)) | F.coalesce(ne != acc["e"], F.lit(False))
-        cs, ce = clamp_date(ns, as_of), clamp_date(ne, as_of)
-        bad = F.coalesce(ce < cs, F.lit(False))
-        return (F.when(fire & ~bad, F.struct(cs.alias("s"), ce.alias("e"), acc["rej"].alias("rej")))
-                .when(fire & bad, F.struct(acc["s"].alias("s"), acc["e"].alias("e"),
-                                           F.concat(acc["rej"], F.array(x["change_id"]))
-                                           .alias("rej")))
-                .otherwise(acc))
-    return step
-
-
-def apply_promotion_date_updates(changes: DataFrame, promotions: DataFrame, as_of
-                                 ) -> DataFrame:
-    """Promotions after their logged date changes, with rejected entries.
-
-    Returns the promotions columns with the final dates, plus ``changed``
-    and ``rejected`` (the change_ids refused because the clamped end fell
-    before the clamped start). Each promotion's date entries are folded in
-    log order with a JVM-side ``aggregate``; entries that set neither date
-    cannot change anything and are dropped first.
+def _fold_dates(limit: int):
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        promotion, start, end = None, None, None
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                reason = None
+                new_start = row["start"] if row["sets_start"] else start
+                new_end = row["end"] if row["sets_end"] else end
+                if row["stored"]:
+                    promotion, start, end, moved = row["promotion_id"], row["start"], row["end"], False
+                elif row["promotion_id"] != promotion:
+                    continue
+                else:
+                    moved = any(a is not None and b is not None and a != b
+                                for a, b in ((new_start, start), (new_end, end)))
+                if moved:
+                    new_start, new_end = (None if d is None else min(d, limit) for d in (new_start, new_end))
+                    if new_start is not None and new_end is not None and new_end < new_start:
+                        reason, moved = "END_BEFORE_START", False
+                    else:
+                        moved = (new_start, new_end) != (start, end)
+                        start, end = new_start, new_end
+                out.append({"promotion_id": promotion, "change_id": row["change_id"], "start": start, "end": end,
+                            "moved": moved, "reason": reason})
+            yield pa.RecordBatch.from_pylist(out, pa.schema(
+                [("promotion_id", pa.int64()), ("change_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
+                 ("moved", pa.bool_()), ("reason", pa.string())]))
+    return fold
+
+
+def promotion_steps(entries: DataFrame, promotions: DataFrame, as_of) -> DataFrame:
+    """The two dates of every promotion after each of its logged updates.
+
+    If an entry changes either date, both are written, clamped to ``as_of``; an
+    entry that would end a promotion before it starts is refused. Returns
+    (promotion_id, change_id, start_date, end_date, moved, reason), and the stored
+    dates with a null change_id. The log is read in order and only the two current
+    dates are kept at any time, however many entries a promotion has.
     """
-    entries = (log_entries(changes, "update", "promotion")
-               .where(sets("start_date") | sets("end_date"))
-               .select(F.col("key_1").alias("promotion_id"),
-                       F.struct("change_id", sets("start_date").alias("ss"),
-                                F.col("after.start_date").alias("vs"),
-                                sets("end_date").alias("se"),
-                                F.col("after.end_date").alias("ve")).alias("x")))
-    history = entries.groupBy("promotion_id").agg(
-        F.array_sort(F.collect_list("x")).alias("h"))
-    joined = promotions.join(history, "promotion_id", "left")
-    init = F.struct(F.col("start_date").alias("s"), F.col("end_date").alias("e"),
-                    F.array().cast("array<bigint>").alias("rej"))
-    folded = joined.withColumn(
-        "_f", F.when(F.col("h").isNull(), init)
-        .otherwise(F.aggregate(F.col("h"), init, _promotion_step(as_of))))
-    cols = [c for c in promotions.columns if c not in ("start_date", "end_date")]
-    return folded.select(
-        *cols, F.col("_f.s").alias("start_date"), F.col("_f.e").alias("end_date"),
-        (~(F.col("_f.s").eqNullSafe(F.col("start_date"))
-           & F.col("_f.e").eqNullSafe(F.col("end_date")))).alias("changed"),
-        F.col("_f.rej").alias("rejected"))
+    flag, none = F.lit(False), F.lit(None).cast("long")
+    stored = promotions.where("promotion_id IS NOT NULL").select(
+        "promotion_id", none.alias("change_id"), F.lit(True).alias("stored"), flag.alias("sets_start"),
+        F.unix_date("start_date").alias("start"), flag.alias("sets_end"), F.unix_date("end_date").alias("end"))
+    steps = (entries.where(sets("start_date") | sets("end_date")).where("key_1 IS NOT NULL")
+             .select(F.col("key_1").alias("promotion_id"), "change_id", flag.alias("stored"),
+                     sets("start_date").alias("sets_start"), F.unix_date("after.start_date").alias("start"),
+                     sets("end_date").alias("sets_end"), F.unix_date("after.end_date").alias("end")))
+    limit = entries.sparkSession.range(1).select(F.unix_date(F.lit(str(as_of)).cast("date"))).first()[0]
+    walked = (stored.union(steps).repartition("promotion_id").sortWithinPartitions("promotion_id", "change_id")
+              .mapInArrow(_fold_dates(limit), "promotion_id long, change_id long, start int, end int, moved boolean, "
+                                              "reason string"))
+    return walked.select("promotion_id", "change_id", F.date_from_unix_date("start").alias("start_date"),
+                         F.date_from_unix_date("end").alias("end_date"), "moved", "reason")
+
+
+def promotions_after(promotions: DataFrame, steps: DataFrame) -> DataFrame:
+    """``promotions`` with the dates that ``promotion_steps`` leaves, and ``changed``."""
+    last = steps.groupBy("promotion_id").agg(F.max_by(
+        F.struct("start_date", "end_date"), F.coalesce("change_id", F.lit(-1))).alias("_last"))
+    joined = promotions.join(last, "promotion_id", "left")
+    dates = {c: F.when(F.col("_last").isNull(), F.col(c)).otherwise(F.col(f"_last.{c}"))
+             for c in ("start_date", "end_date")}
+    changed = ~(dates["start_date"].eqNullSafe(F.col("start_date"))
+                & dates["end_date"].eqNullSafe(F.col("end_date")))
+    return joined.select(*[dates[c].alias(c) if c in dates else c for c in promotions.columns],
+                         changed.alias("changed"))
+
+
+def apply_promotion_date_updates(changes: DataFrame, promotions: DataFrame, as_of) -> DataFrame:
+    """Promotions after their logged date changes, with ``changed``."""
+    entries = log_entries(changes, "update", "promotion")
+    return promotions_after(promotions, promotion_steps(entries, promotions, as_of))
 
 
 def update_promotion_dates(changes: DataFrame, promotions: DataFrame, as_of) -> DataFrame:
@@ -215,9 +244,9 @@ def update_promotion_dates(changes: DataFrame, promotions: DataFrame, as_of) ->
         "promotion_id", "start_date", "end_date", "changed")
 
 
-def rejected_promotion_updates(applied: DataFrame) -> DataFrame:
-    return applied.select("promotion_id", F.explode("rejected").alias("change_id")) \
-        .withColumn("reason", F.lit("END_BEFORE_START"))
+def rejected_promotion_updates(steps: DataFrame) -> DataFrame:
+    """The entries that ``promotion_steps`` refused."""
+    return steps.where("reason IS NOT NULL").select("promotion_id", "change_id", "reason")
 
 
 # Applying every set column ------------------------------------------------------
@@ -244,7 +273,7 @@ def apply_all_columns(changes: DataFrame, rows: DataFrame, target: str, as_of) -
     others = [c for c in spec.columns if c in AFTER_FIELDS and c not in spec.key
               and c not in dates]
     if target == "promotion":
-        dated = apply_promotion_date_updates(changes, rows, as_of).drop("rejected")
+        dated = apply_promotion_date_updates(changes, rows, as_of)
     else:
         base = rows.dropDuplicates(["receipt_id"]) if target == "inventory" else rows
         dated = apply_date_updates(base, entries, dates[0], spec.key, as_of)
@@ -282,18 +311,18 @@ def valid_updates(changes: DataFrame, target: str) -> DataFrame:
     judged on its own."""
     name = TARGET_TABLES[target]
     required = tuple(c for c in TABLES[name].required if c not in TABLES[name].key)
-    broken = F.coalesce(_made_null(required) | _too_long(name), F.lit(False))
+    broken = F.coalesce(made_null(required) | too_long(name), F.lit(False))
     return log_entries(changes, "update", target).where(~broken)
 
 
-def _too_long(spec_name: str) -> Column:
+def too_long(spec_name: str) -> Column:
     spec = TABLES[spec_name]
     conds = [sets(c) & (utf16_length(F.col(f"after.{c}")) > n)
              for c, n in spec.text_limits().items() if c in AFTER_FIELDS]
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
 
-def _made_null(columns: tuple[str, ...]) -> Column:
+def made_null(columns: tuple[str, ...]) -> Column:
     conds = [sets(c) & F.col(f"after.{c}").isNull() for c in columns if c in AFTER_FIELDS]
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
 
@@ -320,8 +349,8 @@ def judge_updates(changes: DataFrame, target: str, table: DataFrame) -> DataFram
               .withColumn("reason",
                           F.when(~F.col("matched"), F.lit(None).cast("string"))
                           .when(F.col("_n") > 1, F.lit("DUPLICATE_KEY"))
-                          .when(_made_null(required), F.lit("NULL_VALUE"))
-                          .when(_too_long(name), F.lit("TOO_LONG")))
+                          .when(made_null(required), F.lit("NULL_VALUE"))
+                          .when(too_long(name), F.lit("TOO_LONG")))
               .withColumn("applied", F.col("matched") & F.col("reason").isNull())
               .drop("_n", "_m"))
     return judged
@@ -400,53 +429,6 @@ def delete_by_key(changes: DataFrame, store: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def deletes_in_log_order(changes: DataFrame, store: dict[str, DataFrame],
-                         inserted: tuple[str, ...] = ()) -> DataFrame:
-    """Rows that the log deletes when its entries apply one after another:
-    target_table, key_1, key_2 and ``died``, the entry that deletes the row.
-
-    A delete fails while a child row points to its row, and succeeds once
-    all of those have been deleted before it. Logged inserts of the targets
-    named in ``inserted`` hold their parents from then on. Child tables are
-    read only for parents that the log wants to delete.
-    """
-    targets = {name: target for target, name in TARGET_TABLES.items()}
-    found: dict[str, DataFrame] = {}
-
-    def deaths(target: str) -> DataFrame:
-        if target in found:
-            return found[target]
-        logged = ["key_1", "key_2"][:len(TABLES[TARGET_TABLES[target]].key)]
-        mine = log_entries(changes, "delete", target).select("change_id", *logged)
-        holds = []
-        for child, col in CHILDREN.get(target, ()):
-            key = TABLES[child].key
-            gone = deaths(targets[child]).select(
-                *[F.col(k).alias(c) for k, c in zip(("key_1", "key_2"), key)], "died")
-            wanted = mine.select(F.col("key_1").alias(col)).distinct()
-            rows = store[child].select(*{*key, col}).join(wanted, col, "left_semi")
-            holds.append(rows.join(gone, list(key), "left").select(
-                F.col(col).alias("key_1"), F.col("died").isNull().alias("kept"),
-                F.col("died").alias("freed"), F.lit(None).cast("long").alias("taken")))
-            if targets[child] in inserted:
-                holds.append(log_entries(changes, "insert", targets[child]).select(
-                    new_value(col).alias("key_1"), F.lit(False).alias("kept"),
-                    F.lit(None).cast("long").alias("freed"), F.col("change_id").alias("taken")))
-        if holds:
-            held = reduce(lambda a, b: a.unionByName(b), holds).groupBy("key_1").agg(
-                F.max("kept").alias("kept"), F.max("freed").alias("freed"),
-                F.min("taken").alias("taken"))
-            mine = mine.join(held, "key_1", "left").where(
-                "NOT coalesce(kept, false) AND (freed IS NULL OR change_id > freed) "
-                "AND (taken IS NULL OR change_id < taken)")
-        key_2 = F.col("key_2") if len(logged) > 1 else F.lit(None).cast("long")
-        found[target] = mine.groupBy(*logged).agg(F.min("change_id").alias("died")).select(
-            F.lit(target).alias("target_table"), "key_1", key_2.alias("key_2"), "died")
-        return found[target]
-
-    return reduce(lambda a, b: a.unionByName(b), [deaths(t) for t in TARGET_TABLES])
-
-
 def remove_deleted(table: DataFrame, changes: DataFrame, store: dict[str, DataFrame],
                    target: str, judged: DataFrame | None = None) -> DataFrame:
     """``table`` without the rows that unblocked deletes of ``target`` name.

@@ -154,8 +154,7 @@ def insert_rows(changes: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def ingest_customers(changes: DataFrame, customers: DataFrame, as_of) -> Result:
-    length_cols = ["first_name", "last_name", "phone_number", "email", "city", "address"]
-    return ingest_from_log(changes, "customer", customers, as_of, length_columns=length_cols)
+    return ingest_from_log(changes, "customer", customers, as_of)
 
 
 def ingest_employees(changes: DataFrame, staff: DataFrame, as_of) -> Result:
@@ -441,8 +440,7 @@ def _sql_utf16(expr: str) -> str:
     return f"(length({t}) + length(regexp_replace({t}, '[\\x{{0}}-\\x{{FFFF}}]', '', 'g')))"
 
 
-def _ingest_sql(target: str, out_cols: tuple[str, ...], length_cols=None,
-                as_of: str = "2025-03-27") -> str:
+def _ingest_sql(target: str, out_cols: tuple[str, ...], as_of: str = "2025-03-27") -> str:
     """Reference SQL for inserting the logged rows of one target."""
     from .changes import AFTER_FIELDS
     name = TARGET_TABLES[target]
@@ -458,7 +456,7 @@ def _ingest_sql(target: str, out_cols: tuple[str, ...], length_cols=None,
     limits = spec.text_limits()
     nulls = " OR ".join(f"{c} IS NULL" for c in spec.required if c != key) or "false"
     longs = " OR ".join(f"COALESCE({_sql_utf16(c)} > {limits[c]}, false)"
-                        for c in (length_cols or list(limits))) or "false"
+                        for c in limits) or "false"
     orphans = " OR ".join(f"({c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} "
                           f"WHERE {pc} IS NOT NULL))" for c, p, pc in spec.parents
                           if target in ("orders", "promotion")) or "false"
@@ -483,9 +481,7 @@ FROM j, m
 
 
 INSERT_ROWS_SQL = _ingest_sql("supplier", ())
-INGEST_CUSTOMERS_SQL = _ingest_sql(
-    "customer", ("registration_date",),
-    ["first_name", "last_name", "phone_number", "email", "city", "address"])
+INGEST_CUSTOMERS_SQL = _ingest_sql("customer", ("registration_date",))
 INGEST_EMPLOYEES_SQL = _ingest_sql("employee", ("hire_date",))
 INGEST_ORDERS_SQL = _ingest_sql("orders", ("order_date",))
 INGEST_PROMOTIONS_SQL = _ingest_sql("promotion", ("start_date", "end_date"))

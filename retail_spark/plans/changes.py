@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
 from ..operators import changes as ch
+from ..operators import journal, replay
 from ..sources.tables import read_table, read_tables
 
 STORE_TABLES = ("shop_customers", "staff", "shop_orders", "promotions", "stock_receipts",
@@ -78,6 +79,10 @@ def pair_row_images(spark: SparkSession, root: str) -> DataFrame:
 def apply_change_log(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-table summary of replaying the whole log; see
     ``retail_spark.jobs`` for writing the next store version."""
-    from ..operators.replay import apply_change_log as replay
-    _, summary = replay(_log(spark, root), _store(spark, root), as_of)
-    return summary
+    return replay.apply_change_log(_log(spark, root), _store(spark, root), as_of)[1]
+
+
+def change_log_journal(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What every logged statement changed, which key it issued or why it was
+    refused."""
+    return journal.change_log_journal(_log(spark, root), _store(spark, root), as_of)

@@ -364,9 +364,12 @@ def stream_change_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
             df.write.mode("errorifexists").parquet(path)
             return spark.read.schema(df.schema).parquet(path)
 
-        nxt, summary = apply_change_log(new, current, as_of, materialize)
+        keys = {b: p for b, p in committed_batches(spark, f"{run}/issued_keys").items() if b < batch_id}
+        issued = spark.read.parquet(keys[max(keys)]) if keys else None
+        nxt, summary, journal = apply_change_log(new, current, as_of, materialize, issued=issued)
         for name in _STORE:
             write_batch(nxt[name], f"{run}/store/{name}", batch_id)
+        write_batch(journal.last_ids, f"{run}/issued_keys", batch_id)
         write_batch(new.select("change_id"), f"{run}/applied", batch_id)
         write_batch(summary.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"),
                     f"{run}/summary", batch_id)

@@ -83,12 +83,14 @@ def test_promotion_dates_equal_a_loop(spark, sample):
                 rejected.add(cid)
             else:
                 state[k1] = (s2, e2)
-    applied = ch.apply_promotion_date_updates(
-        spark.read.parquet(root + "/row_changes.parquet"),
-        spark.read.parquet(root + "/promotions.parquet"), AS_OF)
-    got = {r.promotion_id: (r.start_date, r.end_date) for r in applied.collect()}
+    promotions = spark.read.parquet(root + "/promotions.parquet")
+    steps = ch.promotion_steps(
+        ch.log_entries(spark.read.parquet(root + "/row_changes.parquet"), "update", "promotion"),
+        promotions, AS_OF)
+    got = {r.promotion_id: (r.start_date, r.end_date)
+           for r in ch.promotions_after(promotions, steps).collect()}
     assert got == state
-    got_rej = {r.change_id for r in ch.rejected_promotion_updates(applied).collect()}
+    got_rej = {r.change_id for r in ch.rejected_promotion_updates(steps).collect()}
     assert got_rej == rejected
 
 

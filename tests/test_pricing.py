@@ -78,8 +78,9 @@ def test_activity_bounds(spark):
 def test_winners_match_single_day_rule(spark):
     promos = spark.read.parquet(folder("odd") + "/promotions.parquet")
     days = spark.createDataFrame([(d(-40),), (T,), (d(200),)], "day date")
+    keys = promos.select("product_id").distinct().crossJoin(days)
     many = {(r.product_id, r.day): r.promotion_id
-            for r in pricing.promotion_winners(promos, days).collect()}
+            for r in pricing.promotion_winners(promos, keys).collect()}
     for day in (d(-40), T, d(200)):
         one = {(r.product_id, day): r.promotion_id
                for r in pricing.latest_promotion(promos, day).collect()}
