@@ -30,6 +30,10 @@ from retail_spark.llm.textbytes import slices
 MARK = "▁"
 _UNIGRAM, _BPE = 1, 2
 _CONTROL, _BYTE = 3, 6
+#: Ids of known pieces that a process keeps, and bytes of text it encodes at once.
+#: Small, because an executor has a process per core and other work leaves it
+#: little memory.
+_REMEMBERED, _AT_ONCE = 1 << 20, 1 << 19
 
 
 def default_model_path() -> str:
@@ -76,7 +80,7 @@ class PieceCodec:
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = False
         self.reference = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.corrected = 0
-        self.memory = PieceMemory(self._encode_new, self._cutter(joined))
+        self.memory = PieceMemory(self._encode_new, self._cutter(joined), _REMEMBERED)
 
     @staticmethod
     def _cutter(joined: list[str]) -> Cutter | None:
@@ -173,7 +177,7 @@ def encode(text: Column, model_path: str | None = None) -> Column:
     @F.arrow_udf("struct<n_tokens: long, input_ids: array<int>, decoded_sha256: string, restored: boolean>")
     def apply(texts: pa.Array) -> pa.Array:
         values, sizes, digests, restored = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [], []
-        for low, high in slices(texts):
+        for low, high in slices(texts, _AT_ONCE):
             ids, counts, back, same = codec(path).round_trip(texts[low:high])
             values.append(ids)
             sizes.append(counts)
