@@ -1,10 +1,12 @@
 """Drop lines that many documents share, keeping them in one document.
 
-Line hashes are range-partitioned together with the document id and sorted by
-document and position, so the lines of one key stream past in document order
-and a key that fills a third of the corpus spreads over many partitions. One
-row per key and document survives that pass; counts and the keeping document
-come from aggregates that combine before they shuffle.
+Texts are split once. The hashes of their lines are range-partitioned together
+with the document id and written in order of document and position, each with
+the number of its partition. All lines of one key in one document lie together,
+so every partition reduces them to first occurrences by itself and counts each
+document once; a key's counts are then added up over its partitions. What is to
+be dropped is looked up by key and partition, so a line that fills a third of the
+corpus is spread over as many tasks as it has partitions.
 
 Instead of text, every document gets its keep bitmap, compressed as run
 lengths: the ranges of lines that stay. Only DataFrame functions are used.
@@ -17,6 +19,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_spark.session import ensure_checkpoint_dir
+
 _BLANKS = " \t\n\x0b\f\r"
 
 
@@ -43,22 +47,26 @@ def with_keep_runs(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, id_c
     Null and empty texts have one empty line, which stays. Repeated rows of a
     document count as one document and get the same answer. Rows with a null
     id hold nothing: they lose no line and count for none. An existing column
-    named ``out_col`` is replaced; all other columns are passed on.
+    named ``out_col`` is replaced; all other columns are passed on. An empty table
+    stays empty. The hashes are written to the shared checkpoint folder.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"))
     texts = rows.select(F.col("row")[id_col].alias("id"), F.col("row")[text_col].alias("text")).where("id IS NOT NULL")
     keys = F.transform(text_lines(F.col("text")), lambda x: F.when(F.length(x) >= min_chars, line_key(x)))
-    lines = (texts.select("id", F.xxhash64("text").alias("version"), F.posexplode(keys))
+    found = (texts.select("id", F.xxhash64("text").alias("version"), F.posexplode(keys))
              .where(F.length("col") >= min_chars)
              .select(F.xxhash64("col").alias("hash_1"), F.xxhash64(F.lit(1), "col").alias("hash_2"),
-                     "id", "version", "pos"))
-    ordered = (lines.repartitionByRange("hash_1", "hash_2", "id")
-               .sortWithinPartitions("hash_1", "hash_2", "id", "pos"))
+                     "id", "version", "pos").checkpoint())
     key = ["hash_1", "hash_2"]
-    shared = (ordered.groupBy(*key, "id").agg(F.first("pos")).groupBy(*key)
-              .agg(F.count("*").alias("holders"), F.max("id").alias("keeper"))
-              .where(F.col("holders") >= min_docs).select(*key, "keeper"))
-    dropped = (ordered.join(shared, key).where("id <> keeper").groupBy("id", "version")
+    ordered = (found.repartitionByRange(*key, "id").sortWithinPartitions(*key, "id", "pos")
+               .withColumn("part", F.spark_partition_id()).checkpoint())
+    runs = (ordered.select(*key, "part", "id").distinct().groupBy(*key, "part")
+            .agg(F.count("*").alias("holders"), F.max("id").alias("last")))
+    shared = (runs.groupBy(*key).agg(F.sum("holders").alias("holders"), F.max("last").alias("keeper"),
+                                     F.collect_set("part").alias("parts"))
+              .where(F.col("holders") >= min_docs).select(*key, "keeper", F.explode("parts").alias("part")))
+    dropped = (ordered.join(shared, [*key, "part"]).where("id <> keeper").groupBy("id", "version")
                .agg(F.sort_array(F.collect_set("pos")).alias("dropped")))
     joined = (rows.withColumn("id", F.col("row")[id_col])
               .withColumn("version", F.xxhash64(F.col("row")[text_col]))

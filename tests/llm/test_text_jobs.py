@@ -1,6 +1,7 @@
 """Text jobs against brute force, with null, empty, long and repeated texts."""
 
 import collections
+import random
 
 import pyarrow as pa
 import pytest
@@ -82,6 +83,26 @@ def test_shared_lines_stay_in_the_largest_document(spark):
     assert line.translate(LOWER) == line.lower()
 
 
+def test_shared_lines_equal_a_loop(spark):
+    rng = random.Random(6)
+    pool = [f"{' ' * (i % 3)}Line {i} {'that many of the documents share' if i % 4 else 'É' * 40}\t" for i in range(12)]
+    texts = [(i, "\n".join(rng.choices(pool, k=rng.randrange(9)))) for i in range(60)] + [(60, None), (7, pool[1])]
+    holders: dict[str, set[int]] = {}
+    for doc, text in texts:
+        for line in (text or "").split("\n"):
+            holders.setdefault(line.strip(" \t\n\x0b\f\r").translate(LOWER), set()).add(doc)
+
+    def kept(doc, text):
+        lines = [(line, line.strip(" \t\n\x0b\f\r").translate(LOWER)) for line in (text or "").split("\n")]
+        return "\n".join(line for line, key in lines
+                         if len(key) < 40 or len(holders[key]) < 20 or max(holders[key]) == doc)
+
+    docs = line_dedup.with_keep_runs(table(spark, texts), min_docs=20)
+    got = docs.select("doc_id", line_dedup.kept_text(F.col("text"), F.col("kept")).alias("new")).collect()
+    assert sorted(map(tuple, got)) == sorted((doc, kept(doc, text)) for doc, text in texts)
+    assert any(len(x) >= 20 for key, x in holders.items() if len(key) >= 40)
+
+
 def test_licenses(spark):
     rows = [(1, "x " * 999 + "Released under the MIT License. " + "y " * 99), (2, "the MIT License"), (3, None),
             (4, "(c) me\nLicensed under the\nAPACHE License, Version 2.0 (the License);")]
