@@ -12,11 +12,11 @@ turns a convolution into a few lookups.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,8 @@ WINDOW = 256
 _WIDTHS = (2, 3, 4)
 _FILTERS = 8
 _SPAN = 4
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+_BUCKETS = 64
 
 
 @dataclass
@@ -125,9 +126,11 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", per_l
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     middle = F.greatest(F.lit(1), F.floor((F.length("text") - WINDOW) / 2)).cast("int")
-    order = Window.partitionBy("lang").orderBy("key", "part")
-    sample = (rows.select("lang", F.xxhash64("text").alias("key"), F.substring("text", middle, WINDOW).alias("part"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language))
+    sample = rows.select("lang", F.xxhash64("text").alias("key"), F.substring("text", middle, WINDOW).alias("part"))
+    sample = sample.withColumn("bucket", F.pmod("key", F.lit(_BUCKETS)))
+    for group in (["lang", "bucket"], ["lang"]):  # a language with most of the texts is cut down in buckets first
+        order = Window.partitionBy(*group).orderBy("key", "part")
+        sample = sample.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
     known = [r["lang"] for r in docs.groupBy(F.col(lang_col).alias("lang")).count().where("lang IS NOT NULL")
              .orderBy(F.desc("count"), "lang").limit(max_languages).collect()]
     found = sample.where(F.col("lang").isin(known)).orderBy("lang", "place").collect() if known else []
