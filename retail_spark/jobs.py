@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from . import DEFAULT_AS_OF
 from .operators import changes as ch
 from .operators import ingest as ing
-from .operators import quality, replay, stock
+from .operators import customers, history, mart, quality, replay, stock
 from .plans import analytics as analytics_plans
 from .plans import changes as change_plans
 from .plans import ingest as ingest_plans
@@ -48,6 +48,9 @@ REPORTS = {
     "product_sales_totals": sales_plans.product_sales_totals,
     "top_products_by_revenue": sales_plans.top_products_by_revenue,
     "category_sales_totals": sales_plans.category_sales_totals,
+    "late_delivery_rate": sales_plans.late_delivery_rate,
+    "customer_cohort_retention": sales_plans.customer_cohort_retention,
+    "stock_valuation_after_run": stock_plans.stock_valuation_after_run,
     "stock_valuation": pricing_plans.stock_valuation,
     "promotional_prices": pricing_plans.promotional_prices,
     "daily_price_calendar": pricing_plans.daily_price_calendar,
@@ -200,6 +203,35 @@ def add_products(spark: SparkSession, root: str, out: str, requests: DataFrame |
     return ing.add_products_report(res)
 
 
+# Customers and sales -----------------------------------------------------------------
+
+@resumable
+def merge_duplicate_customers(spark: SparkSession, root: str, out: str, run: str | None = None
+                              ) -> DataFrame:
+    """Merge the accounts of the same customer: write the map from old to surviving
+    ids, the merged customers and the orders with surviving ids. Returns a row per
+    merged customer."""
+    t = read_tables(spark, root, "shop_customers", "shop_orders", "order_lines")
+    survivors = customers.surviving_accounts(t["shop_customers"])
+    survivors = _written(spark, write_version(survivors, out, "customer_id_map", run), survivors)
+    merged = customers.merged_customers(t["shop_customers"], survivors)
+    write_version(merged.drop("accounts"), out, "shop_customers", run)
+    write_version(customers.moved_orders(t["shop_orders"], survivors), out, "shop_orders", run)
+    return customers.merge_duplicate_customers(t["shop_customers"], t["shop_orders"], t["order_lines"],
+                                               survivors)
+
+
+@resumable
+def build_sales_mart(spark: SparkSession, root: str, out: str, run: str | None = None) -> str:
+    """Write the sales mart with a folder per month of order date, and the lines
+    without an order or product with their reason. Every build is a whole new version,
+    so building again adds no line twice. Returns the path of the mart."""
+    rows, quarantined = mart.build_sales_mart(sales_plans.mart_tables(spark, root))
+    write_version(quarantined, out, "quarantined_lines", run)
+    monthly = rows.withColumn("month", F.trunc("order_date", "MM"))
+    return write_version(monthly, out, "sales_mart", run, partition_by="month")
+
+
 # Change log ------------------------------------------------------------------------
 
 _DATE_UPDATES = {
@@ -272,7 +304,8 @@ def delete_by_key(spark: SparkSession, root: str, out: str, run: str | None = No
 def apply_change_log(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
                      run: str | None = None, all_columns: bool = False) -> DataFrame:
     """Apply the log and write the journal of its entries, the next version of
-    every table and the last key issued in each. With ``all_columns`` the tables
+    every table, the versions that every product went through and the last key issued
+    in each table. With ``all_columns`` the tables
     with a date write rule also take the other columns their updates set.
 
     The log may grow: a later run into the same ``out`` applies only the entries
@@ -292,6 +325,7 @@ def apply_change_log(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_
     nxt, summary, journal = replay.apply_change_log(log, store, as_of, all_columns=all_columns,
                                                     issued=issued)
     new = {name: write_version(nxt[name], out, name, run) for name in TARGET_TABLES.values()}
+    write_version(history.product_history(log, store["products"], journal), out, "product_history", run)
     new["issued_keys"] = write_version(journal.last_ids, out, "issued_keys", run)
     new["change_log_journal"] = write_version(journal.entries, out, "change_log_journal", run)
     rows = [("change_log_journal", path) for path in journals] + list(new.items())

@@ -345,6 +345,24 @@ def stock_valuation(categories: DataFrame, products: DataFrame, promotions: Data
                  F.sum("promo_value").alias("promo_value")))
 
 
+def stock_valuation_after_run(categories: DataFrame, products: DataFrame, promotions: DataFrame,
+                              closing: DataFrame, as_of) -> DataFrame:
+    """The stock that a stock run leaves, valued per category at list price and at
+    the promotional price on ``as_of``.
+
+    ``closing`` is the run's summary (product_id, closing_stock). Every category has
+    a row, with 0 if it has no products; products without a known category share one
+    with a null id."""
+    left = products.drop("stock_quantity").join(
+        closing.select("product_id", F.col("closing_stock").alias("stock_quantity")), "product_id")
+    value = stock_valuation(categories, left, promotions, as_of).select(
+        "category_id", "units", "list_value", F.col("promo_value").alias("promotional_value"))
+    sums = ("units", "list_value", "promotional_value")
+    known = categories.select("category_id").join(value, "category_id", "left").select(
+        "category_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in sums])
+    return known.unionByName(value.where("category_id IS NULL"))
+
+
 STOCK_VALUATION_SQL = f"""
 WITH pp AS ({PROMOTIONAL_PRICES_SQL}),
 per AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
 from ..operators import changes as ch
-from ..operators import journal, replay
+from ..operators import history, journal, replay
 from ..sources.tables import read_table, read_tables
 
 STORE_TABLES = ("shop_customers", "staff", "shop_orders", "promotions", "stock_receipts",
@@ -86,3 +86,9 @@ def change_log_journal(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     """What every logged statement changed, which key it issued or why it was
     refused."""
     return journal.change_log_journal(_log(spark, root), _store(spark, root), as_of)
+
+
+def product_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every version of each product with the period it was valid."""
+    log, store = _log(spark, root), _store(spark, root)
+    return history.product_history(log, store["products"], journal.judge_log(log, store, as_of))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
-from ..operators import sales
-from ..sources.tables import read_table
+from ..operators import customers, mart, sales
+from ..sources.tables import read_table, read_tables
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -70,3 +70,29 @@ def category_sales_totals(spark: SparkSession, root: str) -> DataFrame:
     return sales.category_sales_totals(read_table(spark, root, "categories"),
                                        read_table(spark, root, "products"),
                                        read_table(spark, root, "order_lines"))
+
+
+def mart_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return read_tables(spark, root, "order_lines", "shop_orders", "products", "categories",
+                       "shop_customers", "staff", "carriers")
+
+
+def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    return mart.build_sales_mart(mart_tables(spark, root))[0]
+
+
+def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "delivery_scans", "shop_orders", "carriers")
+    return mart.late_delivery_rate(t["delivery_scans"], t["shop_orders"], t["carriers"])
+
+
+def customer_cohort_retention(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = read_tables(spark, root, "shop_customers", "shop_orders")
+    return customers.customer_cohort_retention(t["shop_customers"], t["shop_orders"], as_of)
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "shop_customers", "shop_orders", "order_lines")
+    survivors = customers.surviving_accounts(t["shop_customers"])
+    return customers.merge_duplicate_customers(t["shop_customers"], t["shop_orders"], t["order_lines"],
+                                               survivors)

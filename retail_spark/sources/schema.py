@@ -172,6 +172,7 @@ AFTER_IMAGE = _struct(
 FEEDS: dict[str, StructType] = {
     "sale_requests": _struct(("request_id", L), ("requested_at", TS), ("received_at", TS),
                              ("product_id", L), ("order_id", L), ("quantity", L)),
+    "delivery_scans": _struct(("scan_id", L), ("order_id", L), ("scanned_at", TS), ("event", S)),
     "row_changes": StructType([
         StructField("change_id", L), StructField("changed_at", TS),
         StructField("target_table", S), StructField("op", S),

@@ -67,8 +67,10 @@ def latest_version(spark: SparkSession, out_root: str, name: str) -> str | None:
     return f"{folder}/v{done[-1]}" if done else None
 
 
-def write_version(df: DataFrame, out_root: str, name: str, run: str | None = None) -> str:
-    """Write ``df`` as the next version of table ``name`` under ``out_root``.
+def write_version(df: DataFrame, out_root: str, name: str, run: str | None = None,
+                  partition_by: str | None = None) -> str:
+    """Write ``df`` as the next version of table ``name`` under ``out_root``,
+    optionally with a folder per value of ``partition_by``.
 
     Within an unfinished ``run`` (see :func:`resumable`) a version that the same
     run has committed is reused instead of written again. Returns the path.
@@ -80,7 +82,8 @@ def write_version(df: DataFrame, out_root: str, name: str, run: str | None = Non
         return f"{folder}/v{done[-1][0]}"
     versions = _list_versions(spark, folder)
     number = versions[-1][0] + 1 if versions else 1
-    df.write.mode("errorifexists").parquet(f"{folder}/v{number}")
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{folder}/v{number}")
     if run:
         _make_folder(spark, f"{_run_folder(out_root, run)}/{name}/v{number}")
     return f"{folder}/v{number}"

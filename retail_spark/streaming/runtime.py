@@ -87,6 +87,16 @@ def read_batches(spark: SparkSession, folder: str, schema, before: int | None =
     return spark.read.schema(schema).parquet(*paths)
 
 
+def latest_state(spark: SparkSession, folder: str, schema, before: int | None = None) -> DataFrame:
+    """The state that the last committed micro-batch left, optionally the last one
+    before ``before``. Each micro-batch writes its state whole, so one folder is
+    read however long the feed has run."""
+    done = [b for b in committed_batches(spark, folder) if before is None or b < before]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(committed_batches(spark, folder)[max(done)])
+
+
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop."""
     query = (stream_writer.option("checkpointLocation", checkpoint)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 TABLE_NAMES = ("categories", "carriers", "staff", "shop_suppliers", "shop_customers",
                "products", "promotions", "shop_orders", "order_lines", "stock_receipts",
-               "sale_requests", "row_changes")
+               "sale_requests", "row_changes", "delivery_scans")
 
 
 def data_root() -> str:
