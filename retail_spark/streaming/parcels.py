@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import status_key
-from ..sources.schema import schema_of
 from .runtime import committed_batches, feed, latest_state, run_folder, run_until_caught_up, write_batch
 
 PARCEL = ("order_id long, last_event string, last_scan_at timestamp, delivered_at timestamp, "
@@ -30,25 +29,24 @@ def stream_parcel_status(spark: SparkSession, root: str, run: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow every parcel through the scan feed.
 
-    The feed is first landed without repeated scans, then counted per order. Scans
-    already seen and the figures per order are Spark's own streaming state, kept in
-    the checkpoints, so a scan counts once however often it is delivered and whenever
-    the job stops. No scan is too late. Each micro-batch reads the parcel table that
-    the one before it left, replaces the parcels that were scanned, and writes the
-    next table.
+    Scans already seen and the figures per order are Spark's own streaming state,
+    kept in the checkpoint, so a scan counts once however often it is delivered and
+    whenever the job stops. No scan is too late. Each micro-batch reads the parcel
+    table that the one before it left, replaces the parcels that were scanned, and
+    writes the next table.
     """
     run = run or run_folder(spark, "parcel_status")
-    seen = feed(spark, root, "delivery_scans", max_files_per_trigger).dropDuplicates(["scan_id"])
-    run_until_caught_up(seen.writeStream.format("parquet").option("path", f"{run}/scans"), f"{run}/scans-checkpoint")
-    scans = spark.readStream.schema(schema_of("delivery_scans")).parquet(f"{run}/scans")
+    scans = feed(spark, root, "delivery_scans", max_files_per_trigger).dropDuplicates(["scan_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/parcels"):
             return
         before = latest_state(spark, f"{run}/parcels", PARCEL, before=batch_id)
-        batch.persist()
-        write_batch(before.join(batch, "order_id", "left_anti").unionByName(batch), f"{run}/parcels", batch_id)
-        batch.unpersist()
+        figures = F.struct(*[c for c in before.columns if c != "order_id"])
+        merged = before.select("order_id", figures.alias("old")).join(
+            batch.select("order_id", figures.alias("new")), "order_id", "full")
+        write_batch(merged.select("order_id", F.coalesce("new", "old").alias("now")).select("order_id", "now.*"),
+                    f"{run}/parcels", batch_id)
 
     run_until_caught_up(parcel_rows(scans).writeStream.outputMode("update").foreachBatch(handle),
                         f"{run}/checkpoint")

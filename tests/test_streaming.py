@@ -1,5 +1,6 @@
 """Feed jobs run as streams and compared with their batch statements."""
 
+import datetime as dt
 import tempfile
 
 from retail_spark.sources.tables import read_table, read_tables
@@ -78,13 +79,18 @@ def test_sale_allocation_stream_serves_in_arrival_order(spark):
     assert again.count() == len(want)
 
 
-def test_change_apply_stream(spark):
-    root = folder("odd")
-    summary = feeds.stream_change_apply(spark, root, run=run_dir()).collect()
-    by_table = {r.table_name: r for r in summary}
-    assert set(by_table) >= {"shop_customers", "order_lines", "promotions"}
+def test_change_apply_stream_leaves_the_store_of_a_loop(spark):
+    from log_loop import apply_log
+    from retail_spark.plans.changes import STORE_TABLES
+    root, run = folder("odd"), run_dir()
+    store = read_tables(spark, root, *STORE_TABLES, "row_changes")
+    log = store.pop("row_changes").collect()
+    _, want = apply_log(log, {n: [r.asDict() for r in store[n].collect()] for n in STORE_TABLES},
+                        dt.date(2025, 3, 27))
+    summary = feeds.stream_change_apply(spark, root, run=run).collect()
+    assert {r.table_name for r in summary} >= {"shop_customers", "order_lines", "promotions"}
     for r in summary:
-        assert r.rows_after == r.rows_before - r.deleted + r.inserted
+        assert r.rows_after == r.rows_before - r.deleted + r.inserted == len(want[r.table_name])
 
 
 def test_sale_allocation_over_many_batches_and_a_restart(spark):
