@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from retail_spark.llm.pieces import Cutter, PieceMemory
 from retail_spark.llm.textbytes import slices
 
-_PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+_PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def default_tokenizer_path() -> str:
