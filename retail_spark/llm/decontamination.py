@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from retail_spark.llm.sizing import parts_for
 from retail_spark.llm.textbytes import ALPHANUMERIC, mix, slices, split_words
+from retail_spark.session import ensure_checkpoint_dir
 
 _FOUND = "struct<n_words: long, hits: array<struct<start: int, end: int>>, items: array<string>>"
 _HITS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -137,30 +138,33 @@ def _scan(texts: pa.Array, before: pa.Array | None, tables: list[PatternTable],
          pa.array(items, pa.list_(pa.string()))], names=["n_words", "hits", "items"])
 
 
-def benchmark_overlap(text: Column, benchmark: DataFrame, window: int = 10, id_col: str = "item_id",
-                      text_col: str = "text", part_bytes: int = 16 << 20) -> Column:
-    """A struct column that tells which words of ``text`` repeat benchmark items.
+def with_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
+                           found_col: str = "found", part_bytes: int = 16 << 20) -> DataFrame:
+    """Add a struct column that tells which words of a text repeat benchmark items.
 
-    Words are runs of ASCII letters and digits and of any character beyond
-    ASCII, with A-Z read as a-z. A window is ``window`` consecutive words of an
-    item; an item with fewer words is one window. The struct holds n_words,
-    hits (ranges of words inside any occurrence of a window, end exclusive,
-    maximal) and items (distinct ids of the items found, sorted as text).
+    ``benchmark`` has item_id and text. Words are runs of ASCII letters and digits
+    and of any character beyond ASCII, with A-Z read as a-z. A window is ``window``
+    consecutive words of an item; an item with fewer words is one window. The struct
+    holds n_words, hits (ranges of words inside any occurrence of a window, end
+    exclusive, maximal) and items (distinct ids of the items found, sorted as text).
 
-    Null or empty texts have no words and no hits. Items without words are
-    never found, repeated items count once, and a null item id reads as an
-    empty one. The benchmark is searched for in parts of at most about
-    ``part_bytes`` of text, so only a bounded part is sent to the executors at
-    a time, whatever its size.
+    Null or empty texts have no words and no hits. Items without words are never
+    found, repeated items count once, and a null item id reads as an empty one. A
+    column that already has the name ``found_col`` is replaced. The benchmark is
+    searched for in parts of about ``part_bytes`` of text. What one part found is
+    written to the shared checkpoint folder before the next part is read, so the
+    driver and the executors hold one part at a time, whatever the benchmark's size.
     """
-    parts = parts_for(benchmark, text_col, part_bytes)
-    items = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"),
-                             F.col(text_col).alias("text"))
-    found: Column | None = None
+    parts = parts_for(benchmark, "text", part_bytes)
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
     for part in range(parts):
+        if part:
+            ensure_checkpoint_dir(docs.sparkSession)
+            docs = docs.checkpoint()
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).distinct().collect()
-        found = _searcher([r["item"] for r in rows], [r["text"] for r in rows], window)(text, found)
-    return found
+        search = _searcher([r["item"] for r in rows], [r["text"] for r in rows], window)
+        docs = docs.withColumn(found_col, search(F.col(text_col), F.col(found_col) if part else None))
+    return docs
 
 
 def _searcher(names: list[str], texts: list[str | None], window: int):
@@ -184,5 +188,5 @@ def _searcher(names: list[str], texts: list[str | None], window: int):
 
 
 def hit_words(found: Column) -> Column:
-    """The number of words inside the hit ranges of :func:`benchmark_overlap`."""
+    """The number of words inside the hit ranges of :func:`with_benchmark_overlap`."""
     return F.aggregate(found["hits"], F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

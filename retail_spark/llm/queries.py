@@ -29,8 +29,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that repeat ten-word windows of benchmark items."""
-    found = decontamination.benchmark_overlap(F.col("text"), _table(spark, folder, "benchmark"))
-    docs = _table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    docs = decontamination.with_benchmark_overlap(_table(spark, folder, "documents").select("doc_id", "text"),
+                                                  _table(spark, folder, "benchmark"))
     hits = decontamination.hit_words(F.col("found"))
     return docs.select(
         "doc_id", F.col("found.n_words").alias("n_words"), hits.alias("n_hit"),

@@ -56,6 +56,12 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(host, path, query), lambda x: ~x.rlike(r"^\w+:\d*(\.\w+)?$")))
 
 
+def page_document(url: Column) -> Column:
+    """The number of the document that a URL shows: the last part of its path that
+    is a number, or null. Labels are looked up by it."""
+    return F.regexp_extract(url_path(url), r"(?s)^.*/([0-9]+)(?:/|$)", 1).try_cast("long")
+
+
 def learn_rules(urls: DataFrame, min_support: float = 0.002, min_pages: int = 20, min_confidence: float = 0.6,
                 min_lift: float = 1.5) -> DataFrame:
     """Token combinations that go with bad pages, from a table (url, bad).
@@ -79,16 +85,17 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, s
                page_col: str = "page_id", url_col: str = "url", label_id_col: str = "doc_id") -> DataFrame:
     """Host, path, fixed rule and verdict of every page.
 
-    A page is bad when its label is toxic or of low quality. Returns page_id,
+    A page is bad when the document that its URL names is labelled toxic or of low
+    quality. Returns page_id,
     host, path, rule (null if no fixed rule fits) and verdict (allow or block).
     URLs that are null or lack ``://`` have an empty host and path and are
     allowed. Repeated rows are judged alike; without labels nothing is learned
     and all pages beyond the fixed rules are allowed.
     """
     rows = pages.select(F.col(page_col).alias("page_id"), F.col(url_col).alias("url"))
-    marks = labels.groupBy(F.col(label_id_col).alias("page_id")).agg(
+    marks = labels.groupBy(F.col(label_id_col).alias("doc")).agg(
         F.max((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    learned = learn_rules(rows.join(marks, "page_id"))
+    learned = learn_rules(rows.withColumn("doc", page_document(F.col("url"))).join(marks, "doc"))
     index = learned.select("rule", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"))
     judged = (rows.withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
               .withColumn("site", site_rule(F.col("host"), F.col("path"), rules)))

@@ -120,13 +120,20 @@ def test_site_rules(spark, url, want):
     assert tuple(url_filter.judge_urls(pages, labels).first())[1:] == want
 
 
+def test_urls_name_their_document(spark):
+    urls = {"http://a.com/en/825?page=2": 825, "x://b/7/en/25/#top": 25, "http://a.com/9x": None, "http://a.com?q=/3": None,
+            "http://a.com/" + "9" * 30: None, "825": None, None: None}
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.doc for r in rows.select("url", url_filter.page_document(F.col("url")).alias("doc")).collect()} == urls
+
+
 def test_learned_rules_block_what_labels_condemn(spark):
     # Made-up pages: those of one host section are labelled toxic.
     pages = spark.range(400).selectExpr(
-        "id AS page_id", "concat('http://h', id % 4, '.org/', if(id % 8 < 4, 'spam', 'news'), '/', id) AS url")
+        "1000 + id AS page_id", "concat('http://h', id % 4, '.org/', if(id % 8 < 4, 'spam', 'news'), '/', id) AS url")
     labels = spark.range(200).selectExpr("id AS doc_id", "1 AS quality", "int(id % 4 = 1 AND id % 8 < 4) AS toxic")
     got = url_filter.judge_urls(pages, labels).where("verdict = 'block'").select("page_id").collect()
-    assert {r.page_id for r in got} == {i for i in range(400) if i % 8 == 1}
+    assert {r.page_id for r in got} == {1000 + i for i in range(400) if i % 8 == 1}
 
 
 def test_top_products_are_exact(spark):

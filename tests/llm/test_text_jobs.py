@@ -2,6 +2,7 @@
 
 import collections
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -63,14 +64,39 @@ def test_near_duplicates_link_whole_groups(spark):
 def test_benchmark_overlap(spark, part_bytes):
     items = [(1, prose(4, 30)), (2, "Two-words!"), (3, None), (4, "..."), (5, PASSAGE), (5, PASSAGE)]
     bench = spark.createDataFrame(items, "item_id long, text string")
-    found = decontamination.benchmark_overlap(F.col("text"), bench, part_bytes=part_bytes)
-    got = {r.doc_id: r.found for r in table(spark, ROWS).select("doc_id", found.alias("found")).collect()}
+    found = decontamination.with_benchmark_overlap(table(spark, ROWS), bench, part_bytes=part_bytes)
+    got = {r.doc_id: r.found for r in found.collect()}
     assert got[6]["items"] == ["1"] and [tuple(x) for x in got[6]["hits"]] == [(0, 30)]
     assert got[9]["items"] == got[10]["items"] == ["2"]
     assert [tuple(x) for x in got[5]["hits"]] == [(90, 140)] and got[5]["items"] == ["5"]
     assert got[1] == got[2] == (0, [], []) and not got[11]["hits"]
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 400])
+def test_benchmark_words_equal_a_plain_search(spark, part_bytes):
+    rng = random.Random(8)
+    source = [rng.choice(["Ab", "ba", "é", "c3"]) for _ in range(400)]
+    pick = lambda most: source[(at := rng.randrange(390)):at + rng.randrange(most)]
+    items = [(f"i{i}", "-".join(pick(14))) for i in range(30)]
+    texts = [(i, " ".join(pick(60) + [rng.choice(["own", "ba"])] + pick(9))) for i in range(50)] + [(50, None)]
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(LOWER))
+    want = {}
+    for doc, text in texts:
+        mine, hit, found = words(text), set(), set()
+        for name, item in items:
+            item = words(item)
+            size = min(4, len(item))
+            for window in {tuple(item[i:i + size]) for i in range(len(item) - size + 1)} if item else ():
+                places = [i for i in range(len(mine) - size + 1) if tuple(mine[i:i + size]) == window]
+                hit.update(i + k for i in places for k in range(size))
+                found.update([name] if places else [])
+        want[doc] = (len(mine), len(hit), sorted(found))
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    got = decontamination.with_benchmark_overlap(table(spark, texts), bench, window=4, part_bytes=part_bytes).select(
+        "doc_id", "found.n_words", decontamination.hit_words(F.col("found")).alias("n_hit"), "found.items")
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got.collect()} == want
+
+
 def test_shared_lines_stay_in_the_largest_document(spark):
     line, short = "Share this line with all of your friends, please", "short"
     rows = [(i, f"{short}\n  {line.upper()}\t\nown {i}\n{line}") for i in range(6)] + [(9, None), (None, line), (3, f"{short}\n  {line.upper()}\t\nown 3\n{line}")]
@@ -143,5 +169,5 @@ def test_empty_tables(spark):
     assert near_dedup.near_duplicates(none).count() == 0
     assert line_dedup.with_keep_runs(none).count() == 0
     bench = spark.createDataFrame([], "item_id long, text string")
-    found = decontamination.benchmark_overlap(F.col("text"), bench)
-    assert table(spark, ROWS).select(found.alias("f")).where("size(f.hits) > 0").count() == 0
+    found = decontamination.with_benchmark_overlap(table(spark, ROWS), bench)
+    assert found.where("size(found.hits) > 0").count() == 0
