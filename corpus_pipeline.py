@@ -50,8 +50,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a ten-word passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontamination.benchmark_overlap(F.col("text"), benchmark)
-    return docs.withColumn("_found", found).where(F.size("_found.hits") == 0).drop("_found")
+    found = decontamination.with_benchmark_overlap(docs, benchmark, found_col="_found")
+    return found.where(F.size("_found.hits") == 0).drop("_found")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
