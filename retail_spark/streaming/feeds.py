@@ -11,8 +11,6 @@ to, and what tests compare the streams with.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from ..operators.lookup import first_copy
 from ..operators.replay import apply_change_log
 from ..sources.schema import TABLES
 from ..sources.tables import read_table, read_tables
-from .runtime import (committed_batches, feed, read_batches, run_folder,
+from .runtime import (committed_batches, feed, latest_state, read_batches, run_folder,
                       run_until_caught_up, write_batch)
 
 MICROS_PER_SECOND = 1_000_000
@@ -218,45 +216,54 @@ def stream_order_totals(spark: SparkSession, root: str, run: str | None = None)
 
 _JUDGED_RECEIPT = ("receipt_id long, quantity_received long, received_date date, "
                    "supplier_id long, product_id long, reason string, stored_date date")
+_PAIRS = "supplier_id long, product_id long"
+_RECEIVED = "product_id long, received long"
+
+
+def units_so_far(before: DataFrame, added: DataFrame) -> DataFrame:
+    """Units per product after adding those of a micro-batch to those before it."""
+    units = before.columns[1]
+    return before.unionByName(added).groupBy("product_id").agg(F.sum(units).alias(units))
 
 
 def stream_stock_receipts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                          run: str | None = None) -> DataFrame:
+                          run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries checked as they arrive; accepted ones written to inventory
     and added to stock per micro-batch, rejected ones quarantined with a
     reason. Copies of a receipt are dropped by a stateful ``dropDuplicates``
-    before the micro-batch, and pairs accepted by earlier micro-batches (read
-    from the inventory they wrote) make a receipt a repeat."""
+    before the micro-batch. The pairs accepted and the units received so far are
+    two small tables that every micro-batch reads from the one before it and
+    writes anew; a pair accepted earlier makes a receipt a repeat."""
     run = run or run_folder(spark, "stock_receipts")
     t = read_tables(spark, root, "products", "shop_suppliers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/judged"):
             return
-        claimed = read_batches(spark, f"{run}/inventory",
-                               "receipt_id long, quantity_received long, received_date date, "
-                               "supplier_id long, product_id long", before=batch_id)
+        claimed = latest_state(spark, f"{run}/accepted_pairs", _PAIRS, before=batch_id)
+        received = latest_state(spark, f"{run}/received", _RECEIVED, before=batch_id)
         judged = ing.judge_receipts(batch, t["shop_suppliers"], t["products"], as_of,
                                     claimed=claimed).select(*[c.split()[0] for c in
                                                               _JUDGED_RECEIPT.split(", ")])
         judged = judged.cache()
         write_batch(ing.accepted_inventory(judged), f"{run}/inventory", batch_id)
         write_batch(judged.where(F.col("reason").isNotNull()), f"{run}/rejected", batch_id)
-        write_batch(judged.where(F.col("reason").isNull()).groupBy("product_id")
-                    .agg(F.sum("quantity_received").alias("received")),
-                    f"{run}/stock_changes", batch_id)
+        accepted = judged.where(F.col("reason").isNull())
+        write_batch(claimed.unionByName(accepted.select("supplier_id", "product_id")),
+                    f"{run}/accepted_pairs", batch_id)
+        write_batch(units_so_far(received, accepted.select(
+            "product_id", F.col("quantity_received").alias("received"))), f"{run}/received", batch_id)
         write_batch(judged, f"{run}/judged", batch_id)
         judged.unpersist()
 
-    source = feed(spark, root, "stock_receipts").dropDuplicates(["receipt_id"])
+    source = feed(spark, root, "stock_receipts", max_files_per_trigger).dropDuplicates(["receipt_id"])
     run_until_caught_up(source.writeStream.foreachBatch(handle), f"{run}/checkpoint")
     return current_stock(spark, run, t["products"])
 
 
 def current_stock(spark: SparkSession, run: str, products: DataFrame) -> DataFrame:
-    """Stock now: stored balance plus every committed stock change."""
-    changes = read_batches(spark, f"{run}/stock_changes", "product_id long, received long")
-    received = changes.groupBy("product_id").agg(F.sum("received").alias("received"))
+    """Stock now: stored balance plus the units received so far."""
+    received = latest_state(spark, f"{run}/received", _RECEIVED)
     zero = F.lit(0).cast("long")
     return (products.select("product_id", F.col("stock_quantity").alias("opening_stock"))
             .join(received, "product_id", "left")
@@ -278,10 +285,10 @@ def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = Non
 
     Redelivered copies are dropped by a stateful ``dropDuplicates`` on
     request_id before the requests reach the micro-batch. Each micro-batch
-    then takes the stock left and the (product, order) pairs claimed by
-    earlier micro-batches from two small tables, allocates its requests with
-    the same parallel scan as the batch job, and writes its ledger, new
-    order lines, claims and stock changes. A replayed micro-batch whose
+    then takes the units sold and the (product, order) pairs claimed so far
+    from the two tables that the micro-batch before it left, allocates its
+    requests with the same parallel scan as the batch job, and writes its
+    ledger, its new order lines and the next version of both tables. A replayed micro-batch whose
     ledger is committed is skipped, so a restart never serves a request
     twice.
     """
@@ -291,14 +298,12 @@ def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/ledger"):
             return
-        sold = (read_batches(spark, f"{run}/stock_changes", "product_id long, granted long",
-                             before=batch_id)
-                .groupBy("product_id").agg(F.sum("granted").alias("_sold")))
+        sold = latest_state(spark, f"{run}/sold", "product_id long, granted long", before=batch_id)
         products_now = (t["products"].join(sold, "product_id", "left")
                         .withColumn("stock_quantity", F.col("stock_quantity")
-                                    - F.coalesce("_sold", F.lit(0).cast("long")))
-                        .drop("_sold"))
-        claims = read_batches(spark, f"{run}/claims", "product_id long, order_id long",
+                                    - F.coalesce("granted", F.lit(0).cast("long")))
+                        .drop("granted"))
+        claims = latest_state(spark, f"{run}/claims", "product_id long, order_id long",
                               before=batch_id)
         claimed = (t["order_lines"].select("product_id", "order_id").unionByName(claims)
                    .withColumn("quantity", F.lit(None).cast("long"))
@@ -310,10 +315,10 @@ def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = Non
                                                       F.lit(False))).alias("claims")).cache()
         write_batch(stock.granted_lines(ledger), f"{run}/order_lines", batch_id)
         write_batch(ledger.where(F.col("reason").isNotNull()), f"{run}/rejected", batch_id)
-        write_batch(ledger.where(F.col("claims")).select("product_id", "order_id").distinct(),
-                    f"{run}/claims", batch_id)
-        write_batch(ledger.where(F.col("reason").isNull()).groupBy("product_id")
-                    .agg(F.sum("granted").alias("granted")), f"{run}/stock_changes", batch_id)
+        write_batch(claims.unionByName(ledger.where("claims").select("product_id", "order_id"))
+                    .distinct(), f"{run}/claims", batch_id)
+        write_batch(units_so_far(sold, ledger.where("reason IS NULL").select("product_id", "granted")),
+                    f"{run}/sold", batch_id)
         write_batch(ledger, f"{run}/ledger", batch_id)
         ledger.unpersist()
 
@@ -332,49 +337,39 @@ _SUMMARY = ("batch_id long, table_name string, rows_before long, updated long, d
 
 
 def stream_change_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                        run: str | None = None) -> DataFrame:
+                        run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep every store table current as change-log entries arrive.
 
-    Micro-batch ``n`` applies its new entries to the store version written
-    by the last committed micro-batch (or the tables as given) and writes
-    version ``n`` of every table; entries applied before are skipped by
-    change_id. Returns the per-table summary of every micro-batch.
+    Micro-batch ``n`` applies its new entries to the newest version of each table
+    (or the table as given) and writes version ``n`` of the tables that its entries
+    can have altered; the others keep their version. Redelivered entries are dropped
+    by a stateful ``dropDuplicates`` on change_id. Returns the per-table summary of
+    every micro-batch.
     """
     run = run or run_folder(spark, "change_apply")
 
-    def store_before(batch_id: int) -> dict[str, DataFrame]:
-        out = {}
-        for name in _STORE:
-            done = {b: p for b, p in committed_batches(spark, f"{run}/store/{name}").items()
-                    if b < batch_id}
-            out[name] = (spark.read.schema(TABLES[name].schema).parquet(done[max(done)])
-                         if done else read_table(spark, root, name))
-        return out
+    def newest(name: str, batch_id: int) -> DataFrame:
+        done = {b: p for b, p in committed_batches(spark, f"{run}/store/{name}").items() if b < batch_id}
+        return (spark.read.schema(TABLES[name].schema).parquet(done[max(done)]) if done
+                else read_table(spark, root, name))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/summary"):
             return
-        applied = read_batches(spark, f"{run}/applied", "change_id long", before=batch_id)
-        new = batch.dropDuplicates(["change_id"]).join(applied, "change_id", "left_anti")
-        current = store_before(batch_id)
-
-        def materialize(df: DataFrame) -> DataFrame:
-            # Written once per micro-batch so each table's write reuses it.
-            path = f"{run}/shared/b{batch_id:012d}-{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(path)
-            return spark.read.schema(df.schema).parquet(path)
-
-        keys = {b: p for b, p in committed_batches(spark, f"{run}/issued_keys").items() if b < batch_id}
-        issued = spark.read.parquet(keys[max(keys)]) if keys else None
-        nxt, summary, journal = apply_change_log(new, current, as_of, materialize, issued=issued)
-        for name in _STORE:
-            write_batch(nxt[name], f"{run}/store/{name}", batch_id)
+
+        def write_table(name: str, rows: DataFrame) -> DataFrame:
+            folder = f"{run}/store/{name}"
+            write_batch(rows, folder, batch_id)
+            return spark.read.schema(rows.schema).parquet(committed_batches(spark, folder)[batch_id])
+
+        issued = latest_state(spark, f"{run}/issued_keys", "target_table string, last_id long", before=batch_id)
+        _, summary, journal = apply_change_log(batch, {name: newest(name, batch_id) for name in _STORE}, as_of,
+                                               write_table, issued=issued)
         write_batch(journal.last_ids, f"{run}/issued_keys", batch_id)
-        write_batch(new.select("change_id"), f"{run}/applied", batch_id)
         write_batch(summary.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"),
                     f"{run}/summary", batch_id)
 
-    source = feed(spark, root, "row_changes")
+    source = feed(spark, root, "row_changes", max_files_per_trigger).dropDuplicates(["change_id"])
     run_until_caught_up(source.writeStream.foreachBatch(handle), f"{run}/checkpoint")
     return read_batches(spark, f"{run}/summary", _SUMMARY)
 

@@ -1,10 +1,14 @@
 """Feed jobs run as streams and compared with their batch statements."""
 
 import datetime as dt
+import os
 import tempfile
 
+from pyspark.sql import functions as F
+from retail_spark.sources.schema import TABLES
 from retail_spark.sources.tables import read_table, read_tables
 from retail_spark.streaming import feeds
+from retail_spark.streaming.runtime import latest_state
 from conftest import duck, folder, rows_of
 from reference_loops import serve_loop
 
@@ -79,22 +83,68 @@ def test_sale_allocation_stream_serves_in_arrival_order(spark):
     assert again.count() == len(want)
 
 
-def test_change_apply_stream_leaves_the_store_of_a_loop(spark):
+def _deal(rows, key: str, parts: int = 3) -> list:
+    """The rows cut into ranges of a key of about equal size, in order."""
+    cuts = rows.approxQuantile(key, [i / parts for i in range(1, parts)], 0)
+    low = sum((F.col(key) > c).cast("int") for c in cuts)
+    return [rows.where(low == i).coalesce(1) for i in range(parts)]
+
+
+def _copy_tables(spark, target: str, *names: str) -> None:
+    for name in names:
+        spark.read.parquet(f"{folder('odd')}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+
+
+def test_change_apply_over_many_batches_and_a_restart_leaves_the_store_of_a_loop(spark):
     from log_loop import apply_log
     from retail_spark.plans.changes import STORE_TABLES
-    root, run = folder("odd"), run_dir()
-    store = read_tables(spark, root, *STORE_TABLES, "row_changes")
-    log = store.pop("row_changes").collect()
-    _, want = apply_log(log, {n: [r.asDict() for r in store[n].collect()] for n in STORE_TABLES},
-                        dt.date(2025, 3, 27))
-    summary = feeds.stream_change_apply(spark, root, run=run).collect()
-    assert {r.table_name for r in summary} >= {"shop_customers", "order_lines", "promotions"}
-    for r in summary:
-        assert r.rows_after == r.rows_before - r.deleted + r.inserted == len(want[r.table_name])
+    root, run = run_dir(), run_dir()
+    _copy_tables(spark, root, *STORE_TABLES)
+    store = read_tables(spark, folder("odd"), *STORE_TABLES, "row_changes")
+    log = store.pop("row_changes")
+    rows = {n: [r.asDict() for r in store[n].collect()] for n in STORE_TABLES}
+    _, want = apply_log(log.collect(), rows, dt.date(2025, 3, 27))
+    parts = _deal(log, "change_id")
+    # The second file also brings the first one's entries again.
+    for files in ([parts[0]], [parts[1].unionByName(parts[0]).coalesce(1), parts[2]]):
+        for part in files:
+            part.write.mode("append").parquet(f"{root}/row_changes.parquet")
+        summary = feeds.stream_change_apply(spark, root, run=run, max_files_per_trigger=1)
+    assert summary.select("batch_id").distinct().count() == 3
+    for name in {r.table_name for r in summary.collect()}:
+        columns = TABLES[name].columns
+        written = latest_state(spark, f"{run}/store/{name}", TABLES[name].schema)
+        assert rows_of(written) == sorted((tuple(r[c] for c in columns) for r in want[name]), key=repr), name
+    for r in summary.collect():
+        assert r.rows_after == r.rows_before - r.deleted + r.inserted
+
+
+def test_tables_that_no_entry_alters_are_not_written_again(spark):
+    from retail_spark.plans.changes import STORE_TABLES
+    root, run = run_dir(), run_dir()
+    _copy_tables(spark, root, *STORE_TABLES)
+    log = read_table(spark, folder("odd"), "row_changes").where("target_table = 'customer' AND op = 'insert'")
+    log.write.parquet(f"{root}/row_changes.parquet")
+    summary = {r.table_name: r for r in feeds.stream_change_apply(spark, root, run=run).collect()}
+    assert summary["shop_customers"].inserted > 0 and os.listdir(f"{run}/store") == ["shop_customers"]
+    assert all(r.rows_before == r.rows_after for name, r in summary.items() if name != "shop_customers")
+
+
+def test_stock_receipts_over_many_batches_and_a_restart(spark):
+    from retail_spark.operators import ingest as ing
+    root, run = run_dir(), run_dir()
+    _copy_tables(spark, root, "products", "shop_suppliers")
+    t = read_tables(spark, folder("odd"), "stock_receipts", "shop_suppliers", "products")
+    parts = _deal(t["stock_receipts"], "receipt_id")
+    for files in (parts[:1], [*parts[1:], parts[0]]):
+        for part in files:
+            part.write.mode("append").parquet(f"{root}/stock_receipts.parquet")
+        got = feeds.stream_stock_receipts(spark, root, run=run, max_files_per_trigger=1)
+    judged = ing.judge_receipts(t["stock_receipts"], t["shop_suppliers"], t["products"], "2025-03-27")
+    assert rows_of(got) == rows_of(ing.stock_after_receipts(t["products"], judged))
 
 
 def test_sale_allocation_over_many_batches_and_a_restart(spark):
-    from pyspark.sql import functions as F
     src = folder("odd")
     feed_root = run_dir()
     # The tables the job reads, and the feed cut into files in arrival order.
