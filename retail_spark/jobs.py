@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from . import DEFAULT_AS_OF
 from .operators import changes as ch
 from .operators import ingest as ing
-from .operators import customers, history, mart, quality, replay, stock
+from .operators import customers, history, journal, mart, net_changes, quality, replay, stock
 from .plans import analytics as analytics_plans
 from .plans import changes as change_plans
 from .plans import ingest as ingest_plans
@@ -334,6 +334,22 @@ def apply_change_log(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_
     return summary
 
 
+@resumable
+def net_store_changes(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
+                      run: str | None = None) -> DataFrame:
+    """Write what a follower of the store needs to catch up with the log: the net
+    changes, and ``<table>_final_rows`` with the final values of new and updated rows
+    of each altered table. See ``operators.net_changes.apply_net_changes``."""
+    store = read_tables(spark, root, *change_plans.STORE_TABLES)
+    judged = journal.judge_log(read_table(spark, root, "row_changes"), store, as_of)
+    after = replay.store_after(judged, store, as_of)
+    net = net_changes.net_changes(judged, store, after)
+    net = _written(spark, write_version(net, out, "net_store_changes", run), net)
+    for name, rows in net_changes.final_rows(net, after).items():
+        write_version(rows, out, f"{name}_final_rows", run)
+    return net
+
+
 @resumable
 def ingest(spark: SparkSession, root: str, out: str, target: str, as_of=DEFAULT_AS_OF,
            run: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
 from ..operators import changes as ch
-from ..operators import history, journal, replay
+from ..operators import history, journal, net_changes, replay
 from ..sources.tables import read_table, read_tables
 
 STORE_TABLES = ("shop_customers", "staff", "shop_orders", "promotions", "stock_receipts",
@@ -88,6 +88,13 @@ def change_log_journal(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     return journal.change_log_journal(_log(spark, root), _store(spark, root), as_of)
 
 
+def net_store_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One net change per stored row that the whole log leaves different."""
+    store = _store(spark, root)
+    judged = journal.judge_log(_log(spark, root), store, as_of)
+    return net_changes.net_changes(judged, store, replay.store_after(judged, store, as_of))
+
+
 def product_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every version of each product with the period it was valid."""
     log, store = _log(spark, root), _store(spark, root)
