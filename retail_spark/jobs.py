@@ -60,6 +60,7 @@ REPORTS = {
     "lookup_by_key": lookup_plans.lookup_by_key,
     "daily_stock_ledger": stock_plans.daily_stock_ledger,
     "supplier_receipt_totals": stock_plans.supplier_receipt_totals,
+    "trace_deliveries": stock_plans.trace_deliveries,
     "customer_rfm": analytics_plans.customer_rfm,
     "customer_segments": analytics_plans.customer_segments,
     "product_demand_forecast": analytics_plans.product_demand_forecast,
