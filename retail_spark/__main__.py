@@ -4,6 +4,7 @@ JOB is a report name (written as a table) or one of the write jobs:
 audit_store, bulk_load_store, allocate_order_items, process_stock_movements,
 receive_inventory, ingest_inventory, add_products, apply_change_log,
 delete_by_key, update_by_key, merge_duplicate_customers, build_sales_mart,
+refresh_sales_mart,
 update_dates:<target>, ingest:<target>.
 """
 
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.apply_change_log(spark, args.tables, args.out, args.as_of,
                               all_columns=args.all_columns)
     elif job in ("audit_store", "bulk_load_store", "process_stock_movements",
-                 "receive_inventory", "ingest_inventory"):
+                 "receive_inventory", "ingest_inventory", "refresh_sales_mart"):
         getattr(jobs, job)(spark, args.tables, args.out, args.as_of)
     elif job in ("allocate_order_items", "add_products", "delete_by_key", "update_by_key",
                  "merge_duplicate_customers", "build_sales_mart"):

@@ -49,6 +49,8 @@ REPORTS = {
     "top_products_by_revenue": sales_plans.top_products_by_revenue,
     "category_sales_totals": sales_plans.category_sales_totals,
     "late_delivery_rate": sales_plans.late_delivery_rate,
+    "sales_cube": sales_plans.sales_cube,
+    "substitute_products": pricing_plans.substitute_products,
     "customer_cohort_retention": sales_plans.customer_cohort_retention,
     "stock_valuation_after_run": stock_plans.stock_valuation_after_run,
     "stock_valuation": pricing_plans.stock_valuation,
@@ -226,11 +228,53 @@ def merge_duplicate_customers(spark: SparkSession, root: str, out: str, run: str
 def build_sales_mart(spark: SparkSession, root: str, out: str, run: str | None = None) -> str:
     """Write the sales mart with a folder per month of order date, and the lines
     without an order or product with their reason. Every build is a whole new version,
-    so building again adds no line twice. Returns the path of the mart."""
+    so building again adds no line twice. ``read_sales_mart`` reads the current mart.
+    Returns the path of this version."""
     rows, quarantined = mart.build_sales_mart(sales_plans.mart_tables(spark, root))
     write_version(quarantined, out, "quarantined_lines", run)
     monthly = rows.withColumn("month", F.trunc("order_date", "MM"))
-    return write_version(monthly, out, "sales_mart", run, partition_by="month")
+    path = write_version(monthly, out, "sales_mart", run, partition_by="month")
+    write_version(_months_in(spark, path, monthly), out, "sales_mart_months", run)
+    return path
+
+
+def _months_in(spark: SparkSession, path: str, monthly: DataFrame) -> DataFrame:
+    return _written(spark, path, monthly).select("month").distinct().withColumn("path", F.lit(path))
+
+
+def read_sales_mart(spark: SparkSession, out: str) -> DataFrame:
+    """The current mart, each month read from the version that wrote it last."""
+    months = spark.read.parquet(latest_version(spark, out, "sales_mart_months")).collect()
+    folders = [f"{m.path}/month={m.month or '__HIVE_DEFAULT_PARTITION__'}" for m in months]
+    return (spark.read.schema(mart.SCHEMA).parquet(*folders) if folders
+            else spark.createDataFrame([], mart.SCHEMA))
+
+
+@resumable
+def refresh_sales_mart(spark: SparkSession, root: str, out: str, as_of=DEFAULT_AS_OF,
+                       run: str | None = None) -> DataFrame:
+    """Bring the mart written by ``build_sales_mart`` up to date with the change log.
+
+    Only the months whose lines differ are written. ``sales_mart_months`` names the
+    folder of every month and is written last, so readers see the old mart until the new
+    one is whole, and a stopped refresh has no effect. Returns what moved per month.
+    """
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return _written(spark, write_version(rows, out, f"{name}_after_log", run), rows)
+
+    listed = spark.read.parquet(latest_version(spark, out, "sales_mart_months"))
+    store = read_tables(spark, root, *change_plans.STORE_TABLES)
+    after = replay.apply_change_log(read_table(spark, root, "row_changes"), store, as_of, keep)[0]
+    rows, quarantined = mart.build_sales_mart(after)
+    moved = mart.moved_months(read_sales_mart(spark, out), rows)
+    moved = _written(spark, write_version(moved, out, "sales_mart_changes", run), moved)
+    write_version(quarantined, out, "quarantined_lines", run)
+    monthly, changed = rows.withColumn("month", F.trunc("order_date", "MM")), moved.select(F.col("month").alias("_month"))
+    monthly = monthly.join(F.broadcast(changed), F.col("month").eqNullSafe(F.col("_month")), "left_semi")
+    path = write_version(monthly, out, "sales_mart", run, partition_by="month")
+    kept = listed.join(changed, F.col("month").eqNullSafe(F.col("_month")), "left_anti")
+    write_version(kept.unionByName(_months_in(spark, path, monthly)), out, "sales_mart_months", run)
+    return moved
 
 
 # Change log ------------------------------------------------------------------------

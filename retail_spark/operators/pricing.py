@@ -322,6 +322,36 @@ FROM e
 """
 
 
+def substitute_products(products: DataFrame, promotions: DataFrame, as_of, k: int = 3) -> DataFrame:
+    """For every product that has run out, the ``k`` products in stock of its category
+    that are closest in price on ``as_of``; ties go to the smaller product_id.
+
+    Products meet by price, not one by one. Each price at which a category has stock
+    keeps its ``k`` smallest ids and gets a place in the order of prices. The answer for
+    any price lies within ``k`` places of its own, so a category may hold most of the
+    catalogue.
+    """
+    prices = promotional_prices(products, promotions, as_of).select("product_id", F.col("final_price").alias("price"))
+    listed = (products.where("category_id IS NOT NULL").select("product_id", "category_id", "stock_quantity")
+              .join(prices, "product_id"))
+    gone = listed.where("stock_quantity <= 0").drop("stock_quantity")
+    by_id = Window.partitionBy("category_id", "price").orderBy("product_id")
+    offers = (listed.where("stock_quantity > 0").withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= k)
+              .groupBy("category_id", "price").agg(F.collect_list("product_id").alias("ids")))
+    asked = gone.select("category_id", "price", F.lit(None).cast("array<long>").alias("ids")).distinct()
+    by_price = Window.partitionBy("category_id").orderBy("price")
+    placed = offers.unionByName(asked).withColumn("place", F.count("ids").over(by_price))
+    near = (placed.where("ids IS NULL")
+            .select("category_id", "price", F.explode(F.sequence(F.col("place") - k + 1, F.col("place") + k)).alias("place"))
+            .join(placed.where("ids IS NOT NULL").select("category_id", "place", F.col("price").alias("_offered"), "ids"),
+                  ["category_id", "place"])
+            .select("category_id", "price", F.explode("ids").alias("substitute_id"),
+                    (F.col("_offered") - F.col("price")).alias("price_difference")))
+    closest = Window.partitionBy("category_id", "price").orderBy(F.abs("price_difference"), "substitute_id")
+    best = near.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k)
+    return gone.join(best, ["category_id", "price"]).select("product_id", "rank", "substitute_id", "price_difference")
+
+
 def stock_valuation(categories: DataFrame, products: DataFrame, promotions: DataFrame, as_of
                     ) -> DataFrame:
     """Stored stock valued at list price and at the promotional price on
@@ -376,3 +406,15 @@ SELECT category_id, COUNT(*) AS products, CAST(SUM(units) AS BIGINT) AS units,
        CAST(SUM(units * final_price) AS BIGINT) AS promo_value
 FROM per GROUP BY category_id
 """
+
+SUBSTITUTE_PRODUCTS_SQL = f"""
+WITH p AS (SELECT p.product_id, p.category_id, p.stock_quantity, x.final_price
+           FROM products p JOIN ({PROMOTIONAL_PRICES_SQL}) x ON x.product_id = p.product_id),
+ranked AS (
+  SELECT a.product_id, b.product_id AS substitute_id, b.final_price - a.final_price AS price_difference,
+    row_number() OVER (PARTITION BY a.product_id
+                       ORDER BY abs(b.final_price - a.final_price), b.product_id) AS rank
+  FROM p a JOIN p b ON b.category_id = a.category_id AND b.stock_quantity > 0
+  WHERE a.stock_quantity <= 0)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, substitute_id, price_difference FROM ranked WHERE rank <= 3
+"""

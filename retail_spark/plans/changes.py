@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import DEFAULT_AS_OF
 from ..operators import changes as ch
-from ..operators import history, journal, net_changes, replay
+from ..operators import history, journal, mart, net_changes, replay
 from ..sources.tables import read_table, read_tables
 
 STORE_TABLES = ("shop_customers", "staff", "shop_orders", "promotions", "stock_receipts",
@@ -95,6 +95,14 @@ def net_store_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return net_changes.net_changes(judged, store, replay.store_after(judged, store, as_of))
 
 
+def refresh_sales_mart(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The months of the sales mart that the whole log alters; see ``retail_spark.jobs``
+    for bringing a written mart up to date."""
+    store = _store(spark, root)
+    after = replay.apply_change_log(_log(spark, root), store, as_of)[0]
+    return mart.moved_months(mart.build_sales_mart(store)[0], mart.build_sales_mart(after)[0])
+
+
 def product_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every version of each product with the period it was valid."""
     log, store = _log(spark, root), _store(spark, root)

@@ -56,3 +56,8 @@ def stock_valuation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     return pricing.stock_valuation(read_table(spark, root, "categories"),
                                    read_table(spark, root, "products"),
                                    read_table(spark, root, "promotions"), as_of)
+
+
+def substitute_products(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    return pricing.substitute_products(read_table(spark, root, "products"), read_table(spark, root, "promotions"),
+                                       as_of, k)

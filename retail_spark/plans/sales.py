@@ -81,6 +81,10 @@ def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     return mart.build_sales_mart(mart_tables(spark, root))[0]
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    return mart.sales_cube(build_sales_mart(spark, root))
+
+
 def late_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "delivery_scans", "shop_orders", "carriers")
     return mart.late_delivery_rate(t["delivery_scans"], t["shop_orders"], t["carriers"])
