@@ -15,12 +15,14 @@ keys are reduced to distinct values before they are joined.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import as_date, gender_allowed, utf16_length
 from ..sources.schema import TABLES, TableSpec
+from .common import spread_by
 
 CHECKED_TABLES = ("shop_suppliers", "shop_customers", "staff", "carriers", "categories",
                   "products", "stock_receipts", "shop_orders", "order_lines", "promotions")
@@ -93,21 +95,29 @@ def check_max_length(store: dict[str, DataFrame], tables=CHECKED_TABLES) -> Data
             .withColumn("reason", F.lit("TOO_LONG")))
 
 
+def complete_keys(spec: TableSpec, df: DataFrame) -> DataFrame:
+    """The key of every row, keys with a NULL part left out."""
+    return df.where(~_any([F.col(c).isNull() for c in spec.key])).select(*spec.key)
+
+
 def key_counts(spec: TableSpec, df: DataFrame) -> DataFrame:
     """Rows per key value, keys with a NULL part left out."""
-    return (df.where(_any([F.col(c).isNull() for c in spec.key]).__invert__())
+    return (spread_by(complete_keys(spec, df), *spec.key)
             .groupBy(*spec.key).agg(F.count(F.lit(1)).alias("occurrences")))
 
 
 def check_primary_key(store: dict[str, DataFrame], tables=CHECKED_TABLES) -> DataFrame:
-    """Key values held by two or more rows."""
-    out = []
-    for name in tables:
-        spec = TABLES[name]
-        out.append(key_counts(spec, store[name]).where(F.col("occurrences") > 1)
-                   .select(F.lit(name).alias("table_name"),
-                           row_key(spec, spec.key).alias("row_key"), "occurrences"))
-    return _union(out).withColumn("reason", F.lit("DUPLICATE_KEY"))
+    """Key values held by two or more rows. The keys of all tables are counted in
+    one go; a table with a single key column has a NULL second part."""
+    keys = _union([complete_keys(TABLES[name], store[name]).select(
+        F.lit(name).alias("table_name"),
+        *[F.col(c).alias(p) if c else F.lit(None).cast("long").alias(p)
+          for p, c in zip_longest(("_key_1", "_key_2"), TABLES[name].key)]) for name in tables])
+    parts = ("table_name", "_key_1", "_key_2")
+    return (spread_by(keys, *parts).groupBy(*parts).agg(F.count(F.lit(1)).alias("occurrences"))
+            .where(F.col("occurrences") > 1)
+            .select("table_name", F.concat_ws("|", "_key_1", "_key_2").alias("row_key"), "occurrences",
+                    F.lit("DUPLICATE_KEY").alias("reason")))
 
 
 def _parent_keys(store: dict[str, DataFrame], parent: str, pcol: str) -> DataFrame:
