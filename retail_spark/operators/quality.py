@@ -121,8 +121,8 @@ def check_primary_key(store: dict[str, DataFrame], tables=CHECKED_TABLES) -> Dat
 
 
 def _parent_keys(store: dict[str, DataFrame], parent: str, pcol: str) -> DataFrame:
-    return store[parent].select(F.col(pcol).alias("_pk")).where(F.col("_pk").isNotNull()) \
-        .distinct()
+    return spread_by(store[parent].select(F.col(pcol).alias("_pk")).where(F.col("_pk").isNotNull()),
+                     "_pk").distinct()
 
 
 def with_orphan_flags(spec: TableSpec, df: DataFrame, store: dict[str, DataFrame]
