@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..functions import as_date, status_key
 from ..session import ensure_checkpoint_dir
-from .common import attach_one_row
+from .common import attach_one_row, spread_by
 from .sales import order_line_totals
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -257,8 +257,8 @@ def customer_segments(rfm: DataFrame) -> DataFrame:
 
 def weekly_units(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units per product and order week (weeks start on Monday)."""
-    return (lines.join(orders.where(F.col("order_date").isNotNull())
-                       .select("order_id", "order_date"), "order_id")
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
+    return (lines.join(spread_by(dated, "order_id"), "order_id")
             .groupBy("product_id", F.date_trunc("week", "order_date").cast("date").alias("week"))
             .agg(F.coalesce(F.sum("quantity"), F.lit(0).cast("long")).alias("units")))
 
