@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_AS_OF
 from ..functions import as_date, status_key
 from ..session import ensure_checkpoint_dir
-from .common import attach_one_row, spread_by
+from .common import attach_one_row, join_frequent, spread_by
 from .sales import order_line_totals
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
@@ -154,10 +154,11 @@ def product_co_purchase(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     so they are removed before baskets are paired with themselves (the
     a-priori rule); only the surviving items of each basket are paired.
     """
-    baskets = lines.select("order_id", "product_id").where(
-        F.col("product_id").isNotNull()).distinct()
+    baskets = spread_by(lines.select("order_id", "product_id").where(
+        F.col("product_id").isNotNull()), "order_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("support"))
-    frequent = baskets.join(support.where(F.col("support") >= min_orders), "product_id")
+    frequent = spread_by(join_frequent(baskets, support.where(F.col("support") >= min_orders),
+                                       "product_id", "order_id"), "order_id")
     a = frequent.select("order_id", F.col("product_id").alias("product_a"),
                         F.col("support").alias("support_a"))
     b = frequent.select("order_id", F.col("product_id").alias("product_b"),

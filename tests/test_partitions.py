@@ -4,10 +4,18 @@ millions of short rows that compress to a few megabytes."""
 import pytest
 
 from conftest import folder
-from retail_spark.plans import quality
+from retail_spark.plans import analytics, pricing, quality, sales, stock
 from test_plans import plan_text
 
 
-@pytest.mark.parametrize("job", [quality.check_primary_key], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [
+    quality.check_primary_key, quality.check_foreign_keys, analytics.product_demand_forecast,
+    analytics.product_co_purchase, pricing.promotion_as_of, pricing.line_price_check,
+    pricing.promotion_sales_effect, stock.trace_deliveries, sales.sales_cube], ids=lambda job: job.__name__)
 def test_partitions_stay_apart(spark, job):
     assert "REPARTITION_BY_NUM" in plan_text(job(spark, folder("sf0.001")))
+
+
+def test_closing_stock_prices_no_request(spark):
+    text = plan_text(stock.process_stock_movements(spark, folder("sf0.001")))
+    assert "promotions.parquet" not in text
