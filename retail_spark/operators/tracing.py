@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import spread_by
 from .lookup import first_copy
 from .stock import stock_scan
 
@@ -39,7 +40,7 @@ def _movements(receipts: DataFrame, lines: DataFrame, orders: DataFrame) -> Data
                   .select("product_id", F.col("received_date").alias("_date"), F.lit(False).alias("is_sale"),
                           F.col("receipt_id").alias("_id"), F.col("quantity_received").alias("_units")))
     dated = orders.where("order_date IS NOT NULL").select("order_id", "order_date").dropDuplicates(["order_id"])
-    sales = (lines.where("quantity > 0").groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_units"))
+    sales = (spread_by(lines.where("quantity > 0"), "order_id").groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_units"))
              .join(dated, "order_id")
              .select("product_id", F.col("order_date").alias("_date"), F.lit(True).alias("is_sale"),
                      F.col("order_id").alias("_id"), "_units"))
@@ -78,6 +79,7 @@ def trace_deliveries(receipts: DataFrame, lines: DataFrame, orders: DataFrame, p
     reach = F.struct("start", "end", "id")
     rows = ranges.select("*", part.alias("_block"), F.when(taking & F.col("is_sale"), reach).alias("_sale"),
                          F.when(~F.col("is_sale"), reach).alias("_delivery"))
+    rows = spread_by(rows, "product_id", "_block")
     upto = (Window.partitionBy("product_id", "_block").orderBy("start", "is_sale", "id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     earlier = Window.partitionBy("product_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
