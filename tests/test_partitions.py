@@ -4,6 +4,7 @@ millions of short rows that compress to a few megabytes."""
 import pytest
 
 from conftest import folder
+from retail_spark.operators import mart
 from retail_spark.plans import analytics, pricing, quality, sales, stock
 from test_plans import plan_text
 
@@ -19,3 +20,8 @@ def test_partitions_stay_apart(spark, job):
 def test_closing_stock_prices_no_request(spark):
     text = plan_text(stock.process_stock_movements(spark, folder("sf0.001")))
     assert "promotions.parquet" not in text
+
+
+def test_mart_comparison_keeps_partitions_apart(spark):
+    lines = spark.createDataFrame([(None,) * len(mart.COLUMNS)], mart.SCHEMA)
+    assert "REPARTITION_BY_NUM" in plan_text(mart.moved_months(lines, lines))
