@@ -343,8 +343,10 @@ def stream_change_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     Micro-batch ``n`` applies its new entries to the newest version of each table
     (or the table as given) and writes version ``n`` of the tables that its entries
     can have altered; the others keep their version. Redelivered entries are dropped
-    by a stateful ``dropDuplicates`` on change_id. Returns the per-table summary of
-    every micro-batch.
+    by a stateful ``dropDuplicates`` on change_id. The entries of a micro-batch are
+    landed first and read back through ``spark``: Spark turns adaptive execution off
+    for a streaming query and all that is derived from its rows. Returns the per-table
+    summary of every micro-batch.
     """
     run = run or run_folder(spark, "change_apply")
 
@@ -362,8 +364,10 @@ def stream_change_apply(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
             write_batch(rows, folder, batch_id)
             return spark.read.schema(rows.schema).parquet(committed_batches(spark, folder)[batch_id])
 
+        write_batch(batch, f"{run}/entries", batch_id)
+        entries = spark.read.schema(batch.schema).parquet(committed_batches(spark, f"{run}/entries")[batch_id])
         issued = latest_state(spark, f"{run}/issued_keys", "target_table string, last_id long", before=batch_id)
-        _, summary, journal = apply_change_log(batch, {name: newest(name, batch_id) for name in _STORE}, as_of,
+        _, summary, journal = apply_change_log(entries, {name: newest(name, batch_id) for name in _STORE}, as_of,
                                                write_table, issued=issued)
         write_batch(journal.last_ids, f"{run}/issued_keys", batch_id)
         write_batch(summary.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"),

@@ -130,6 +130,21 @@ def test_tables_that_no_entry_alters_are_not_written_again(spark):
     assert all(r.rows_before == r.rows_after for name, r in summary.items() if name != "shop_customers")
 
 
+def test_change_entries_are_applied_with_adaptive_execution(spark, monkeypatch):
+    from types import SimpleNamespace
+    seen = []
+
+    def look(changes, *_, **__):
+        seen.append((changes.sparkSession.conf.get("spark.sql.adaptive.enabled"), changes.count()))
+        return {}, spark.createDataFrame([], "table_name string"), SimpleNamespace(
+            last_ids=spark.createDataFrame([], "target_table string, last_id long"))
+
+    monkeypatch.setattr(feeds, "apply_change_log", look)
+    feeds.stream_change_apply(spark, folder("odd"), run=run_dir())
+    log = read_table(spark, folder("odd"), "row_changes")
+    assert seen == [("true", log.select("change_id").distinct().count())]
+
+
 def test_stock_receipts_over_many_batches_and_a_restart(spark):
     from retail_spark.operators import ingest as ing
     root, run = run_dir(), run_dir()
