@@ -63,7 +63,7 @@ def reorder_suggestions(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
                     "promotions", "stock_receipts", "shop_suppliers")
     closing, ledger, judged = stock.process_stock_movements(
         t["stock_receipts"], t["shop_suppliers"], t["sale_requests"], t["products"],
-        t["shop_orders"], t["promotions"], t["order_lines"], as_of)
+        t["shop_orders"], t["promotions"], t["order_lines"], as_of, priced=False)
     return models.reorder_suggestions(t["products"], ledger, judged, closing, as_of)
 
 

@@ -1,6 +1,8 @@
 """Jobs over order lines keep their partitions apart, so that no task has to hold
 millions of short rows that compress to a few megabytes."""
 
+import re
+
 import pytest
 
 from conftest import folder
@@ -22,6 +24,17 @@ def test_closing_stock_prices_no_request(spark):
     assert "promotions.parquet" not in text
 
 
+def test_restock_suggestions_price_no_request(spark):
+    text = plan_text(analytics.reorder_suggestions(spark, folder("sf0.001")))
+    assert "promotions.parquet" not in text
+
+
+def test_valuing_the_stock_left_deals_movements_out_once(spark):
+    text = plan_text(stock.stock_valuation_after_run(spark, folder("sf0.001")))
+    dealt = re.findall(r"hashpartitioning\(product_id#\d+L, _chunk#\d+L, \d+\)", text)
+    assert len(dealt) == 1
+
+
 def test_mart_comparison_keeps_partitions_apart(spark):
     lines = spark.createDataFrame([(None,) * len(mart.COLUMNS)], mart.SCHEMA)
     assert "REPARTITION_BY_NUM" in plan_text(mart.moved_months(lines, lines))
