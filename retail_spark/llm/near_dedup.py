@@ -27,9 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from retail_spark.llm.scratch import scratch_folder, stored
 from retail_spark.llm.sizing import parts_for
 from retail_spark.llm.textbytes import mix, run_hashes, slices, split_words
-from retail_spark.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 32, 4
 _COORDINATES = BANDS * ROWS
@@ -126,24 +126,23 @@ def _set_maker(size: int):
     return make
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, folder: str) -> DataFrame:
     """The smallest node reachable from every node of a table of links (a, b).
 
     Labels spread along the links and then take their label's own label,
-    until none changes. Every round is checkpointed to the shared folder.
+    until none changes. Every round is stored in the shared folder.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
-        "node", F.least("node", "low").alias("label")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), folder)
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
+        "node", F.least("node", "low").alias("label")), folder)
     while True:
         near = (both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"))
                 .agg(F.min("label").alias("near")))
         spread = labels.join(near, "node").select(
             "node", F.least("label", "near").alias("label"), F.col("label").alias("old"))
         above = labels.select(F.col("node").alias("label"), F.col("label").alias("up"))
-        spread = (spread.join(above, "label", "left")
-                  .select("node", F.least("label", "up").alias("label"), "old").checkpoint())
+        spread = stored(spread.join(above, "label", "left")
+                        .select("node", F.least("label", "up").alias("label"), "old"), folder)
         changed = spread.where("label <> old").limit(1).count()
         labels = spread.select("node", "label")
         if not changed:
@@ -209,46 +208,31 @@ def _confirm(visits: DataFrame, members: DataFrame, sets: DataFrame, percent: in
     return left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(_visit(percent), "a long, b long")
 
 
-def _across(banded: DataFrame, placed: DataFrame, cores: DataFrame, estimated) -> DataFrame:
+def _across(banded: DataFrame, placed: DataFrame, cores: DataFrame, estimated, folder: str) -> DataFrame:
     """Visits (id, target, label) of other families that share a band. A family
     of one class is visited only if the sketches do not rule out the link."""
     rows = banded.select("band", "id").join(placed, "id")
     mixed = rows.groupBy("band").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high")
     rows = rows.join(mixed.select("band"), "band")
     hosts = rows.select("band", F.col("family").alias("target")).distinct()
-    visits = (rows.join(hosts, "band").where("target < family").select("id", "target", "label").distinct()
-              .join(cores.select(F.col("family").alias("target"), "n"), "target").checkpoint())
+    visits = stored(rows.join(hosts, "band").where("target < family").select("id", "target", "label").distinct()
+                    .join(cores.select(F.col("family").alias("target"), "n"), "target"), folder)
     single = estimated(visits.where("n = 1")).where(F.col("estimate") >= _LEAST_ESTIMATE)
     return visits.where("n > 1").select("id", "target", "label").union(single.select("id", "target", "label"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id",
-                    text_col: str = "text", part_bytes: int = 8 << 20) -> DataFrame:
-    """The near-duplicate group of every document.
-
-    Words are separated by blanks, tabs and line ends, with A-Z read as a-z.
-    Two documents are linked when their common shingles make up at least
-    ``percent`` percent of all their shingles. Returns per input row: doc_id,
-    n_shingles, component_id (the smallest id reachable over links, or the
-    document's own) and kept (whether it is that smallest document).
-
-    Texts of fewer than ``shingle`` words are one shingle. Null and empty
-    texts have none and are linked with nothing. Repeated rows are copies of
-    each other and get the same answer. Rows with a null id take no part:
-    their component is null and they are kept.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    tasks = parts_for(docs, text_col, part_bytes)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = (texts.select("id", _signer(shingle)(F.col("text")).alias("s")).select("id", "s.*").checkpoint())
-    classes = (signed.where("n > 0 AND id IS NOT NULL").groupBy("class_1", "class_2")
-               .agg(F.min("id").alias("class")).checkpoint())
+def _named_classes(texts: DataFrame, signed: DataFrame, percent: int, shingle: int, tasks: int,
+                   folder: str) -> DataFrame:
+    """The component of every class of equal sets (class_1, class_2)."""
+    classes = stored(signed.where("n > 0 AND id IS NOT NULL").groupBy("class_1", "class_2")
+                     .agg(F.min("id").alias("class")), folder)
     sketches = (signed.join(classes, ["class_1", "class_2"]).where("id = class")
                 .dropDuplicates(["class"]).select(F.col("class").alias("id"), "sketch", "bands"))
     banded = sketches.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    banded = banded.join(shared.select("band", "first"), "band").checkpoint()
-    sketches = sketches.select("id", "sketch")
+    banded = stored(banded.join(shared.select("band", "first"), "band"), folder)
+    needed = stored(banded.select("id").distinct(), folder)
+    sketches = stored(sketches.select("id", "sketch").join(needed, "id", "left_semi"), folder)
 
     def estimated(pairs: DataFrame) -> DataFrame:
         """Pairs (id, target) with the similarity that their sketches suggest."""
@@ -256,34 +240,54 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col
         return (pairs.join(sketches, "id").join(other, "target")
                 .withColumn("estimate", _estimate(F.col("sketch"), F.col("other"))).drop("sketch", "other"))
 
-    needed = banded.select("id").distinct()
     sets = (texts.join(needed.hint("shuffle_hash"), "id").dropDuplicates(["id"])
             .select("id", _set_maker(shingle)(F.col("text")).alias("set")).checkpoint())
-    near = (estimated(banded.where("id <> first").select("id", F.col("first").alias("target")).distinct())
-            .where(F.col("estimate") >= _FAMILY_ESTIMATE).checkpoint())
+    near = stored(estimated(banded.where("id <> first").select("id", F.col("first").alias("target")).distinct())
+                  .where(F.col("estimate") >= _FAMILY_ESTIMATE), folder)
     visits = near.where(F.col("estimate") >= _LEAST_ESTIMATE).select("id", "target", F.col("id").alias("label"))
     members = visits.select(F.col("target").alias("id"), "target", F.col("target").alias("label")).distinct()
-    links = _confirm(visits, members, sets, percent, tasks).checkpoint()
-    labels = components(links)
-
-    families = components(near.select(F.col("id").alias("a"), F.col("target").alias("b")))
-    placed = (needed.join(labels.withColumnRenamed("node", "id"), "id", "left")
-              .join(families.select(F.col("node").alias("id"), F.col("label").alias("family")), "id", "left")
-              .select("id", F.coalesce("label", "id").alias("label"), F.coalesce("family", "id").alias("family"))
-              .checkpoint())
+    links = stored(_confirm(visits, members, sets, percent, tasks), folder)
+    labels = components(links, folder)
+
+    families = components(near.select(F.col("id").alias("a"), F.col("target").alias("b")), folder)
+    placed = stored(needed.join(labels.withColumnRenamed("node", "id"), "id", "left")
+                    .join(families.select(F.col("node").alias("id"), F.col("label").alias("family")), "id", "left")
+                    .select("id", F.coalesce("label", "id").alias("label"), F.coalesce("family", "id").alias("family")),
+                    folder)
     cores = (placed.groupBy("family", "label").agg(F.count("*").alias("n")).groupBy("family")
              .agg(F.max_by("label", F.struct("n", "label")).alias("core"), F.sum("n").alias("n")))
     inside = (placed.join(cores, "family").where("label <> core")
               .select("id", F.col("family").alias("target"), "label"))
-    calls = inside.union(_across(banded, placed, cores, estimated)).checkpoint()
+    calls = stored(inside.union(_across(banded, placed, cores, estimated, folder)), folder)
     members = (placed.withColumnRenamed("family", "target")
                .join(calls.select("target").distinct(), "target", "left_semi"))
-    more = _confirm(calls, members, sets, percent, tasks).checkpoint()
+    more = stored(_confirm(calls, members, sets, percent, tasks), folder)
     if more.limit(1).count():
-        labels = components(links.union(more))
+        labels = components(links.union(more), folder)
+    return (classes.join(labels.withColumnRenamed("node", "class"), "class", "left")
+            .select("class_1", "class_2", F.coalesce("label", "class").alias("component")))
+
 
-    named = (classes.join(labels.withColumnRenamed("node", "class"), "class", "left")
-             .select("class_1", "class_2", F.coalesce("label", "class").alias("component")))
+def near_duplicates(docs: DataFrame, percent: int = 75, shingle: int = 5, id_col: str = "doc_id",
+                    text_col: str = "text", part_bytes: int = 8 << 20) -> DataFrame:
+    """The near-duplicate group of every document.
+
+    Words are separated by blanks, tabs and line ends, with A-Z read as a-z.
+    Two documents are linked when their common shingles make up at least
+    ``percent`` percent of all their shingles. Returns per input row: doc_id,
+    n_shingles, component_id (the smallest id reachable over links, or the
+    document's own) and kept (whether it is that smallest document).
+
+    Texts of fewer than ``shingle`` words are one shingle. Null and empty
+    texts have none and are linked with nothing. Repeated rows are copies of
+    each other and get the same answer. Rows with a null id take no part:
+    their component is null and they are kept.
+    """
+    tasks = parts_for(docs, text_col, part_bytes)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    with scratch_folder(docs.sparkSession) as folder:
+        signed = texts.select("id", _signer(shingle)(F.col("text")).alias("s")).select("id", "s.*").checkpoint()
+        named = _named_classes(texts, signed, percent, shingle, tasks, folder).checkpoint()
     component = F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id"))
     return (signed.select("id", "n", "class_1", "class_2").join(named, ["class_1", "class_2"], "left")
             .withColumn("component", F.when(F.col("id").isNotNull(), component))

@@ -60,6 +60,26 @@ def test_near_duplicates_link_whole_groups(spark):
     assert got == dict(enumerate(group))
 
 
+def test_near_duplicates_read_small_tables_in_few_tasks(spark):
+    # Shuffles have a fixed number of partitions here, far more than the rows need.
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    context, group = spark.sparkContext, "near-duplicates of few texts"
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        context.setJobGroup(group, group)
+        near_dedup.near_duplicates(table(spark, ROWS))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert 0 < tasks < 1400
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 20, 300])
 def test_benchmark_overlap(spark, part_bytes):
     items = [(1, prose(4, 30)), (2, "Two-words!"), (3, None), (4, "..."), (5, PASSAGE), (5, PASSAGE)]
