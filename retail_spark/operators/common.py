trace_deliveries: trace small products whole, in one shuffle

Symptom: trace_deliveries shuffled 663 MB to trace the 6 million order lines of a 0.06 GB store.
Evidence: every sale was dealt out four times by product and block. Blocks by day held hardly more than one sale each, so their summaries (4.9 million rows) were shuffled twice on top.
Fix: only products with more than a quarter of an average partition's rows are still cut into blocks. All others are numbered and matched by one task after one shuffle by product. The list of large products holds at most four times as many as there are partitions, so it can always be broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1458 -> 902 s, shuffle 8.19 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.75 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 5327 -> 2816 s, shuffle 54.86 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 4.50 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1388 -> 752 s, shuffle 6.21 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.76 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 306 -> 256 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,19 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def frequent(key: str, *tables: DataFrame) -> DataFrame:
+    """The values of ``key`` that so many rows of ``tables`` hold that no single task
+    should get them all: more than a quarter of what a shuffle partition holds on average.
+
+    There are at most four times as many of them as partitions, however large the tables
+    are, so the list is sent to every task.
+    """
+    rows = reduce(DataFrame.unionByName, [table.select(key) for table in tables])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = attach_one_row(rows.groupBy(key).agg(F.count("*").alias("_rows")), rows.agg(F.count("*").alias("_all")))
+    return F.broadcast(counted.where(F.col("_rows") * F.lit(4 * partitions) > F.col("_all")).select(key))
+
+
 #: Above so many keys, a list of keys is not sent to every task.
 SHORT_LIST = 100_000
 

@@ -6,9 +6,10 @@ range of these numbers, and so are the units of a sale, because each sale takes
 where the one before it stopped. Matching sales to deliveries then means finding the
 ranges that overlap, and every overlap begins where one of its two ranges begins.
 
-One product may have a third of all sales. Its sales and deliveries are therefore cut
-into blocks twice, once by date and once by unit number, and each block carries on
-from a one-row summary of the blocks before it.
+One task can do both for most products. But one product may have a third of all sales.
+The sales and deliveries of such products are therefore cut into blocks twice, once by
+date and once by unit number, and each block carries on from a one-row summary of the
+blocks before it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import spread_by
+from .common import frequent, spread_by
 from .lookup import first_copy
 from .stock import stock_scan
 
@@ -48,21 +49,25 @@ def _movements(receipts: DataFrame, lines: DataFrame, orders: DataFrame) -> Data
 
 
 def unit_ranges(receipts: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame,
-                block: int = BLOCK) -> DataFrame:
+                block: int | None = BLOCK) -> DataFrame:
     """Every delivery and sale with the range [``start``, ``end``) of unit numbers
-    that it brought in or took, and the ``opening`` stock of its product."""
+    that it brought in or took, and the ``opening`` stock of its product. Without
+    ``block``, one task numbers all units of a product."""
     opening = products.select("product_id", F.greatest("stock_quantity", F.lit(0)).alias("opening_stock"))
     moves = _movements(receipts, lines, orders).select(
-        "*", _dated_block(F.col("_day"), F.col("is_sale"), F.col("_id"), block).alias("_chunk"),
+        "product_id", "is_sale", "_day", "_id",
         F.when(F.col("is_sale"), -F.col("_units")).otherwise(F.col("_units")).alias("move"),
         F.when(F.col("is_sale"), F.lit(0)).otherwise(F.col("_units")).alias("delivered"))
+    if block:
+        moves = moves.withColumn("_chunk", _dated_block(F.col("_day"), F.col("is_sale"), F.col("_id"), block))
     order = [F.col("_day"), F.col("is_sale"), F.col("_id")]
     scanned = stock_scan(moves, opening, order, totals=("delivered",)).join(opening, "product_id", "left")
     opened = F.coalesce("opening_stock", F.lit(0))
     arrived = opened + F.col("delivered_total")
+    units = F.abs("move")
     return scanned.select(
-        "product_id", "is_sale", F.col("_id").alias("id"), F.col("_units").alias("units"), opened.alias("opening"),
-        F.when(F.col("is_sale"), arrived - F.col("stock_before")).otherwise(arrived - F.col("_units")).alias("start"),
+        "product_id", "is_sale", F.col("_id").alias("id"), units.alias("units"), opened.alias("opening"),
+        F.when(F.col("is_sale"), arrived - F.col("stock_before")).otherwise(arrived - units).alias("start"),
         F.when(F.col("is_sale"), arrived - F.col("stock_after")).otherwise(arrived).alias("end"))
 
 
@@ -71,30 +76,44 @@ def trace_deliveries(receipts: DataFrame, lines: DataFrame, orders: DataFrame, p
     """One row per sale and delivery that supplied it, with the units taken. A null
     receipt_id stands for a sale's units from the starting stock and those it went
     without, so the units of a sale always add up to what was ordered."""
-    ranges = unit_ranges(receipts, lines, orders, products, block)
+    large = frequent("product_id", receipts, lines)
+
+    def traced(how: str, block: int | None) -> DataFrame:
+        some_receipts, some_lines, some_products = [
+            table.join(large, "product_id", how) for table in (receipts, lines, products)]
+        return match_units(unit_ranges(some_receipts, some_lines, orders, some_products, block), block)
+
+    return traced("left_anti", None).unionByName(traced("left_semi", block))
+
+
+def match_units(ranges: DataFrame, block: int | None) -> DataFrame:
+    """The overlaps of sales with deliveries, and what sales got from elsewhere."""
+    from_opening = F.greatest(F.least("end", "opening") - F.col("start"), F.lit(0))
+    untraced = F.when(F.col("is_sale"), F.col("units") - (F.col("end") - F.col("start")) + from_opening)
+    rows = ranges.select("product_id", "is_sale", "id", "start", "end", untraced.alias("untraced"))
     taking = ~F.col("is_sale") | (F.col("end") > F.col("start"))
-    # Sales that took nothing all stand at the same unit number; they get blocks by id.
-    part = F.when(taking, F.floor(F.col("start") / F.lit(block))).otherwise(
-        -1 - F.abs(F.floor(F.col("id") / F.lit(block))))
+    group = ["product_id"]
+    if block:
+        # Sales that took nothing all stand at the same unit number; they get blocks by id.
+        part = F.when(taking, F.floor(F.col("start") / F.lit(block))).otherwise(
+            -1 - F.abs(F.floor(F.col("id") / F.lit(block))))
+        group = ["product_id", "_block"]
+        rows = spread_by(rows.withColumn("_block", part), *group)
     reach = F.struct("start", "end", "id")
-    rows = ranges.select("*", part.alias("_block"), F.when(taking & F.col("is_sale"), reach).alias("_sale"),
-                         F.when(~F.col("is_sale"), reach).alias("_delivery"))
-    rows = spread_by(rows, "product_id", "_block")
-    upto = (Window.partitionBy("product_id", "_block").orderBy("start", "is_sale", "id")
+    latest = {"_sale": F.max(F.when(taking & F.col("is_sale"), reach)), "_delivery": F.max(F.when(~F.col("is_sale"), reach))}
+    upto = (Window.partitionBy(*group).orderBy("start", "is_sale", "id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = Window.partitionBy("product_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    latest = {c: F.max(c) for c in ("_sale", "_delivery")}
-    before = (rows.groupBy("product_id", "_block").agg(*[f.alias(c) for c, f in latest.items()])
-              .select("product_id", "_block", *[f.over(earlier).alias(f"{c}_before") for c, f in latest.items()]))
-    rows = (rows.withColumns({c: f.over(upto) for c, f in latest.items()}).join(before, ["product_id", "_block"])
-            .withColumns({c: F.coalesce(c, f"{c}_before") for c in latest}))
+    found = rows.withColumns({c: f.over(upto) for c, f in latest.items()})
+    if block:
+        earlier = Window.partitionBy("product_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        before = (rows.groupBy(*group).agg(*[f.alias(c) for c, f in latest.items()])
+                  .select(*group, *[F.max(c).over(earlier).alias(f"{c}_before") for c in latest]))
+        found = found.join(before, group).withColumns({c: F.coalesce(c, f"{c}_before") for c in latest})
     shared = F.least("_sale.end", "_delivery.end") - F.col("start")
-    from_opening = F.greatest(F.least("end", "opening") - F.col("start"), F.lit(0))
-    untraced = F.when(F.col("is_sale"), F.col("units") - (F.col("end") - F.col("start")) + from_opening)
     nothing = F.lit(None).cast("long")
     pieces = F.array(
-        F.struct(F.col("id").alias("order_id"), nothing.alias("receipt_id"), untraced.alias("units")),
+        F.struct(F.col("id").alias("order_id"), nothing.alias("receipt_id"), F.col("untraced").alias("units")),
         F.struct(F.col("_sale.id").alias("order_id"), F.col("_delivery.id").alias("receipt_id"),
                  F.when(taking & F.col("_sale").isNotNull() & F.col("_delivery").isNotNull(), shared).alias("units")))
-    return (rows.select("product_id", F.explode(pieces).alias("_piece")).where("_piece.units > 0")
+    return (found.select("product_id", F.explode(pieces).alias("_piece")).where("_piece.units > 0")
             .select("_piece.order_id", "product_id", "_piece.receipt_id", "_piece.units"))

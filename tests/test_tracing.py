@@ -2,15 +2,18 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from conftest import folder, rows_of
 
 from retail_spark import jobs
-from retail_spark.operators.tracing import trace_deliveries
+from retail_spark.operators.common import frequent
+from retail_spark.operators.tracing import match_units, trace_deliveries, unit_ranges
 from retail_spark.plans import stock as plans
 from retail_spark.sources.schema import TABLES
 from retail_spark.sources.tables import read_tables
+from test_plans import plan_text
 
 TABLES_READ = ("stock_receipts", "order_lines", "shop_orders", "products")
 
@@ -73,6 +76,36 @@ def test_blocks_of_any_size_give_the_same_trace(spark, block):
     assert rows_of(trace_deliveries(*[tables[name] for name in TABLES_READ], block=block)) == want
 
 
+def test_large_and_small_products_are_traced_alike(spark):
+    """Made-up store: product 1 has most sales, the other 299 have few. Some ids are null."""
+    rng = random.Random(5)
+    day = lambda: rng.choice([None, *[dt.date(2025, 1, d) for d in range(1, 29)]])
+    product = lambda: rng.choice([1, rng.randrange(1, 300)])
+    values = {
+        "stock_receipts": [{"receipt_id": i, "product_id": rng.choice([product(), product(), None]),
+                            "received_date": day(), "quantity_received": rng.choice([None, 0, 3, 9])}
+                           for i in range(400)],
+        "order_lines": [{"order_id": rng.randrange(900), "product_id": product(), "quantity": rng.choice([None, 0, 1, 4])}
+                        for _ in range(2000)],
+        "shop_orders": [{"order_id": i, "order_date": day()} for i in range(850)],
+        "products": [{"product_id": i, "stock_quantity": rng.choice([-3, 0, 5])} for i in range(1, 250)]}
+    unknown = [{"order_id": i, "product_id": None, "quantity": 2} for i in range(50)]
+    make = lambda name, rows: spark.createDataFrame([tuple(row.get(c) for c in TABLES[name].columns) for row in rows],
+                                                    TABLES[name].schema)
+    tables = {name: make(name, rows) for name, rows in values.items()}
+    want = _traced(*[tables[name].collect() for name in TABLES_READ])
+    tables["order_lines"] = make("order_lines", values["order_lines"] + unknown)
+    large = [r.product_id for r in frequent("product_id", tables["stock_receipts"], tables["order_lines"]).collect()]
+    assert 1 in large and len([p for p in large if p]) < 9
+    assert rows_of(trace_deliveries(*[tables[name] for name in TABLES_READ])) == want
+
+
+def test_small_products_are_dealt_out_once(spark):
+    tables = read_tables(spark, folder("sf0.001"), *TABLES_READ)
+    text = plan_text(match_units(unit_ranges(*[tables[name] for name in TABLES_READ], block=None), None))
+    assert len(re.findall(r"Exchange hashpartitioning\(product_id", text)) == 1
+
+
 def test_trace_is_written_as_a_table(spark, scratch_dir):
     path = jobs.write_report(spark, "trace_deliveries", folder("sf0.001"), scratch_dir)
     assert spark.read.parquet(path).count() == plans.trace_deliveries(spark, folder("sf0.001")).count() > 0
