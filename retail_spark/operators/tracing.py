@@ -41,7 +41,7 @@ def _movements(receipts: DataFrame, lines: DataFrame, orders: DataFrame) -> Data
                   .select("product_id", F.col("received_date").alias("_date"), F.lit(False).alias("is_sale"),
                           F.col("receipt_id").alias("_id"), F.col("quantity_received").alias("_units")))
     dated = orders.where("order_date IS NOT NULL").select("order_id", "order_date").dropDuplicates(["order_id"])
-    sales = (spread_by(lines.where("quantity > 0"), "order_id").groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_units"))
+    sales = (spread_by(lines.where("product_id IS NOT NULL AND quantity > 0"), "order_id").groupBy("order_id", "product_id").agg(F.sum("quantity").alias("_units"))
              .join(dated, "order_id")
              .select("product_id", F.col("order_date").alias("_date"), F.lit(True).alias("is_sale"),
                      F.col("order_id").alias("_id"), "_units"))

@@ -290,7 +290,8 @@ def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = Non
     requests with the same parallel scan as the batch job, and writes its
     ledger, its new order lines and the next version of both tables. A replayed micro-batch whose
     ledger is committed is skipped, so a restart never serves a request
-    twice.
+    twice. The requests are landed first and read back through ``spark``, as in
+    :func:`stream_change_apply`; serving them reads them more than once.
     """
     run = run or run_folder(spark, "sale_allocation")
     t = read_tables(spark, root, "products", "shop_orders", "promotions", "order_lines")
@@ -298,6 +299,8 @@ def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id in committed_batches(spark, f"{run}/ledger"):
             return
+        write_batch(batch, f"{run}/requests", batch_id)
+        requests = spark.read.schema(batch.schema).parquet(committed_batches(spark, f"{run}/requests")[batch_id])
         sold = latest_state(spark, f"{run}/sold", "product_id long, granted long", before=batch_id)
         products_now = (t["products"].join(sold, "product_id", "left")
                         .withColumn("stock_quantity", F.col("stock_quantity")
@@ -308,7 +311,7 @@ def stream_sale_allocation(spark: SparkSession, root: str, run: str | None = Non
         claimed = (t["order_lines"].select("product_id", "order_id").unionByName(claims)
                    .withColumn("quantity", F.lit(None).cast("long"))
                    .withColumn("price", F.lit(None).cast("long")))
-        ledger = stock.allocation_ledger(batch, products_now, t["shop_orders"], t["promotions"],
+        ledger = stock.allocation_ledger(requests, products_now, t["shop_orders"], t["promotions"],
                                          claimed, stock.ARRIVAL_ORDER, chunk_micros)
         ledger = ledger.select("request_id", "product_id", "order_id", "granted", "price",
                                "reason", (~F.coalesce(F.col("reason").isin(*GUARD_REASONS),

@@ -7,7 +7,9 @@ import pytest
 
 from conftest import folder
 from retail_spark.operators import mart
+from retail_spark.operators import stock as operators
 from retail_spark.plans import analytics, pricing, quality, sales, stock
+from retail_spark.sources.tables import read_tables
 from test_plans import plan_text
 
 
@@ -35,6 +37,15 @@ def test_valuing_the_stock_left_deals_movements_out_once(spark):
     assert len(dealt) == 1
 
 
+def test_requests_of_small_products_are_served_without_a_second_look(spark):
+    t = read_tables(spark, folder("sf0.001"), "sale_requests", "products", "shop_orders", "order_lines")
+    judged = operators.judged_requests(t["sale_requests"], t["products"], t["shop_orders"], t["order_lines"],
+                                       operators.REQUEST_ORDER)
+    served = operators.serve(judged, operators.opening_stock(t["products"]), operators.REQUEST_ORDER,
+                             "requested_at", None)
+    assert len(re.findall(r"Exchange hashpartitioning\(request_id", plan_text(served))) == 1
+
+
 def test_mart_comparison_keeps_partitions_apart(spark):
     lines = spark.createDataFrame([(None,) * len(mart.COLUMNS)], mart.SCHEMA)
     assert "REPARTITION_BY_NUM" in plan_text(mart.moved_months(lines, lines))

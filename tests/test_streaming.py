@@ -145,6 +145,18 @@ def test_change_entries_are_applied_with_adaptive_execution(spark, monkeypatch):
     assert seen == [("true", log.select("change_id").distinct().count())]
 
 
+def test_requests_are_served_with_adaptive_execution(spark, monkeypatch):
+    seen, serve = [], feeds.stock.allocation_ledger
+
+    def look(requests, *rest):
+        seen.append(requests.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return serve(requests, *rest)
+
+    monkeypatch.setattr(feeds.stock, "allocation_ledger", look)
+    feeds.stream_sale_allocation(spark, folder("sf0.001"), run=run_dir())
+    assert seen == ["true"]
+
+
 def test_stock_receipts_over_many_batches_and_a_restart(spark):
     from retail_spark.operators import ingest as ing
     root, run = run_dir(), run_dir()
