@@ -1,5 +1,8 @@
 """Refreshing the sales mart, its subtotals, and substitutes for sold-out products."""
 
+import datetime as dt
+import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -21,6 +24,33 @@ def test_subtotals_match_sql(spark, sample):
     assert_matches_sql(plans.sales_cube(spark, folder(sample)), folder(sample), mart.SALES_CUBE_SQL)
 
 
+def test_subtotals_count_orders_and_customers_once(spark):
+    """Made-up mart with missing customers, dates, categories and quantities; some lines come twice."""
+    rng = random.Random(7)
+    city = {None: None, **{c: rng.choice(["Ulm", "ulm", None]) for c in range(12)}}
+    orders = [(i, rng.choice([None, *[dt.date(2025, m, 9) for m in (1, 2, 3)]]), rng.choice([*city])) for i in range(60)]
+    rows = []
+    for _ in range(200):
+        order, day, customer = rng.choice(orders)
+        units = rng.choice([None, 1, 5])
+        row = {"order_id": order, "order_date": day, "customer_id": customer, "customer_city": city[customer],
+               "category_id": rng.choice([None, 1, 2]), "quantity": units, "line_value": units and 3 * units}
+        rows += [row] * rng.choice([1, 1, 2])
+    want = []
+    for all_months, all_categories, all_cities in itertools.product([False, True], repeat=3):
+        groups = {}
+        for r in rows:
+            month = r["order_date"] and r["order_date"].replace(day=1)
+            groups.setdefault((None if all_months else month, None if all_categories else r["category_id"],
+                               None if all_cities else r["customer_city"]), []).append(r)
+        want += [(*key, all_months, all_categories, all_cities, len({r["order_id"] for r in g}),
+                  len({r["customer_id"] for r in g} - {None}), sum(r["quantity"] or 0 for r in g),
+                  sum(r["line_value"] or 0 for r in g)) for key, g in groups.items()]
+    sold = spark.createDataFrame([tuple(r.get(c) for c in mart.COLUMNS) for r in rows], mart.SCHEMA)
+    assert rows_of(mart.sales_cube(sold)) == sorted(want, key=repr)
+    assert not mart.sales_cube(sold.limit(0)).count()
+
+
 @pytest.mark.parametrize("sample", ["odd", "sf0.01"])
 def test_substitutes_match_sql(spark, sample):
     assert_matches_sql(pricing_plans.substitute_products(spark, folder(sample)), folder(sample),

@@ -46,6 +46,11 @@ def test_requests_of_small_products_are_served_without_a_second_look(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(request_id", plan_text(served))) == 1
 
 
+def test_subtotals_do_not_shuffle_customers_once_for_each(spark):
+    text = plan_text(sales.sales_cube(spark, folder("sf0.001")))
+    assert "customer_id" in text and not re.search(r"hashpartitioning\([^)]*grouping_id[^)]*customer_id", text)
+
+
 def test_mart_comparison_keeps_partitions_apart(spark):
     lines = spark.createDataFrame([(None,) * len(mart.COLUMNS)], mart.SCHEMA)
     assert "REPARTITION_BY_NUM" in plan_text(mart.moved_months(lines, lines))
